@@ -37,3 +37,14 @@ def epoch_seconds_ntz(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a timestamp_ntz, independent of the session time zone."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("long")
+
+
+def epoch_to_ntz(seconds: Column) -> Column:
+    """timestamp_ntz of epoch seconds, computed without the session time zone."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def seeded_unit(seed: int, *cols: Column | str) -> Column:
+    """A reproducible pseudo-random number in [0, 1) from a hash of ``cols`` and ``seed``."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
