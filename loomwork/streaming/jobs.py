@@ -44,6 +44,16 @@ def run_page_counts(spark: SparkSession, base: str, size_s: int = 10, slide_s: i
     return T.merge_page_counts(T.read_partials(spark, out), size_s, slide_s)
 
 
+def page_counts_job(spark: SparkSession, source_path: str, out: str, size_s: int = 10, slide_s: int = 2) -> None:
+    """Run (or resume from ``out/checkpoint``) the sliding page-count stream over ``source_path``."""
+    T.run_topic_job(spark, T.topic_stream(spark, source_path), out,
+                    lambda new, b, o: T.page_count_panes(_views(new), size_s, slide_s))
+
+
+def read_page_counts(spark: SparkSession, out: str, size_s: int = 10, slide_s: int = 2) -> DataFrame:
+    return T.merge_page_counts(T.read_partials(spark, out), size_s, slide_s)
+
+
 def run_error_rate(spark: SparkSession, base: str, size_s: int = 30, slide_s: int = 2) -> DataFrame:
     out = _run(spark, base, "error_rate", lambda new, b, o: T.error_rate_panes(_views(new), size_s, slide_s))
     return T.merge_error_rate(T.read_partials(spark, out), size_s, slide_s)
