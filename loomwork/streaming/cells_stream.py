@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loomwork.operators.cells import DEFAULT_NOW_MS, resolve_snapshot
 from loomwork.session import fresh_dir
 from loomwork.sources.tables import table_path
-from loomwork.streaming.topic import _is_file, hadoop_path_exists
+from loomwork.streaming.topic import _is_file, read_parquet_if_any
 
 CELL_LOG_SCHEMA = (
     "row_key STRING, family STRING, qualifier STRING, ts_ms BIGINT, seq BIGINT, op STRING, value STRING, ttl_ms BIGINT"
@@ -43,10 +43,11 @@ def apply_cell_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 6
     spark = batch.sparkSession
     ledger, snapshot = f"{out}/log", f"{out}/snapshot"
     new = batch.dropDuplicates(["seq"]).withColumn("bucket", _bucket(buckets))
-    if hadoop_path_exists(spark, ledger):
+    history = read_parquet_if_any(spark, ledger)
+    if history is not None:
         lo, hi = new.agg(F.min("seq"), F.max("seq")).first()
         if lo is not None:
-            seen = spark.read.parquet(ledger).filter((F.col("batch_id") < batch_id) & F.col("seq").between(lo, hi))
+            seen = history.filter((F.col("batch_id") < batch_id) & F.col("seq").between(lo, hi))
             new = new.join(seen.select("seq"), "seq", "left_anti")
     (
         new.withColumn("batch_id", F.lit(batch_id)).repartition("bucket").write.mode("overwrite")
@@ -54,9 +55,10 @@ def apply_cell_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 6
     )
     # Touched buckets: at most ``buckets`` values, used as a partition filter.
     touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    if not touched:
+    history = read_parquet_if_any(spark, ledger)
+    if not touched or history is None:
         return
-    log = spark.read.parquet(ledger).filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+    log = history.filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
     resolved = resolve_snapshot(log.drop("batch_id"), now_ms).withColumn("bucket", _bucket(buckets))
     (
         resolved.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -85,10 +85,9 @@ def _running_totals(only_errors: bool):
         if only_errors:
             views = views.filter(F.col("status") != 200)
         counts = views.groupBy("status").agg(F.count(F.lit(1)).alias("views"))
-        spark = new.sparkSession
-        path = f"{out}/partials"
-        if T.hadoop_path_exists(spark, path):
-            prev = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+        history = T.read_parquet_if_any(new.sparkSession, f"{out}/partials")
+        if history is not None:
+            prev = history.filter(F.col("batch_id") < batch_id)
             last = prev.agg(F.max("batch_id")).scalar()
             prev = prev.filter(F.col("batch_id") == last).select("status", "views")
             counts = prev.unionByName(counts)

@@ -111,6 +111,18 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    if not hadoop_path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -151,17 +163,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """Append the batch's new distinct messages to ``ledger`` and return them (re-read from the ledger)."""
     spark = batch.sparkSession
     new = batch.dropDuplicates(MESSAGE_KEY)
-    if hadoop_path_exists(spark, ledger):
+    history = read_parquet_if_any(spark, ledger)
+    if history is not None:
         cond = _offset_ranges_filter(new)
         if cond is not None:
-            seen = spark.read.parquet(ledger).filter((F.col("batch_id") < batch_id) & cond).select(*MESSAGE_KEY)
+            seen = history.filter((F.col("batch_id") < batch_id) & cond).select(*MESSAGE_KEY)
             new = new.join(seen, MESSAGE_KEY, "left_anti")
     rows = parse_messages(new).withColumn("batch_id", F.lit(batch_id))
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(ledger)
     )
-    return spark.read.parquet(ledger).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    written = read_parquet_if_any(spark, ledger)
+    if written is None:
+        return parse_messages(batch.limit(0))
+    return written.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def write_partial(df: DataFrame, batch_id: int, path: str) -> None:
@@ -209,8 +225,16 @@ def read_partials(spark: SparkSession, out: str, schema: str | None = None) -> D
         return spark.createDataFrame([], schema + ", batch_id INT")
 
 
+LEDGER_SCHEMA = (
+    "kafka_partition INT, kafka_offset BIGINT, kafka_time TIMESTAMP, value STRING, valid BOOLEAN, url STRING, "
+    "status INT, zip_code INT, user_id BIGINT, batch_id INT"
+)
+
+
 def read_ledger(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/ledger")
+    """Every distinct message the job has consumed (an empty table before the first rows arrive)."""
+    found = read_parquet_if_any(spark, f"{out}/ledger")
+    return found if found is not None else spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 # ---------------------------------------------------------------- partials and merges
