@@ -178,25 +178,30 @@ def _inside_area(rings: Column, px: Column, py: Column) -> Column:
 
 
 def tile_cover(polygons: DataFrame, levels: list[int] | None = None) -> DataFrame:
-    """(id, level, col, row) for every tile whose closed square meets the polygon's area.
+    """(id, level, col, row) for every tile whose closed square meets the polygon's area."""
+    levels = levels if levels is not None else LEVELS
+    lv = polygons.select(
+        "id", "rings", F.explode(F.array(*[F.lit(x) for x in levels])).alias("level")
+    ).select("id", "level", to_grid(F.col("rings"), F.col("level")).alias("uv"))
+    return cover_grid(lv)
+
+
+def cover_grid(lv: DataFrame) -> DataFrame:
+    """Tiles met by rings already in (u, v) units (columns id, level, uv).
 
     Candidates come from the bounding box; a candidate counts when an edge of
     any ring touches the square, or, failing that, when a corner of the square
     lies inside the exterior and outside every hole."""
-    levels = levels if levels is not None else LEVELS
-    lv = polygons.select(
-        "id", "rings", F.explode(F.array(*[F.lit(x) for x in levels])).alias("level")
-    ).withColumn("_uv", to_grid(F.col("rings"), F.col("level")))
-    pts = F.flatten(F.col("_uv"))
+    pts = F.flatten(F.col("uv"))
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
     lv = lv.select(
-        "id", "level", "_uv",
+        "id", "level", "uv",
         F.ceil(F.array_min(xs) - 1).alias("_c0"), F.floor(F.array_max(xs)).alias("_c1"),
         F.ceil(F.array_min(ys) - 1).alias("_r0"), F.floor(F.array_max(ys)).alias("_r1"),
-    ).withColumn("_segs", _segments(F.col("_uv")))
+    ).withColumn("_segs", _segments(F.col("uv")))
     cand = lv.withColumn("col", F.explode(F.sequence("_c0", "_c1"))).withColumn("row", F.explode(F.sequence("_r0", "_r1")))
     hit = F.exists("_segs", lambda s: _segment_hits_box(s, F.col("col"), F.col("row"))) | _inside_area(
-        F.col("_uv"), F.col("col").cast("double"), F.col("row").cast("double")
+        F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double")
     )
     return cand.filter(hit).select("id", F.col("level").cast("int").alias("level"),
                                    F.col("col").cast("long").alias("col"), F.col("row").cast("long").alias("row"))
