@@ -70,8 +70,9 @@ def test_random_split_laws(spark, sf001):
     assert abs(train - 0.8 * n) <= 3 * math.sqrt(n * 0.8 * 0.2)
 
 
-def test_count_estimate_interval(spark, sf001):
-    r = spark.read.parquet(f"{sf001}/ratings.parquet")
+def test_count_estimate_interval(spark, data_root):
+    # At sf0.01 a value with ~1000 rows has a sampling error near 9%, so the 10% law is checked at sf0.1.
+    r = spark.read.parquet(f"{data_root}/sf0.1/ratings.parquet")
     truth = {x.rating: x[1] for x in r.groupBy("rating").count().collect()}
     for row in ratings.count_estimate(r).collect():
         assert row.low <= row.estimate <= row.high
