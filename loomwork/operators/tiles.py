@@ -239,10 +239,10 @@ def polygon_area(rings: Column) -> Column:
     return F.get(areas, 0) - F.aggregate(F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0))), F.lit(0.0), lambda a, t: a + t)
 
 
-def _clip_ring(pts: np.ndarray, lo: float, hi: float) -> np.ndarray:
-    """Sutherland-Hodgman clip of an open ring (n x 2) to the square [lo, hi]^2."""
+def _clip_ring(pts: list[tuple[float, float]], lo: float, hi: float) -> list[tuple[float, float]]:
+    """Sutherland-Hodgman clip of an open ring to the square [lo, hi]^2."""
     for axis, bound, keep_above in ((0, lo, True), (0, hi, False), (1, lo, True), (1, hi, False)):
-        if len(pts) == 0:
+        if not pts:
             return pts
         out = []
         prev = pts[-1]
@@ -251,19 +251,21 @@ def _clip_ring(pts: np.ndarray, lo: float, hi: float) -> np.ndarray:
             cur_in = cur[axis] >= bound if keep_above else cur[axis] <= bound
             if cur_in != prev_in:
                 t = (bound - prev[axis]) / (cur[axis] - prev[axis])
-                out.append(prev + t * (cur - prev))
+                out.append((prev[0] + t * (cur[0] - prev[0]), prev[1] + t * (cur[1] - prev[1])))
             if cur_in:
                 out.append(cur)
             prev, prev_in = cur, cur_in
-        pts = np.array(out, dtype=float).reshape(-1, 2)
+        pts = out
     return pts
 
 
-def _area_open(pts: np.ndarray) -> float:
+def _area_open(pts: list[tuple[float, float]]) -> float:
     if len(pts) < 3:
         return 0.0
-    x, y = pts[:, 0], pts[:, 1]
-    return abs(float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))) / 2.0
+    s = 0.0
+    for (x1, y1), (x2, y2) in zip(pts, pts[1:] + pts[:1]):
+        s += x1 * y2 - x2 * y1
+    return abs(s) / 2.0
 
 
 CLIPPED = StructType([
@@ -280,8 +282,8 @@ def clip_to_buffer(rings: pd.Series) -> pd.DataFrame:
     for poly in rings:
         kept, area = [], 0.0
         for i, ring in enumerate(poly):
-            pts = np.array([[p["x"], p["y"]] for p in ring], dtype=float)
-            if len(pts) > 1 and (pts[0] == pts[-1]).all():
+            pts = [(float(p["x"]), float(p["y"])) for p in ring]
+            if len(pts) > 1 and pts[0] == pts[-1]:
                 pts = pts[:-1]
             c = _clip_ring(pts, lo, hi)
             a = _area_open(c)
