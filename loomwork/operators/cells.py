@@ -35,13 +35,30 @@ def distinct_mutations(log: DataFrame) -> DataFrame:
 
 
 def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
-    """Visible cell versions at ``now_ms``: one row per (cell, ts_ms), the highest seq winning."""
-    m = distinct_mutations(log)
+    """Visible cell versions at ``now_ms``: one row per (cell, ts_ms), the highest seq winning.
+
+    Replays are full copies of a mutation, and every step below is insensitive to
+    copies (max of delete times, existence of a version delete, max over
+    (seq, value) per version), so the log is not de-duplicated first.  All delete
+    scopes come from one grouping-sets aggregate over the delete rows: one scan
+    and one shuffle serve the version, column, family and row tombstones."""
+    m = log.withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
     puts = m.filter(F.col("op") == "put")
-    d_ver = m.filter(F.col("op") == "delete_version").select(*CELL, "ts_ms").distinct()
-    d_col = m.filter(F.col("op") == "delete_column").groupBy(*CELL).agg(F.max("ts_ms").alias("_dc"))
-    d_fam = m.filter(F.col("op") == "delete_family").groupBy("row_key", "family").agg(F.max("ts_ms").alias("_df"))
-    d_row = m.filter(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("ts_ms").alias("_dr"))
+    deletes = m.filter(F.col("op").startswith("delete_"))
+    tomb = deletes.groupingSets(
+        [["row_key", "family", "qualifier", "ts_ms"], ["row_key", "family", "qualifier"], ["row_key", "family"], ["row_key"]],
+        "row_key", "family", "qualifier", "ts_ms",
+    ).agg(
+        F.grouping_id().alias("_g"),
+        F.max((F.col("op") == "delete_version").cast("int")).alias("_dv"),
+        F.max(F.when(F.col("op") == "delete_column", F.col("ts_ms"))).alias("_dc"),
+        F.max(F.when(F.col("op") == "delete_family", F.col("ts_ms"))).alias("_df"),
+        F.max(F.when(F.col("op") == "delete_row", F.col("ts_ms"))).alias("_dr"),
+    )
+    d_ver = tomb.filter((F.col("_g") == 0) & (F.col("_dv") == 1)).select(*CELL, "ts_ms")
+    d_col = tomb.filter((F.col("_g") == 1) & F.col("_dc").isNotNull()).select(*CELL, "_dc")
+    d_fam = tomb.filter((F.col("_g") == 3) & F.col("_df").isNotNull()).select("row_key", "family", "_df")
+    d_row = tomb.filter((F.col("_g") == 7) & F.col("_dr").isNotNull()).select("row_key", "_dr")
 
     alive = (
         puts.filter(F.col("ttl_ms").isNull() | ((F.col("ts_ms") + F.col("ttl_ms")) > F.lit(now_ms)))

@@ -75,36 +75,36 @@ def _zero_if_null(c: Column) -> Column:
 
 
 def composite_scores(stats: DataFrame, by: str = "year", keep: list[str] | None = None) -> DataFrame:
-    """Per-cohort z-scores of nine metrics, their normalised forms and totals, one row per input row."""
+    """Per-cohort z-scores of nine metrics, their normalised forms and totals, one row per input row.
+
+    Two grouped aggregates per cohort: the plain mean of each rate, then mean,
+    sample stddev, min and max of every metric value.  A z-score is an increasing
+    (or, negated, decreasing) function of the value, so the normaliser
+    max(|min z|, |max z|) follows from the value's min and max without a third pass."""
     keep = keep or []
-    base = stats
-    rate_means = base.groupBy(by).agg(*[F.avg(r).alias(f"_mr_{r}") for r in RATE_METRICS])
-    x = base.join(rate_means, by)
+    rate_means = stats.groupBy(by).agg(*[F.avg(r).alias(f"_mr_{r}") for r in RATE_METRICS])
+    x = stats.join(rate_means, by)
     for rate, (att, suf) in RATE_METRICS.items():
         x = x.withColumn(f"_w_{suf}", (F.col(rate) - F.col(f"_mr_{rate}")) * F.col(att))
     values = {suf: F.col(f"_w_{suf}") for _, (_, suf) in RATE_METRICS.items()}
     values.update({suf: F.col(col) for col, suf in COUNT_METRICS.items()})
     x = x.select("*", *[v.alias(f"_v_{s}") for s, v in values.items()])
 
-    moments = x.groupBy(by).agg(
-        *[F.avg(f"_v_{s}").alias(f"_mu_{s}") for s in METRIC_ORDER],
-        *[F.stddev_samp(f"_v_{s}").alias(f"_sd_{s}") for s in METRIC_ORDER],
-    )
-    z = x.join(moments, by)
+    aggs = []
     for s in METRIC_ORDER:
-        sd = F.col(f"_sd_{s}")
-        zval = F.when(sd > 0, F.try_divide(F.col(f"_v_{s}") - F.col(f"_mu_{s}"), sd))
-        if s in {COUNT_METRICS[c] for c in NEGATED}:
-            zval = -zval
-        z = z.withColumn(f"z_{s}", zval)
-
-    bounds = z.groupBy(by).agg(
-        *[F.greatest(F.abs(F.min(f"z_{s}")), F.abs(F.max(f"z_{s}"))).alias(f"_b_{s}") for s in METRIC_ORDER]
-    )
-    n = z.join(bounds, by)
+        v = f"_v_{s}"
+        aggs += [F.avg(v).alias(f"_mu_{s}"), F.stddev_samp(v).alias(f"_sd_{s}"),
+                 F.min(v).alias(f"_lo_{s}"), F.max(v).alias(f"_hi_{s}")]
+    n = x.join(x.groupBy(by).agg(*aggs), by)
+    negated = {COUNT_METRICS[c] for c in NEGATED}
     for s in METRIC_ORDER:
-        b = F.col(f"_b_{s}")
-        n = n.withColumn(f"n_{s}", F.when(b != 0, F.try_divide(F.col(f"z_{s}"), b)))
+        mu, sd = F.col(f"_mu_{s}"), F.col(f"_sd_{s}")
+        zval = F.when(sd > 0, F.try_divide(F.col(f"_v_{s}") - mu, sd))
+        if s in negated:
+            zval = -zval
+        bound = F.when(sd > 0, F.try_divide(F.greatest(F.abs(F.col(f"_lo_{s}") - mu), F.abs(F.col(f"_hi_{s}") - mu)), sd))
+        n = n.withColumn(f"z_{s}", zval)
+        n = n.withColumn(f"n_{s}", F.when(bound != 0, F.try_divide(F.col(f"z_{s}"), bound)))
 
     count_z = [_zero_if_null(F.col(f"z_{COUNT_METRICS[c]}")) for c in COUNT_METRICS]
     raw_w = [_zero_if_null(F.col(f"_w_{suf}")) for _, (_, suf) in RATE_METRICS.items()]
@@ -151,20 +151,26 @@ def _stats(spark: SparkSession, base: str) -> DataFrame:
     return clean_season_stats(read_table(spark, base, "season_lines"))
 
 
-def run_clean_season_stats(spark: SparkSession, base: str) -> DataFrame:
+def _stored_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Clean once into the per-game table (partitioned by year) and read it back typed."""
     path = output_dir(spark, "seasons", "per_game")
     stats = _stats(spark, base)
     stats.write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*stats.columns)
 
 
+def run_clean_season_stats(spark: SparkSession, base: str) -> DataFrame:
+    return _stored_stats(spark, base)
+
+
 def run_top_k_per_group(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return top_k_per_season(_stats(spark, base), k)
 
 
 def run_composite_scores(spark: SparkSession, base: str) -> DataFrame:
-    return composite_scores(_stats(spark, base))
+    return composite_scores(_stored_stats(spark, base))
 
 
 def run_score_trends(spark: SparkSession, base: str) -> DataFrame:
-    return score_trends(composite_scores(_stats(spark, base), keep=["age"]))
+    scores = composite_scores(_stored_stats(spark, base), keep=["age"]).checkpoint(eager=True)
+    return score_trends(scores)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from loomwork.operators import cells, clickstream, catalogue, documents, ratings
+from loomwork.operators import catalogue, cells, clickstream, documents, ratings, seasons
 from loomwork.streaming import jobs
 from tests.oracle import assert_same, duck
 
@@ -35,6 +35,7 @@ CASES = [
     ("rating_partition_overwrite", ratings.run_rating_partition_overwrite, "operators/sql/ratings_local_time.sql", None),
     ("link_ids", catalogue.run_link_ids, "operators/sql/link_ids.sql", None),
     ("label_counts", documents.run_label_counts, "operators/sql/label_counts.sql", None),
+    ("composite_scores", seasons.run_composite_scores, "operators/sql/composite_scores.sql", None),
     ("pageview_ingest", jobs.run_pageview_ingest, "streaming/sql/clean_views.sql", None),
     ("page_counts", jobs.run_page_counts, "streaming/sql/page_counts.sql", None),
     ("stream_offset_audit", jobs.run_stream_offset_audit, "streaming/sql/stream_offset_audit.sql", None),
