@@ -169,11 +169,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
         if cond is not None:
             seen = history.filter((F.col("batch_id") < batch_id) & cond).select(*MESSAGE_KEY)
             new = new.join(seen, MESSAGE_KEY, "left_anti")
-    rows = parse_messages(new).withColumn("batch_id", F.lit(batch_id))
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(ledger)
-    )
+    # Each batch owns the folder batch_id=N: a retried batch overwrites it, and an
+    # empty batch still leaves a schema-only file behind.
+    parse_messages(new).write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
     written = read_parquet_if_any(spark, ledger)
     if written is None:
         return parse_messages(batch.limit(0))
@@ -181,10 +179,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
 
 
 def write_partial(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-    )
+    """Store one batch's partial result in its own folder (replaced if the batch is retried)."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def run_topic_job(

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from loomwork.operators import catalogue, cells, clickstream, documents, ratings, seasons
+from loomwork.operators import catalogue, cells, clickstream, documents, ratings, seasons, weather
 from loomwork.streaming import jobs
 from tests.oracle import assert_same, duck
 
@@ -36,6 +36,35 @@ CASES = [
     ("link_ids", catalogue.run_link_ids, "operators/sql/link_ids.sql", None),
     ("label_counts", documents.run_label_counts, "operators/sql/label_counts.sql", None),
     ("composite_scores", seasons.run_composite_scores, "operators/sql/composite_scores.sql", None),
+    ("top_frequent", clickstream.run_top_frequent, "operators/sql/top_hosts.sql", None),
+    ("segment_pageviews", clickstream.run_segment_pageviews, "operators/sql/segment_pageviews.sql", None),
+    ("labelled_unseen", clickstream.run_labelled_unseen, "operators/sql/labelled_unseen.sql", None),
+    ("hourly_traffic_cube", clickstream.run_hourly_traffic_cube, "operators/sql/traffic_cube.sql", None),
+    ("cookie_label_clean", clickstream.run_cookie_label_clean, "operators/sql/cookie_label_clean.sql", None),
+    ("domain_scores", clickstream.run_domain_scores, "operators/sql/domain_scores.sql", None),
+    ("cells_versions", cells.run_cells_versions, "operators/sql/cells_versions.sql", None),
+    ("cells_scan", cells.run_cells_scan, "operators/sql/cells_scan.sql", None),
+    ("cells_row_filter", cells.run_cells_row_filter, "operators/sql/cells_row_filter.sql", None),
+    ("cells_value_filter", cells.run_cells_value_filter, "operators/sql/cells_value_filter.sql", None),
+    ("cells_count", cells.run_cells_count, "operators/sql/cells_count.sql", None),
+    ("cells_increment", cells.run_cells_increment, "operators/sql/cells_increment.sql", None),
+    ("index_build", cells.run_index_build, "operators/sql/event_index.sql", None),
+    ("index_lookup", cells.run_index_lookup, "operators/sql/index_lookup.sql", None),
+    ("salted_keys", cells.run_salted_keys, "operators/sql/salted_keys.sql", None),
+    ("cogroup_users", ratings.run_cogroup_users, "operators/sql/cogroup_users.sql", None),
+    ("word_count", documents.run_word_count, "operators/sql/word_count.sql", None),
+    ("top_k_per_group", seasons.run_top_k_per_group, "operators/sql/top_k_per_season.sql", None),
+    ("weather_records", weather.run_weather_records, "operators/sql/weather_records.sql", None),
+    ("error_rate", jobs.run_error_rate, "streaming/sql/error_rate.sql", None),
+    ("active_users", jobs.run_active_users, "streaming/sql/active_users.sql", None),
+    ("stream_event_count", jobs.run_stream_event_count, "streaming/sql/event_count.sql", None),
+    ("stream_window_by_key", jobs.run_stream_window_by_key, "streaming/sql/window_by_key.sql", None),
+    ("stream_running_total", jobs.run_stream_running_total, "streaming/sql/running_total.sql", None),
+    ("stream_latest_value", jobs.run_stream_latest_value, "streaming/sql/latest_value.sql", None),
+    ("stream_window_reduce", jobs.run_stream_window_reduce, "streaming/sql/failure_codes.sql", None),
+    ("stream_stream_join", jobs.run_stream_stream_join, "streaming/sql/failure_pairs.sql", None),
+    ("watched_users", jobs.run_watched_users, "streaming/sql/watched_users.sql", None),
+    ("stream_word_count", jobs.run_stream_word_count, "streaming/sql/path_words.sql", None),
     ("pageview_ingest", jobs.run_pageview_ingest, "streaming/sql/clean_views.sql", None),
     ("page_counts", jobs.run_page_counts, "streaming/sql/page_counts.sql", None),
     ("stream_offset_audit", jobs.run_stream_offset_audit, "streaming/sql/stream_offset_audit.sql", None),
