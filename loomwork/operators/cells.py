@@ -341,3 +341,21 @@ def run_index_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def run_salted_keys(spark: SparkSession, base: str) -> DataFrame:
     return salted_keys(read_table(spark, base, "cell_log"))
+
+
+def put_rows(wide: DataFrame, key: str, family: str, columns: list[str], ts_ms: int, seq_base: int) -> DataFrame:
+    """Wide rows as put mutations: one cell per non-NULL column, all at ``ts_ms``."""
+    long = wide.select(
+        F.col(key).alias("row_key"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value")) for c in columns])).alias("_c"),
+    ).filter(F.col("_c.value").isNotNull())
+    return long.select(
+        "row_key", F.lit(family).alias("family"), F.col("_c.qualifier").alias("qualifier"), F.lit(ts_ms).alias("ts_ms"),
+        (F.lit(seq_base) + F.monotonically_increasing_id()).alias("seq"), F.lit("put").alias("op"),
+        F.col("_c.value").alias("value"), F.lit(None).cast("bigint").alias("ttl_ms"),
+    )
+
+
+def upsert(log: DataFrame, puts: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """Newest visible cells after adding ``puts`` to the log: the newest write of each cell wins."""
+    return latest_cells(resolve_snapshot(log.unionByName(puts), now_ms))

@@ -740,3 +740,17 @@ def run_map_partitions(spark: SparkSession, base: str) -> DataFrame:
     """Per-partition transform in Arrow batches (set-up happens once per partition)."""
     o = _t(spark, base, "orders").select("o_orderkey", "o_totalprice")
     return o.mapInPandas(_tag_batches, "o_orderkey long, band string")
+
+
+def pipe_rows(df: DataFrame, columns: list[str], command: str, schema: str) -> DataFrame:
+    """Stream each partition's rows through an external command (tab-separated in and out)."""
+    view = f"pipe_input_{abs(hash((tuple(columns), command))) % 10**8}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(columns)
+    return df.sparkSession.sql(f"SELECT TRANSFORM({cols}) USING '{command}' AS ({schema}) FROM {view}")
+
+
+def run_pipe_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Nation rows piped through ``cat``: the rows come back unchanged, as text."""
+    n = _t(spark, base, "nation")
+    return pipe_rows(n, ["n_nationkey", "n_name", "n_regionkey"], "cat", "n_nationkey STRING, n_name STRING, n_regionkey STRING")

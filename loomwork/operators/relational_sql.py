@@ -174,6 +174,9 @@ ORDER_PRICE_BANDS_SQL = """
 SELECT o_orderkey, CASE WHEN o_totalprice <= 50000 THEN 'low' WHEN o_totalprice <= 200000 THEN 'mid' ELSE 'high' END AS band
 FROM orders"""
 
+PIPED_NATIONS_SQL = """
+SELECT CAST(n_nationkey AS VARCHAR) AS n_nationkey, n_name, CAST(n_regionkey AS VARCHAR) AS n_regionkey FROM nation"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "project": LINEITEM_REVENUE_SQL,
@@ -218,4 +221,5 @@ REFERENCE_SQL = {
     "map_groups": CUSTOMER_SPEND_SQL,
     "udaf_average": MEAN_PRICE_PER_STATUS_SQL,
     "map_partitions": ORDER_PRICE_BANDS_SQL,
+    "pipe_rows": PIPED_NATIONS_SQL,
 }

@@ -155,3 +155,39 @@ def run_stream_keyed_state(spark: SparkSession, base: str) -> DataFrame:
     running = T.keyed_running_counts(views)
     T.expired_markers(views).write.mode("overwrite").parquet(f"{out}/expired")
     return running
+
+
+def run_stream_union(spark: SparkSession, base: str) -> DataFrame:
+    """Two streams (even and odd topic partitions) merged into one ingest: the clean views of the whole topic."""
+    src = _source(spark, base)
+    merged = src.filter(F.pmod("kafka_partition", F.lit(2)) == 0).unionByName(src.filter(F.pmod("kafka_partition", F.lit(2)) == 1))
+    out = fresh_dir(spark, "streams", "union")
+    T.run_topic_job(spark, merged, out)
+    return T.clean_views(T.read_ledger(spark, out))
+
+
+BATCH_SQL = "SELECT status, count(*) AS views FROM batch_views GROUP BY status"
+
+
+def run_stream_batch_sql(spark: SparkSession, base: str, sql: str = BATCH_SQL) -> DataFrame:
+    """Run SQL on every micro-batch's new views, stamp the rows with the batch id and keep them per batch."""
+    def partial(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+        _views(new).createOrReplaceTempView("batch_views")
+        return new.sparkSession.sql(sql)
+
+    out = _run(spark, base, "batch_sql", partial)
+    return T.read_partials(spark, out)
+
+
+def run_stream_file_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Valid views written as text lines by the exactly-once file sink (replays included, as they arrive)."""
+    out = fresh_dir(spark, "streams", "file_sink")
+    parsed = T.parse_messages(_source(spark, base))
+    lines = parsed.filter("valid").select(
+        F.concat_ws("\t", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"),
+                    F.col("url"), F.col("status").cast("string")).alias("value")
+    )
+    q = lines.writeStream.format("text").option("path", f"{out}/text").option("checkpointLocation", f"{out}/checkpoint") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    return spark.read.text(f"{out}/text")
