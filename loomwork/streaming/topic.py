@@ -412,11 +412,53 @@ def batch_offset_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
     ).withColumn("batch", F.lit(batch_id))
 
 
-def keyed_running_counts(views: DataFrame, idle_s: float = 30.0, seed_every: int = 10, seed: int = 100) -> DataFrame:
+def keyed_running_counts(
+    views: DataFrame, idle_s: float = 30.0, seed_every: int = 10, seed: int = 100, bucket_s: int = 3600
+) -> DataFrame:
     """Per-user running view count with state expiring after ``idle_s`` idle seconds of event time.
 
     Users whose id is a multiple of ``seed_every`` start at ``seed`` once, at
-    their first view; after an expiry the count restarts at 1 without it."""
+    their first view; after an expiry the count restarts at 1 without it.
+    Views are ordered per user by (event_time, partition, offset).  Windows run
+    per (user, hour bucket) and a small per-bucket summary carries row counts,
+    the last segment start and the previous bucket's last time across buckets,
+    so a user with a large share of the views is spread over many tasks."""
+    idle_ms = int(idle_s * 1000)
+    t = views.withColumn("_t", F.unix_millis("event_time")).withColumn(
+        "_b", F.floor(F.col("_t") / F.lit(bucket_s * 1000)).cast("long")
+    )
+    w_in = Window.partitionBy("user_id", "_b").orderBy("_t", *MESSAGE_KEY)
+    t = t.withColumn("_prev", F.lag("_t").over(w_in)).withColumn("_i", F.row_number().over(w_in))
+    inner = F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > idle_ms)
+    summary = t.groupBy("user_id", "_b").agg(
+        F.min("_t").alias("_min"), F.max("_t").alias("_max"), F.count(F.lit(1)).alias("_n"),
+        F.count_if(inner).alias("_inner"), F.max(F.when(inner, F.col("_i"))).alias("_last_inner"),
+    )
+    w_c = Window.partitionBy("user_id").orderBy("_b")
+    before = w_c.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        summary.withColumn("_first", F.lag("_max").over(w_c).isNull() | ((F.col("_min") - F.lag("_max").over(w_c)) > idle_ms))
+        .withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .withColumn("_starts", F.col("_inner") + F.col("_first").cast("long"))
+        .withColumn("_starts_before", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+        .withColumn("_last_start", F.col("_rows_before") + F.coalesce(F.col("_last_inner"), F.when(F.col("_first"), F.lit(1))))
+        .withColumn("_carried", F.max("_last_start").over(before))
+        .select("user_id", "_b", "_first", "_rows_before", "_starts_before", "_carried")
+    )
+    j = t.join(summary, ["user_id", "_b"])
+    is_start = (F.col("_prev").isNull() & F.col("_first")) | inner
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = j.withColumn("_s", is_start).withColumn("_g", F.col("_rows_before") + F.col("_i"))
+    seg_start = F.coalesce(F.max(F.when(F.col("_s"), F.col("_g"))).over(upto), F.col("_carried"))
+    seg_no = F.col("_starts_before") + F.sum(F.col("_s").cast("long")).over(upto)
+    j = j.withColumn("_start", seg_start).withColumn("_seg", seg_no)
+    seeded = F.when((F.col("_seg") == 1) & (F.pmod(F.col("user_id"), F.lit(seed_every)) == 0), seed).otherwise(0)
+    running = F.col("_g") - F.col("_start") + 1 + seeded
+    return j.select(*MESSAGE_KEY, "user_id", "event_time", running.cast("long").alias("running"))
+
+
+def keyed_running_counts_by_user(views: DataFrame, idle_s: float = 30.0, seed_every: int = 10, seed: int = 100) -> DataFrame:
+    """The same counts from one window per user (simple form, used to check the bucketed one)."""
     order = [F.col("event_time"), *[F.col(c) for c in MESSAGE_KEY]]
     w = Window.partitionBy("user_id").orderBy(*order)
     gap_ms = F.unix_millis(F.col("event_time")) - F.unix_millis(F.lag("event_time").over(w))
@@ -428,10 +470,18 @@ def keyed_running_counts(views: DataFrame, idle_s: float = 30.0, seed_every: int
 
 
 def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
-    """One marker per expiry: the user, the last view before the idle gap and when it expired."""
-    w = Window.partitionBy("user_id").orderBy("event_time", *MESSAGE_KEY)
-    nxt = F.lead("event_time").over(w)
-    t = views.withColumn("_next", nxt)
-    gone = t.filter(F.col("_next").isNull() | (F.unix_millis("_next") - F.unix_millis("event_time") > idle_s * 1000))
+    """One marker per expiry: the user, the last view before the idle gap and when the state expired.
+
+    The next view of the same user is found with an aggregate-free window per
+    (user, hour bucket); the last view of a bucket looks at the first view of
+    the user's next non-empty bucket through the per-bucket summary."""
+    t = views.withColumn("_t", F.unix_millis("event_time")).withColumn("_b", F.floor(F.col("_t") / F.lit(3600_000)).cast("long"))
+    w_in = Window.partitionBy("user_id", "_b").orderBy("_t", *MESSAGE_KEY)
+    t = t.withColumn("_next", F.lead("_t").over(w_in))
+    firsts = t.groupBy("user_id", "_b").agg(F.min("_t").alias("_min"))
+    firsts = firsts.withColumn("_next_bucket_min", F.lead("_min").over(Window.partitionBy("user_id").orderBy("_b")))
+    j = t.join(firsts.select("user_id", "_b", "_next_bucket_min"), ["user_id", "_b"])
+    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"))
+    gone = j.filter(nxt.isNull() | ((nxt - F.col("_t")) > idle_s * 1000))
     return gone.select("user_id", F.col("event_time").alias("last_view"),
-                       F.timestamp_millis(F.unix_millis("event_time") + int(idle_s * 1000)).alias("expired_at"))
+                       F.timestamp_millis(F.col("_t") + int(idle_s * 1000)).alias("expired_at"))

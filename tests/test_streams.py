@@ -112,3 +112,24 @@ def test_keyed_state_seed_and_expiry(spark):
     got = {(r.kafka_offset): r.running for r in T.keyed_running_counts(views).collect()}
     assert got == {0: 101, 1: 102, 2: 1, 3: 2, 4: 1}
     assert T.expired_markers(views).count() == 3
+
+
+def test_bucketed_running_counts_equal_per_user_window(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, off = [], 0
+    # Invented views: a busy user with bursts across many hours, ties in time, and quiet users.
+    for user, n in ((10, 400), (3, 40), (20, 15)):
+        t = T0
+        for _ in range(n):
+            t += timedelta(milliseconds=rnd.choice([0, 500, 29_999, 30_000, 30_001, 600_000, 5_400_000]))
+            rows.append((off % 3, off, t, f"http://h.test/p 200 1 {user}"))
+            off += 1
+    views = T.clean_views(T.distinct_messages(spark.createDataFrame(rows, SCHEMA)))
+    got = sorted(tuple(r) for r in T.keyed_running_counts(views, bucket_s=600).collect())
+    want = sorted(tuple(r) for r in T.keyed_running_counts_by_user(views).collect())
+    assert got == want
+    markers = T.expired_markers(views).count()
+    segments = T.keyed_running_counts_by_user(views).filter(F.col("running").isin(1, 101)).count()
+    assert markers == segments
