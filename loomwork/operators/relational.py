@@ -80,10 +80,11 @@ def run_key_range(spark: SparkSession, base: str, lo: int = 100, hi: int = 2000)
 
 
 def run_key_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Latest order of every customer by (date, key): one value per key, on an explicit order."""
+    """Latest dated order of every customer by (date, key): one value per key, on an explicit order."""
     o = _t(spark, base, "orders")
+    dated = F.when(F.col("o_orderdate").isNotNull(), F.struct("o_orderdate", "o_orderkey"))
     return o.groupBy("o_custkey").agg(
-        F.max_by("o_orderkey", F.struct("o_orderdate", "o_orderkey")).alias("latest_order"),
+        F.max_by("o_orderkey", dated).alias("latest_order"),
         F.count(F.lit(1)).alias("orders"),
     )
 
@@ -234,7 +235,7 @@ def run_join_bucketed(spark: SparkSession, base: str, buckets: int = 16) -> Data
 
 
 def run_cogroup(spark: SparkSession, base: str) -> DataFrame:
-    """Per customer key, its sorted order keys and its names; an absent side is empty."""
+    """Per customer key, its sorted order keys and its names (NULL names not listed); an absent side is empty."""
     o = _t(spark, base, "orders").groupBy(F.col("o_custkey").alias("key")).agg(F.array_sort(F.collect_list("o_orderkey")).alias("orders"))
     c = _t(spark, base, "customer").groupBy(F.col("c_custkey").alias("key")).agg(F.collect_list("c_name").alias("names"))
     j = o.join(c, "key", "full")
@@ -278,9 +279,9 @@ def run_agg_having(spark: SparkSession, base: str, min_orders: int = 15) -> Data
 
 
 def run_distinct_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct (user, type) pairs of events and, per type, the exact number of distinct users."""
+    """Distinct (user, type) pairs of events and, per type, the exact number of distinct (non-NULL) users."""
     e = _t(spark, base, "events").select("user_id", "event_type").distinct()
-    return e.groupBy("event_type").agg(F.count(F.lit(1)).alias("users"))
+    return e.groupBy("event_type").agg(F.count("user_id").alias("users"))
 
 
 def run_count_by_value(spark: SparkSession, base: str) -> DataFrame:
@@ -297,8 +298,8 @@ def run_collect_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_first_last(spark: SparkSession, base: str) -> DataFrame:
-    """First and last event type of every user by (time, id)."""
-    e = _t(spark, base, "events")
+    """First and last event type of every user by (time, id); events without a time are skipped."""
+    e = _t(spark, base, "events").filter(F.col("ts").isNotNull())
     order = F.struct("ts", "event_id")
     return e.groupBy("user_id").agg(F.min_by("event_type", order).alias("first"), F.max_by("event_type", order).alias("last"))
 
@@ -314,7 +315,8 @@ def run_moments(spark: SparkSession, base: str) -> DataFrame:
 
 def run_correlation(spark: SparkSession, base: str) -> DataFrame:
     li = _t(spark, base, "lineitem")
-    x, y = F.col("l_quantity"), F.col("l_extendedprice")
+    pair = F.col("l_quantity").isNotNull() & F.col("l_extendedprice").isNotNull()
+    x, y = F.when(pair, F.col("l_quantity")), F.when(pair, F.col("l_extendedprice"))
     return li.groupBy("l_linestatus").agg(
         F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("corr"),
         F.covar_pop(x, y).alias("covar_pop"), F.covar_samp(x, y).alias("covar_samp"),
@@ -715,8 +717,9 @@ def run_udaf_average(spark: SparkSession, base: str) -> DataFrame:
     """A custom mean per status next to the built-in mergeable one (sum and count travel separately)."""
     o = _t(spark, base, "orders")
     custom = o.groupBy("o_orderstatus").agg(mean_of("o_totalprice").alias("custom_mean"))
-    builtin = o.groupBy("o_orderstatus").agg(F.avg("o_totalprice").alias("builtin_mean"))
-    return custom.join(builtin, "o_orderstatus")
+    builtin = o.groupBy(F.col("o_orderstatus").alias("_s")).agg(F.avg("o_totalprice").alias("builtin_mean"))
+    j = custom.join(builtin, custom["o_orderstatus"].eqNullSafe(builtin["_s"]))
+    return j.select("o_orderstatus", "custom_mean", "builtin_mean")
 
 
 def _per_customer(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -732,7 +735,8 @@ def run_map_groups(spark: SparkSession, base: str) -> DataFrame:
 def _tag_batches(batches):
     for pdf in batches:
         pdf = pdf.copy()
-        pdf["band"] = pd.cut(pdf["o_totalprice"], [0, 50000, 200000, float("inf")], labels=["low", "mid", "high"]).astype(str)
+        band = pd.cut(pdf["o_totalprice"], [float("-inf"), 50000, 200000, float("inf")], labels=["low", "mid", "high"])
+        pdf["band"] = band.astype(object).where(band.notna(), None)
         yield pdf[["o_orderkey", "band"]]
 
 

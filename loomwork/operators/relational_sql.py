@@ -23,7 +23,8 @@ SELECT p_partkey, p_name, p_type FROM part WHERE p_name LIKE '%green%' OR regexp
 ORDER_KEY_RANGE_SQL = "SELECT o_orderkey, o_custkey FROM orders WHERE o_orderkey BETWEEN 100 AND 2000"
 
 LATEST_ORDER_PER_CUSTOMER_SQL = """
-SELECT o_custkey, arg_max(o_orderkey, (o_orderdate, o_orderkey)) AS latest_order, count(*) AS orders
+SELECT o_custkey, arg_max(o_orderkey, (o_orderdate, o_orderkey)) FILTER (WHERE o_orderdate IS NOT NULL) AS latest_order,
+       count(*) AS orders
 FROM orders GROUP BY o_custkey"""
 
 ORDER_BANDS_SQL = """
@@ -54,7 +55,7 @@ SELECT c_custkey, c_name FROM customer c WHERE NOT EXISTS (SELECT 1 FROM orders
 
 CUSTOMER_COGROUP_SQL = """
 WITH a AS (SELECT o_custkey AS key, list_sort(list(o_orderkey)) AS orders FROM orders GROUP BY 1),
-b AS (SELECT c_custkey AS key, list(c_name) AS names FROM customer GROUP BY 1)
+b AS (SELECT c_custkey AS key, coalesce(list(c_name) FILTER (WHERE c_name IS NOT NULL), []) AS names FROM customer GROUP BY 1)
 SELECT coalesce(a.key, b.key) AS key, coalesce(orders, []) AS orders, coalesce(names, []) AS names
 FROM a FULL JOIN b ON a.key = b.key"""
 
@@ -80,19 +81,20 @@ DISTINCT_USERS_PER_TYPE_SQL = "SELECT event_type, count(DISTINCT user_id) AS use
 EVENTS_PER_TYPE_SQL = 'SELECT event_type, count(*) AS "count" FROM events GROUP BY 1'
 
 CUSTOMER_STATUS_LISTS_SQL = """
-SELECT o_custkey, list_sort(list(o_orderstatus)) AS statuses, list_sort(list(DISTINCT o_orderstatus)) AS distinct_statuses
+SELECT o_custkey, coalesce(list_sort(list(o_orderstatus) FILTER (WHERE o_orderstatus IS NOT NULL)), []) AS statuses,
+       coalesce(list_sort(list(DISTINCT o_orderstatus) FILTER (WHERE o_orderstatus IS NOT NULL)), []) AS distinct_statuses
 FROM orders GROUP BY 1"""
 
 FIRST_LAST_EVENT_SQL = """
-SELECT user_id, arg_min(event_type, (ts, event_id)) AS first, arg_max(event_type, (ts, event_id)) AS last
-FROM events GROUP BY 1"""
+SELECT user_id, arg_min_null(event_type, (ts, event_id)) AS first, arg_max_null(event_type, (ts, event_id)) AS last
+FROM events WHERE ts IS NOT NULL GROUP BY 1"""
 
 QUANTITY_MOMENTS_SQL = """
 WITH m AS (SELECT l_returnflag, avg(l_quantity) AS mu FROM lineitem GROUP BY 1)
-SELECT l_returnflag, stddev_samp(l_quantity) AS std, var_samp(l_quantity) AS var, stddev_pop(l_quantity) AS std_pop,
+SELECT l.l_returnflag, stddev_samp(l_quantity) AS std, var_samp(l_quantity) AS var, stddev_pop(l_quantity) AS std_pop,
        CASE WHEN var_pop(l_quantity) > 0 THEN avg(power(l_quantity - mu, 3)) / power(var_pop(l_quantity), 1.5) END AS skew,
        CASE WHEN var_pop(l_quantity) > 0 THEN avg(power(l_quantity - mu, 4)) / power(var_pop(l_quantity), 2) - 3 END AS kurt
-FROM lineitem JOIN m USING (l_returnflag) GROUP BY 1"""
+FROM lineitem l JOIN m ON l.l_returnflag IS NOT DISTINCT FROM m.l_returnflag GROUP BY l.l_returnflag"""
 
 QUANTITY_PRICE_CORRELATION_SQL = """
 SELECT l_linestatus, corr(l_quantity, l_extendedprice) AS corr, covar_pop(l_quantity, l_extendedprice) AS covar_pop,
@@ -126,7 +128,7 @@ FROM lineitem GROUP BY ROLLUP (l_returnflag, l_linestatus)"""
 
 EVENT_NEIGHBOURS_SQL = """
 SELECT event_id, user_id, ts, lag(event_type) OVER w AS prev_type, lead(event_type) OVER w AS next_type
-FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)"""
+FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST)"""
 
 ORDER_RANKS_SQL = """
 SELECT o_orderkey, o_custkey, o_totalprice, CAST(rank() OVER w AS INTEGER) AS rank, CAST(dense_rank() OVER w AS INTEGER) AS dense_rank
@@ -135,7 +137,7 @@ FROM orders WINDOW w AS (PARTITION BY o_custkey ORDER BY o_totalprice DESC)"""
 BALANCE_DISTRIBUTION_SQL = """
 SELECT c_custkey, c_nationkey, cume_dist() OVER w AS cume_dist, percent_rank() OVER w AS percent_rank,
        CAST(ntile(4) OVER w AS INTEGER) AS quartile
-FROM customer WINDOW w AS (PARTITION BY c_nationkey ORDER BY c_acctbal)"""
+FROM customer WINDOW w AS (PARTITION BY c_nationkey ORDER BY c_acctbal NULLS FIRST)"""
 
 ORDERS_BY_PRICE_SQL = "SELECT o_orderkey, o_totalprice FROM orders"
 
@@ -171,7 +173,8 @@ MEAN_PRICE_PER_STATUS_SQL = """
 SELECT o_orderstatus, avg(o_totalprice) AS custom_mean, avg(o_totalprice) AS builtin_mean FROM orders GROUP BY 1"""
 
 ORDER_PRICE_BANDS_SQL = """
-SELECT o_orderkey, CASE WHEN o_totalprice <= 50000 THEN 'low' WHEN o_totalprice <= 200000 THEN 'mid' ELSE 'high' END AS band
+SELECT o_orderkey, CASE WHEN o_totalprice IS NULL THEN NULL WHEN o_totalprice <= 50000 THEN 'low'
+                        WHEN o_totalprice <= 200000 THEN 'mid' ELSE 'high' END AS band
 FROM orders"""
 
 PIPED_NATIONS_SQL = """

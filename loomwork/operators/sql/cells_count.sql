@@ -10,6 +10,6 @@ WITH m AS (
     AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_row' AND d.row_key = p.row_key AND d.ts_ms >= p.ts_ms)
   GROUP BY p.row_key, p.family, p.qualifier, p.ts_ms
 ), l AS (
-  SELECT row_key, family, qualifier, max(ts_ms) AS ts_ms, arg_max(value, ts_ms) AS value FROM v GROUP BY ALL
+  SELECT row_key, family, qualifier, max(ts_ms) AS ts_ms, arg_max_null(value, ts_ms) AS value FROM v GROUP BY ALL
 )
 SELECT (SELECT count(DISTINCT row_key) FROM v) AS rows, (SELECT count(DISTINCT row_key) FROM cell_log) AS logged_rows

@@ -10,5 +10,5 @@ WITH m AS (
     AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_family' AND d.row_key = p.row_key AND d.family = p.family AND d.ts_ms >= p.ts_ms)
     AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_row' AND d.row_key = p.row_key AND d.ts_ms >= p.ts_ms)
 )
-SELECT row_key, family, qualifier, max(ts_ms) AS ts_ms, arg_max(value, (ts_ms, seq)) AS value
+SELECT row_key, family, qualifier, max(ts_ms) AS ts_ms, arg_max_null(value, (ts_ms, seq)) AS value
 FROM v GROUP BY row_key, family, qualifier

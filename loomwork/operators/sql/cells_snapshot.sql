@@ -3,7 +3,7 @@ WITH m AS (
   SELECT row_key, family, coalesce(qualifier, '') AS qualifier, ts_ms, seq, op, value, ttl_ms
   FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts_ms) AS rn FROM cell_log) WHERE rn = 1
 ), puts AS (SELECT * FROM m WHERE op = 'put')
-SELECT row_key, family, qualifier, ts_ms, arg_max(seq, seq) AS seq, arg_max(value, seq) AS value
+SELECT row_key, family, qualifier, ts_ms, arg_max(seq, seq) AS seq, arg_max_null(value, seq) AS value
 FROM puts p
 WHERE (ttl_ms IS NULL OR ts_ms + ttl_ms > 1688169600000)
   AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_version' AND d.row_key = p.row_key AND d.family = p.family AND d.qualifier = p.qualifier AND d.ts_ms = p.ts_ms)

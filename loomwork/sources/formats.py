@@ -151,8 +151,9 @@ def run_views(spark: SparkSession, base: str) -> DataFrame:
     o.createOrReplaceTempView(f"orders_v_{tag}")
     o.createOrReplaceGlobalTempView(f"orders_g_{tag}")
     session = spark.sql(f"SELECT o_orderstatus, count(*) AS n FROM orders_v_{tag} GROUP BY o_orderstatus")
-    glob = spark.sql(f"SELECT o_orderstatus, count(*) AS n_global FROM global_temp.orders_g_{tag} GROUP BY o_orderstatus")
-    return session.join(glob, "o_orderstatus")
+    glob = spark.sql(f"SELECT o_orderstatus AS status, count(*) AS n_global FROM global_temp.orders_g_{tag} GROUP BY o_orderstatus")
+    j = session.join(glob, session["o_orderstatus"].eqNullSafe(glob["status"]))
+    return j.select("o_orderstatus", "n", "n_global")
 
 
 def run_catalog_report(spark: SparkSession, base: str) -> DataFrame:
@@ -245,13 +246,15 @@ ACCESS_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "([^"]*)" (\d{3}) (\d+|-)
 
 
 def access_log_lines(events: DataFrame) -> DataFrame:
-    """Events rendered as access-log lines: ip, user id, user name, [time], "request", status, size."""
+    """Events rendered as access-log lines: ip, user id, user name, [time], "request", status, size.
+
+    Events without a user or a time are not rendered."""
     ip = F.concat_ws(".", F.lit("10"), F.pmod("user_id", F.lit(256)).cast("string"), F.lit("0"), F.lit("1"))
     status = F.when(F.col("event_type") == "error", "500").otherwise("200")
     line = F.format_string('%s %s %s [%s] "GET /%s HTTP/1.1" %s %d', ip, F.col("user_id").cast("string"),
                            F.concat(F.lit("u"), F.col("user_id").cast("string")), F.date_format("ts", "dd/MMM/yyyy:HH:mm:ss"),
-                           F.col("event_type"), status, F.col("event_id"))
-    return events.select(line.alias("line"))
+                           F.coalesce(F.col("event_type"), F.lit("-")), status, F.col("event_id"))
+    return events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(line.alias("line"))
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:

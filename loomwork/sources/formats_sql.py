@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the format round trips: each states the rows the
 source table must give back."""
 
-DOCUMENT_LINES_SQL = "SELECT regexp_replace(text, '[\\r\\n]+', ' ', 'g') AS value FROM documents"
+DOCUMENT_LINES_SQL = "SELECT coalesce(regexp_replace(text, '[\\r\\n]+', ' ', 'g'), '') AS value FROM documents"
 
 ORDERS_SQL = "SELECT * FROM orders"
 
@@ -36,9 +36,9 @@ SELECT o_orderstatus, count(*) AS n, count(*) AS n_global FROM orders GROUP BY o
 ACCESS_LOG_SQL = """
 SELECT '10.' || CAST(user_id % 256 AS VARCHAR) || '.0.1' AS ip, CAST(user_id AS VARCHAR) AS userid,
        'u' || CAST(user_id AS VARCHAR) AS user_name, strftime(ts, '%d/%b/%Y:%H:%M:%S') AS time,
-       'GET /' || event_type || ' HTTP/1.1' AS request, CASE WHEN event_type = 'error' THEN '500' ELSE '200' END AS status,
+       'GET /' || coalesce(event_type, '-') || ' HTTP/1.1' AS request, CASE WHEN event_type = 'error' THEN '500' ELSE '200' END AS status,
        CAST(event_id AS VARCHAR) AS file_size
-FROM events"""
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {

@@ -76,6 +76,12 @@ def test_matches_reference_sql(spark, sf001, name, fn, ref, cols):
     assert_same(fn(spark, sf001), duck(sf001, sql(ref)), cols)
 
 
+@pytest.mark.parametrize("name,fn,ref,cols", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name, fn, ref, cols):
+    odd = f"{data_root}/odd"
+    assert_same(fn(spark, odd), duck(odd, sql(ref)), cols)
+
+
 def test_session_etl_matches_reference(spark, sf001):
     got = clickstream.run_session_etl(spark, sf001)
     cols = [c for c in got.columns if c != "session_id"]
