@@ -34,14 +34,16 @@ def distinct_mutations(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"]).withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
 
 
-def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS, share_tombstones: bool = True) -> DataFrame:
     """Visible cell versions at ``now_ms``: one row per (cell, ts_ms), the highest seq winning.
 
     Replays are full copies of a mutation, and every step below is insensitive to
     copies (max of delete times, existence of a version delete, max over
     (seq, value) per version), so the log is not de-duplicated first.  All delete
-    scopes come from one grouping-sets aggregate over the delete rows: one scan
-    and one shuffle serve the version, column, family and row tombstones."""
+    scopes come from one grouping-sets aggregate over the delete rows.  With
+    ``share_tombstones`` that aggregate is cached (memory and disk), so one scan
+    and one shuffle serve the version, column, family and row tombstones instead
+    of one per scope; one-off callers such as a micro-batch can turn it off."""
     m = log.withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
     puts = m.filter(F.col("op") == "put")
     deletes = m.filter(F.col("op").startswith("delete_"))
@@ -55,6 +57,8 @@ def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
         F.max(F.when(F.col("op") == "delete_family", F.col("ts_ms"))).alias("_df"),
         F.max(F.when(F.col("op") == "delete_row", F.col("ts_ms"))).alias("_dr"),
     )
+    if share_tombstones:
+        tomb = tomb.cache()
     d_ver = tomb.filter((F.col("_g") == 0) & (F.col("_dv") == 1)).select(*CELL, "ts_ms")
     d_col = tomb.filter((F.col("_g") == 1) & F.col("_dc").isNotNull()).select(*CELL, "_dc")
     d_fam = tomb.filter((F.col("_g") == 3) & F.col("_df").isNotNull()).select("row_key", "family", "_df")

@@ -91,6 +91,8 @@ def run_bucketed_ratings(spark: SparkSession, base: str, buckets: int = 64, look
     # The lookup keys are a bounded list (``lookups`` ids), so they go into the plan as literals
     # and let the scan read only the matching buckets.
     keys = [r[0] for r in read_table(spark, base, "rating_users").select("user_id").orderBy("user_id").limit(lookups).collect()]
+    # Bucket pruning needs a bucketed scan; the planner would otherwise drop it for a plain filter.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     return spark.table(name).filter(F.col("user_id").isin(keys)).select("user_id", "item_id", "rating", "rate_time")
 
 

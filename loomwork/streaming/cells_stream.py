@@ -59,7 +59,7 @@ def apply_cell_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 6
     if not touched or history is None:
         return
     log = history.filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
-    resolved = resolve_snapshot(log.drop("batch_id"), now_ms).withColumn("bucket", _bucket(buckets))
+    resolved = resolve_snapshot(log.drop("batch_id"), now_ms, share_tombstones=False).withColumn("bucket", _bucket(buckets))
     (
         resolved.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket").parquet(snapshot)
