@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomwork.session import output_dir
+from loomwork.session import output_dir, work_dir
 from loomwork.sources.tables import read_table
 
 CELL = ["row_key", "family", "qualifier"]
@@ -41,9 +41,10 @@ def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS, share_tombsto
     copies (max of delete times, existence of a version delete, max over
     (seq, value) per version), so the log is not de-duplicated first.  All delete
     scopes come from one grouping-sets aggregate over the delete rows.  With
-    ``share_tombstones`` that aggregate is cached (memory and disk), so one scan
-    and one shuffle serve the version, column, family and row tombstones instead
-    of one per scope; one-off callers such as a micro-batch can turn it off."""
+    ``share_tombstones`` that aggregate is checkpointed to the shared work folder
+    (a job runs at call time), so one scan and one shuffle of the deletes serve the
+    version, column, family and row tombstones instead of one per scope; one-off
+    callers such as a micro-batch can turn it off."""
     m = log.withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
     puts = m.filter(F.col("op") == "put")
     deletes = m.filter(F.col("op").startswith("delete_"))
@@ -58,7 +59,8 @@ def resolve_snapshot(log: DataFrame, now_ms: int = DEFAULT_NOW_MS, share_tombsto
         F.max(F.when(F.col("op") == "delete_row", F.col("ts_ms"))).alias("_dr"),
     )
     if share_tombstones:
-        tomb = tomb.cache()
+        work_dir(log.sparkSession)
+        tomb = tomb.checkpoint(eager=True)
     d_ver = tomb.filter((F.col("_g") == 0) & (F.col("_dv") == 1)).select(*CELL, "ts_ms")
     d_col = tomb.filter((F.col("_g") == 1) & F.col("_dc").isNotNull()).select(*CELL, "_dc")
     d_fam = tomb.filter((F.col("_g") == 3) & F.col("_df").isNotNull()).select("row_key", "family", "_df")

@@ -24,8 +24,8 @@ def test_session_windows_are_keyed_by_cookie_and_bucket(spark, sf001):
 
 def test_cell_tombstones_are_computed_once_for_all_scopes(spark, sf001):
     plan = _plan(cells.resolve_snapshot(spark.read.parquet(f"{sf001}/cell_log.parquet")))
-    # The four delete scopes read one cached aggregate (its plan is printed under each scan).
-    assert plan.count("InMemoryTableScan") >= 4
+    # The four delete scopes read one checkpointed aggregate; only the puts scan the log.
+    assert plan.count("FileScan parquet") == 1 and plan.count("Scan ExistingRDD") >= 4
 
 
 def test_cohort_scores_use_two_aggregations(spark, sf001):
