@@ -180,6 +180,7 @@ def run_partition_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_join_inner(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with their customer (inner equi-join on the customer key)."""
     o, c = _t(spark, base, "orders"), _t(spark, base, "customer")
     return o.join(c, o["o_custkey"] == c["c_custkey"]).select("o_orderkey", "c_custkey", "c_name", "o_totalprice")
 
@@ -256,6 +257,7 @@ def run_zip_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_agg_global(spark: SparkSession, base: str) -> DataFrame:
+    """Row count, quantity sum, mean price and discount range over all lineitems."""
     li = _t(spark, base, "lineitem")
     return li.agg(
         F.count(F.lit(1)).alias("rows"), F.sum("l_quantity").alias("quantity"), F.avg("l_extendedprice").alias("mean_price"),
@@ -274,6 +276,7 @@ def run_agg_grouped(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_agg_having(spark: SparkSession, base: str, min_orders: int = 15) -> DataFrame:
+    """Customers with at least ``min_orders`` orders (a filter on an aggregate)."""
     o = _t(spark, base, "orders")
     return o.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
 
@@ -285,6 +288,7 @@ def run_distinct_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_count_by_value(spark: SparkSession, base: str) -> DataFrame:
+    """Number of events of each type."""
     return _t(spark, base, "events").groupBy("event_type").count()
 
 
@@ -305,6 +309,7 @@ def run_first_last(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_moments(spark: SparkSession, base: str) -> DataFrame:
+    """Sample and population spread, skewness and excess kurtosis of quantities per return flag."""
     li = _t(spark, base, "lineitem")
     q = F.col("l_quantity")
     return li.groupBy("l_returnflag").agg(
@@ -314,6 +319,7 @@ def run_moments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation and covariances of quantity and price per line status, over complete pairs."""
     li = _t(spark, base, "lineitem")
     pair = F.col("l_quantity").isNotNull() & F.col("l_extendedprice").isNotNull()
     x, y = F.when(pair, F.col("l_quantity")), F.when(pair, F.col("l_extendedprice"))
@@ -340,10 +346,12 @@ def exact_percentiles(df: DataFrame, col: str, ps: list[float]) -> DataFrame:
 
 
 def run_percentile_exact(spark: SparkSession, base: str) -> DataFrame:
+    """Exact interpolated percentiles of order prices from a range-partitioned rank."""
     return exact_percentiles(_t(spark, base, "orders"), "o_totalprice", [0.1, 0.25, 0.5, 0.75, 0.9])
 
 
 def run_percentile_sketch(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate price quartiles per order status from the mergeable percentile sketch."""
     o = _t(spark, base, "orders")
     return o.groupBy("o_orderstatus").agg(F.percentile_approx("o_totalprice", [0.25, 0.5, 0.75], 10000).alias("quartiles"))
 
@@ -356,6 +364,7 @@ def run_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Quantity sums for the return flag, the line status and the grand total, with a grouping id."""
     li = _t(spark, base, "lineitem")
     return li.groupingSets([["l_returnflag"], ["l_linestatus"], []], "l_returnflag", "l_linestatus").agg(
         F.grouping_id().alias("gid"), F.sum("l_quantity").alias("quantity")
@@ -363,6 +372,7 @@ def run_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Quantity sums over the cube of return flag and line status; grouping flags tell totals from NULLs."""
     li = _t(spark, base, "lineitem")
     return li.cube("l_returnflag", "l_linestatus").agg(
         F.grouping("l_returnflag").alias("g_flag"), F.grouping("l_linestatus").alias("g_status"),
@@ -371,6 +381,7 @@ def run_cube(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Line counts over the rollup of return flag and line status."""
     li = _t(spark, base, "lineitem")
     return li.rollup("l_returnflag", "l_linestatus").agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows"))
 
@@ -389,6 +400,7 @@ def run_run_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_lag_lead(spark: SparkSession, base: str) -> DataFrame:
+    """Previous and next event type of every event of a user."""
     e = _t(spark, base, "events")
     w = Window.partitionBy("user_id").orderBy("ts", "event_id")
     return e.select("event_id", "user_id", "ts", F.lag("event_type").over(w).alias("prev_type"),
@@ -396,6 +408,7 @@ def run_lag_lead(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Row number, rank and dense rank of each customer's orders by price."""
     o = _t(spark, base, "orders")
     w = Window.partitionBy("o_custkey").orderBy(F.col("o_totalprice").desc())
     return o.select("o_orderkey", "o_custkey", "o_totalprice", F.row_number().over(w).alias("row_number"),
@@ -403,6 +416,7 @@ def run_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative distribution, percent rank and quartile of customer balances per nation."""
     c = _t(spark, base, "customer")
     w = Window.partitionBy("c_nationkey").orderBy("c_acctbal")
     return c.select("c_custkey", "c_nationkey", F.cume_dist().over(w).alias("cume_dist"),
@@ -410,6 +424,7 @@ def run_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_sort_global(spark: SparkSession, base: str) -> DataFrame:
+    """All orders in descending price order (ties by key)."""
     return _t(spark, base, "orders").orderBy(F.col("o_totalprice").desc(), "o_orderkey").select("o_orderkey", "o_totalprice")
 
 
@@ -425,6 +440,7 @@ def run_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def run_union_all(spark: SparkSession, base: str) -> DataFrame:
+    """Bag union of two order selections (duplicates kept)."""
     o = _t(spark, base, "orders").select("o_orderkey", "o_orderstatus")
     return o.filter(F.col("o_orderstatus") == "F").unionByName(o.filter(F.col("o_orderstatus") != "O"))
 
@@ -453,6 +469,7 @@ def subtract_all_matches(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def run_subtract(spark: SparkSession, base: str) -> DataFrame:
+    """(customer, status) rows of orders minus every row found among finished orders, duplicates kept."""
     o = _t(spark, base, "orders").select("o_custkey", "o_orderstatus")
     return subtract_all_matches(o, o.filter(F.col("o_orderstatus") == "F"))
 
@@ -461,6 +478,7 @@ def run_subtract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_build(spark: SparkSession, base: str) -> DataFrame:
+    """Concatenation, formatting, padding and repetition of customer fields."""
     c = _t(spark, base, "customer")
     return c.select(
         "c_custkey",
@@ -475,6 +493,7 @@ def run_string_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_edit(spark: SparkSession, base: str) -> DataFrame:
+    """Case changes, trimming, reversing, substrings and character translation of part fields."""
     p = _t(spark, base, "part")
     return p.select(
         "p_partkey", F.initcap("p_name").alias("initcap"), F.lower("p_type").alias("lower"), F.upper("p_brand").alias("upper"),
@@ -485,6 +504,7 @@ def run_string_edit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_search(spark: SparkSession, base: str) -> DataFrame:
+    """Length and positions of substrings in part names, and a position in a comma list."""
     p = _t(spark, base, "part")
     return p.select(
         "p_partkey", F.length("p_name").alias("length"), F.instr("p_name", "a").alias("instr"),
@@ -494,6 +514,7 @@ def run_string_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_regex(spark: SparkSession, base: str) -> DataFrame:
+    """Regex extraction, replacement and splitting on document texts."""
     d = _t(spark, base, "documents")
     return d.select(
         "doc_id",
@@ -504,11 +525,13 @@ def run_string_regex(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_fuzzy(spark: SparkSession, base: str) -> DataFrame:
+    """Edit distance to a brand and the soundex code of part names."""
     p = _t(spark, base, "part")
     return p.select("p_partkey", F.levenshtein("p_brand", F.lit("Brand#13")).alias("distance"), F.soundex("p_name").alias("soundex"))
 
 
 def run_string_codec(spark: SparkSession, base: str) -> DataFrame:
+    """Character codes, base64 round trip and UTF-8 bytes of customer fields."""
     c = _t(spark, base, "customer")
     return c.select(
         "c_custkey", F.ascii("c_name").alias("ascii"), F.base64(F.col("c_name").cast("binary")).alias("base64"),
@@ -541,6 +564,7 @@ def run_xpath_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_date_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar parts of event times."""
     e = _t(spark, base, "events")
     return e.select(
         "event_id", F.year("ts").alias("year"), F.quarter("ts").alias("quarter"), F.month("ts").alias("month"),
@@ -550,6 +574,7 @@ def run_date_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_date_arithmetic(spark: SparkSession, base: str) -> DataFrame:
+    """Month and day arithmetic, differences, month ends, next weekday and truncation of order dates."""
     o = _t(spark, base, "orders")
     d = F.to_date("o_orderdate")
     return o.select(
@@ -560,6 +585,7 @@ def run_date_arithmetic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_date_convert(spark: SparkSession, base: str) -> DataFrame:
+    """Formatting, date extraction, epoch micros and a zone shift of event times."""
     e = _t(spark, base, "events")
     return e.select(
         "event_id", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("formatted"), F.to_date("ts").alias("date"),
@@ -577,6 +603,7 @@ def run_time_buckets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_math_basic(spark: SparkSession, base: str) -> DataFrame:
+    """Arithmetic, division by zero as NULL, modulo, sign, greatest, least and factorial on lineitems."""
     li = _t(spark, base, "lineitem")
     q, p = F.col("l_quantity"), F.col("l_extendedprice")
     return li.select(
@@ -588,6 +615,7 @@ def run_math_basic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_math_round(spark: SparkSession, base: str) -> DataFrame:
+    """Rounding modes of unit prices."""
     li = _t(spark, base, "lineitem")
     p = F.col("l_extendedprice") / 7
     return li.select("l_orderkey", "l_linenumber", F.round(p, 2).alias("round"), F.bround(p, 2).alias("bround"),
@@ -595,6 +623,7 @@ def run_math_round(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_math_exp_log(spark: SparkSession, base: str) -> DataFrame:
+    """Exponentials, logarithms, powers and roots of quantities."""
     li = _t(spark, base, "lineitem")
     q = F.col("l_quantity")
     return li.select(
@@ -605,6 +634,7 @@ def run_math_exp_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_math_trig(spark: SparkSession, base: str) -> DataFrame:
+    """Trigonometric and hyperbolic functions of discounts, and angle conversions."""
     li = _t(spark, base, "lineitem")
     r = F.col("l_discount")
     return li.select(
@@ -616,6 +646,7 @@ def run_math_trig(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_bits_and_bases(spark: SparkSession, base: str) -> DataFrame:
+    """Bitwise operators, shifts and base conversions of order keys."""
     o = _t(spark, base, "orders")
     k = F.col("o_orderkey")
     return o.select(
@@ -627,6 +658,7 @@ def run_bits_and_bases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_null_handling(spark: SparkSession, base: str) -> DataFrame:
+    """coalesce, ifnull, nvl2, nullif, nanvl and isnull on a column with NULLs."""
     li = _t(spark, base, "lineitem")
     maybe = F.when(F.col("l_linenumber") > 3, F.col("l_discount"))
     return li.select(
@@ -638,6 +670,7 @@ def run_null_handling(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_hashes(spark: SparkSession, base: str) -> DataFrame:
+    """MD5, SHA-1, SHA-256, CRC32, murmur3 and xxHash64 of document texts."""
     d = _t(spark, base, "documents")
     return d.select(
         "doc_id", F.md5("text").alias("md5"), F.sha1("text").alias("sha1"), F.sha2("text", 256).alias("sha256"),
@@ -653,6 +686,7 @@ def run_row_context(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_collections(spark: SparkSession, base: str) -> DataFrame:
+    """Arrays, membership, sizes, sorting, maps, text-to-map and named structs from part fields."""
     p = _t(spark, base, "part")
     words = F.split("p_name", " ")
     return p.select(
@@ -665,6 +699,7 @@ def run_collections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_json_extract(spark: SparkSession, base: str) -> DataFrame:
+    """A field of the event props JSON by path and as a tuple."""
     e = _t(spark, base, "events")
     return e.select("event_id", F.get_json_object("props", "$.k").cast("int").alias("k"),
                     F.json_tuple("props", "k").alias("k_text"))
@@ -728,6 +763,7 @@ def _per_customer(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def run_map_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Per-customer order count and spend computed by a pandas function per group."""
     o = _t(spark, base, "orders").select("o_custkey", "o_totalprice")
     return o.groupBy("o_custkey").applyInPandas(_per_customer, "o_custkey long, orders long, spend double")
 

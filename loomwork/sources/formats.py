@@ -77,12 +77,14 @@ def run_parquet_io(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_orc_io(spark: SparkSession, base: str) -> DataFrame:
+    """Orders through snappy ORC and back."""
     path = fresh_dir(spark, "io", "orders_orc")
     read_table(spark, base, "orders").write.option("compression", "snappy").orc(path)
     return spark.read.orc(path)
 
 
 def run_avro_io(spark: SparkSession, base: str) -> DataFrame:
+    """Customers through an Avro container file and back."""
     path = fresh_dir(spark, "io", "customer_avro")
     read_table(spark, base, "customer").write.format(AVRO_FORMAT).save(path)
     return spark.read.format(AVRO_FORMAT).load(path)
@@ -237,6 +239,7 @@ def parse_nested_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_nested_delimited_io(spark: SparkSession, base: str) -> DataFrame:
+    """Customers with array and map columns through tab/comma/colon-delimited text and back."""
     path = fresh_dir(spark, "io", "customer_nested")
     to_nested_lines(read_table(spark, base, "customer")).write.text(path)
     return parse_nested_lines(spark.read.text(path).withColumnRenamed("value", "line"))
@@ -265,4 +268,5 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 
 def run_regex_source(spark: SparkSession, base: str) -> DataFrame:
+    """Access-log lines rendered from events and parsed back one column per capture group."""
     return parse_access_log(access_log_lines(read_table(spark, base, "events")))
