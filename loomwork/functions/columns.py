@@ -48,3 +48,8 @@ def seeded_unit(seed: int, *cols: Column | str) -> Column:
     """A reproducible pseudo-random number in [0, 1) from a hash of ``cols`` and ``seed``."""
     h = F.xxhash64(F.lit(seed), *cols)
     return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
+
+
+def hour_of(ts: Column) -> Column:
+    """A timestamp_ntz truncated to its hour, without going through the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -135,12 +135,10 @@ def _movies(spark: SparkSession, base: str) -> DataFrame:
 
 def run_movie_etl(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "catalogue", "movies")
-    (
-        _movies(spark, base).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(path)
-    )
+    movies = _movies(spark, base)
+    movies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
     cols = ["movie_id", "name", "year", *LIST_FIELDS, "showtime", "release_dates", "comment_num", "comment_score", "summary"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(movies.schema).parquet(path).select(*cols)
 
 
 def run_link_ids(spark: SparkSession, base: str) -> DataFrame:

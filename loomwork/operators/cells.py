@@ -336,8 +336,9 @@ def run_cells_increment(spark: SparkSession, base: str) -> DataFrame:
 
 def run_index_build(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "cells", "event_index")
-    build_event_index(latest_cells(_snapshot(spark, base))).write.mode("overwrite").partitionBy("event_type").parquet(path)
-    return spark.read.parquet(path).select("row_key", "event_id", "event_type", "part_name")
+    index = build_event_index(latest_cells(_snapshot(spark, base)))
+    index.write.mode("overwrite").partitionBy("event_type").parquet(path)
+    return spark.read.schema(index.schema).parquet(path).select("row_key", "event_id", "event_type", "part_name")
 
 
 def run_index_lookup(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.columns import epoch_seconds_ntz, strict_second_time, url_host
+from loomwork.functions.columns import epoch_seconds_ntz, hour_of, strict_second_time, url_host
 from loomwork.session import output_dir
 from loomwork.sources.tables import read_table
 
@@ -275,7 +275,7 @@ def busy_clients(lines: DataFrame, threshold: int = 5) -> DataFrame:
     """(hour, ip) pairs with more than ``threshold`` well-formed requests."""
     req = well_formed_requests(lines)
     return (
-        req.groupBy(F.date_trunc("hour", F.col("log_time")).alias("hour"), "ip")
+        req.groupBy(hour_of(F.col("log_time")).alias("hour"), "ip")
         .agg(F.count(F.lit(1)).alias("requests"))
         .filter(F.col("requests") > threshold)
     )

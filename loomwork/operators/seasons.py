@@ -156,7 +156,7 @@ def _stored_stats(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "seasons", "per_game")
     stats = _stats(spark, base)
     stats.write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select(*stats.columns)
+    return spark.read.schema(stats.schema).parquet(path).select(*stats.columns)
 
 
 def run_clean_season_stats(spark: SparkSession, base: str) -> DataFrame:

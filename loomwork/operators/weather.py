@@ -132,7 +132,8 @@ def run_weather_yearly_max(spark: SparkSession, base: str) -> DataFrame:
     joined = join_records_stations(parse_weather_records(files), parse_stations(files))
     path = output_dir(spark, "weather", "records_by_year")
     joined.write.mode("overwrite").partitionBy("year").parquet(path)
-    return yearly_max(spark.read.parquet(path))
+    # The year folders hold digits; reading with the written schema keeps the year a string.
+    return yearly_max(spark.read.schema(joined.schema).parquet(path))
 
 
 def run_compact_files(spark: SparkSession, base: str, n: int = 8) -> DataFrame:

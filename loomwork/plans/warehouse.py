@@ -81,7 +81,8 @@ def run_skewed_layout(spark: SparkSession, base: str) -> DataFrame:
     laid = clickstream.hot_key_layout(events)
     path = output_dir(spark, "warehouse", "visits_by_hot_cookie")
     laid.write.mode("overwrite").partitionBy("layout_key").parquet(path)
-    return spark.read.parquet(path).select("cookie", "log_time", "log_type", "ip", "url", "layout_key")
+    # Read with the written schema: folder names such as an all-digit cookie must stay strings.
+    return spark.read.schema(laid.schema).parquet(path).select("cookie", "log_time", "log_type", "ip", "url", "layout_key")
 
 
 def run_bucketed_ratings(spark: SparkSession, base: str, buckets: int = 64, lookups: int = 20) -> DataFrame:
