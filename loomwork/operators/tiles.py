@@ -177,25 +177,36 @@ def _inside_area(rings: Column, px: Column, py: Column) -> Column:
     return _inside_ring(F.get(rings, 0), px, py) & ~F.exists(holes, lambda h: _inside_ring(h, px, py))
 
 
-def tile_cover(polygons: DataFrame, levels: list[int] | None = None) -> DataFrame:
-    """(id, level, col, row) for every tile whose closed square meets the polygon's area."""
+def _leveled(polygons: DataFrame, levels: list[int] | None, keep: list[str]) -> DataFrame:
     levels = levels if levels is not None else LEVELS
     lv = polygons.select(
-        "id", "rings", F.explode(F.array(*[F.lit(x) for x in levels])).alias("level")
-    ).select("id", "level", to_grid(F.col("rings"), F.col("level")).alias("uv"))
-    return cover_grid(lv)
+        "id", "rings", *keep, F.explode(F.array(*[F.lit(x) for x in levels])).alias("level")
+    )
+    return lv.select("id", "level", to_grid(F.col("rings"), F.col("level")).alias("uv"), *keep)
+
+
+def tile_cover(polygons: DataFrame, levels: list[int] | None = None) -> DataFrame:
+    """(id, level, col, row) for every tile whose closed square meets the polygon's area."""
+    return cover_grid(_leveled(polygons, levels, [])).select("id", "level", "col", "row")
+
+
+def covered_shapes(polygons: DataFrame, levels: list[int] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Covered tiles with the polygon's (u, v) rings and the ``keep`` columns carried along,
+    so pixel features need no join back to the polygons."""
+    return cover_grid(_leveled(polygons, levels, keep or []))
 
 
 def cover_grid(lv: DataFrame) -> DataFrame:
-    """Tiles met by rings already in (u, v) units (columns id, level, uv).
+    """Tiles met by rings already in (u, v) units (columns id, level, uv; other columns are kept).
 
     Candidates come from the bounding box; a candidate counts when an edge of
     any ring touches the square, or, failing that, when a corner of the square
     lies inside the exterior and outside every hole."""
+    extra = [c for c in lv.columns if c not in ("id", "level", "uv")]
     pts = F.flatten(F.col("uv"))
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
     lv = lv.select(
-        "id", "level", "uv",
+        "id", "level", "uv", *extra,
         F.ceil(F.array_min(xs) - 1).alias("_c0"), F.floor(F.array_max(xs)).alias("_c1"),
         F.ceil(F.array_min(ys) - 1).alias("_r0"), F.floor(F.array_max(ys)).alias("_r1"),
     ).withColumn("_segs", _segments(F.col("uv")))
@@ -204,7 +215,8 @@ def cover_grid(lv: DataFrame) -> DataFrame:
         F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double")
     )
     return cand.filter(hit).select("id", F.col("level").cast("int").alias("level"),
-                                   F.col("col").cast("long").alias("col"), F.col("row").cast("long").alias("row"))
+                                   F.col("col").cast("long").alias("col"), F.col("row").cast("long").alias("row"),
+                                   "uv", *extra)
 
 
 # ---------------------------------------------------------------- features
@@ -301,14 +313,15 @@ def clip_to_buffer(rings: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"area_px": areas, "rings": outs})
 
 
-def tile_features(polygons: DataFrame, cover: DataFrame) -> DataFrame:
-    """Pixel features per covered tile: tiny shapes dropped before clipping, then clipped to the buffer.
+def pixel_features(covered: DataFrame) -> DataFrame:
+    """Pixel features of covered shapes (id, level, col, row, uv, ...): tiny shapes dropped before
+    clipping, then clipped to the buffer.  Extra columns are carried along.
 
     Shapes already inside the buffer keep their rings and Spark-computed area;
     only the rest go through the clipping helper."""
-    j = cover.join(polygons.select("id", "rings"), "id")
-    px = j.withColumn(
-        "_px", to_pixels(to_grid(F.col("rings"), F.col("level")), F.col("col").cast("double"), F.col("row").cast("double"))
+    extra = [c for c in covered.columns if c not in ("id", "level", "col", "row", "uv")]
+    px = covered.withColumn(
+        "_px", to_pixels(F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double"))
     ).withColumn("_area", polygon_area(F.col("_px"))).filter(F.col("_area") >= MIN_AREA)
     lo, hi = -BUFFER, EXTENT + BUFFER
     inside = F.forall(
@@ -316,13 +329,25 @@ def tile_features(polygons: DataFrame, cover: DataFrame) -> DataFrame:
     )
     px = px.withColumn("_inside", inside)
     kept = px.filter("_inside").select(
-        "id", "level", "col", "row", F.col("_area").alias("area_px"), F.col("_px").alias("rings")
+        "id", "level", "col", "row", F.col("_area").alias("area_px"), F.col("_px").alias("rings"), *extra
     )
     cut = px.filter(~F.col("_inside")).withColumn("_c", clip_to_buffer(F.col("_px"))).filter(F.col("_c.rings").isNotNull())
-    cut = cut.select("id", "level", "col", "row", F.col("_c.area_px").alias("area_px"), F.col("_c.rings").alias("rings"))
+    cut = cut.select("id", "level", "col", "row", F.col("_c.area_px").alias("area_px"), F.col("_c.rings").alias("rings"), *extra)
     return kept.unionByName(cut)
 
 
+def tile_features(polygons: DataFrame, cover: DataFrame | None = None) -> DataFrame:
+    """Pixel features per covered tile: the (small) cover rows are joined back to the rings by id.
+
+    The join's exchange is reused by both branches of ``pixel_features`` (shapes
+    inside the buffer and shapes to clip), so the cover tests run once;
+    ``pixel_features(covered_shapes(...))`` avoids the join but evaluates the
+    cover in each branch."""
+    cover = cover if cover is not None else tile_cover(polygons)
+    j = cover.select("id", "level", "col", "row").join(polygons.select("id", "rings"), "id")
+    return pixel_features(j.select("id", "level", "col", "row", to_grid(F.col("rings"), F.col("level")).alias("uv")))
+
+
 # ---------------------------------------------------------------- pyramid
 
 
@@ -351,8 +376,11 @@ def encode_tiles(features: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def tile_pyramid(polygons: DataFrame, features: DataFrame) -> DataFrame:
-    """One encoded vector tile per non-empty (level, col, row): one shuffle on the tile key."""
+def tile_pyramid(polygons: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """One encoded vector tile per non-empty (level, col, row): one shuffle on the tile key.
+
+    Attributes are joined to the features by id."""
+    features = features if features is not None else tile_features(polygons)
     f = features.join(polygons.select("id", "name", "height"), "id")
     grouped = f.groupBy("level", "col", "row").agg(
         F.collect_list(F.struct("id", "name", "height", "rings")).alias("_f")
@@ -414,13 +442,11 @@ def run_tile_cover(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_tile_features(spark: SparkSession, base: str) -> DataFrame:
-    p = _polygons(spark, base)
-    return tile_features(p, tile_cover(p))
+    return tile_features(_polygons(spark, base))
 
 
 def build_pyramid(spark: SparkSession, base: str, path: str) -> None:
-    p = _polygons(spark, base)
-    tiles = tile_pyramid(p, tile_features(p, tile_cover(p)))
+    tiles = tile_pyramid(_polygons(spark, base))
     tiles.write.mode("overwrite").partitionBy("level").parquet(path)
 
 

@@ -116,3 +116,18 @@ def test_tile_names():
 def test_tile_name_expression(spark):
     df = spark.createDataFrame([(12, 345, 3)], "c long, r long, l int")
     assert df.select(tiles.tile_name(F.col("c"), F.col("r"), F.col("l"))).first()[0] == "543_21_3"
+
+
+def test_join_free_path_equals_cover_then_join(spark, sf001):
+    polys = tiles.parse_polygons(spark.read.parquet(f"{sf001}/building_lines.parquet"))
+    levels = [0, 9, 16]
+
+    def rows(df):
+        return sorted((r.id, r.level, r.col, r.row, round(r.area_px, 6), str(r.rings)) for r in df.collect())
+
+    direct = tiles.pixel_features(tiles.covered_shapes(polys, levels))
+    joined = tiles.tile_features(polys, tiles.tile_cover(polys, levels))
+    assert rows(direct) == rows(joined)
+    full = tiles.tile_pyramid(polys, direct).select("level", "name", "features", "data")
+    via = tiles.tile_pyramid(polys, joined).select("level", "name", "features", "data")
+    assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in via.collect())
