@@ -32,7 +32,7 @@ CLOSING_ID = 2
 GROUP_PIECES = 8192
 
 # Distinct chunks whose ids one process remembers; the memory is emptied when it is full.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 
 _TOKENIZERS: dict[str, tuple[object, dict[str, bytes]]] = {}
 

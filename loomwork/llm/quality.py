@@ -162,7 +162,8 @@ def judge(rows: DataFrame, fitted: DataFrame) -> DataFrame:
     outlier = F.coalesce(_distance(_vector(F.col("stats"))) > MAX_DISTANCE, F.lit(False))
     return (
         rows.join(model, peers, "left").withColumn("base_failed", base_failed(F.col("stats")))
-        .withColumn("kept", ~F.col("base_failed") & ~outlier).drop(*model.columns)
+        # One condition, not two: a part that Spark could test before the join would compute the statistics again.
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~outlier)).drop(*model.columns)
     )
 
 

@@ -34,7 +34,7 @@ VOCABULARY = "word_bpe_49k.json"
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 
 # Distinct chunks and words remembered by one task; a memory is emptied when it is full.
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 600_000
 REMEMBERED_WORDS = 400_000
 
 _NO_PAIR = 1 << 60
