@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.session import work_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """1-based row number in ``order`` across the whole DataFrame.
+    """1-based row number (bigint) in ``order`` across the whole DataFrame.
 
     Rows are range-partitioned on the order, numbered inside each range, and
     shifted by the sizes of the earlier ranges (a per-partition count, tiny).
+    The ranged rows are stored once: ranges drawn anew for the counts would differ.
     ``order`` must be a total order (end it with a unique key)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -21,4 +25,4 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", pa
     ).select("_pid", "_offset")
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

@@ -54,7 +54,7 @@ def parse_movies(lines: DataFrame) -> DataFrame:
         return F.get(F.col("_f"), i)
 
     return parsed.select(
-        g(0).cast("bigint").alias("movie_id"),
+        g(0).try_cast("bigint").alias("movie_id"),
         unicode_trim(g(1)).alias("name"),
         F.trim(g(2)).try_cast("int").alias("year"),
         *[_split_list(g(3 + k)).alias(name) for k, name in enumerate(LIST_FIELDS)],
@@ -71,7 +71,7 @@ def link_ids(urls: DataFrame) -> DataFrame:
     parts = F.split(F.col("url"), "/", -1)
     ok = (F.get(parts, 3) == "subject") & F.get(parts, 4).rlike(r"^[0-9]+$")
     return urls.select("url").distinct().filter(F.coalesce(ok, F.lit(False))).select(
-        "url", F.get(parts, 4).cast("bigint").alias("movie_id")
+        "url", F.get(parts, 4).try_cast("bigint").alias("movie_id")
     )
 
 
@@ -110,7 +110,8 @@ def title_search(movies: DataFrame, categories: list[str], region: str, min_scor
         "movie_id", "name", "comment_score",
         F.try_divide(F.col("comment_num").cast("double"), F.col("showtime").cast("double")).alias("cpm"),
     )
-    return global_row_number(hits, [F.col("cpm").desc_nulls_last(), F.col("movie_id").asc()])
+    ranked = global_row_number(hits, [F.col("cpm").desc_nulls_last(), F.col("movie_id").asc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def export_lines(counts: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def _movies(spark: SparkSession, base: str) -> DataFrame:
 def run_movie_etl(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "catalogue", "movies")
     movies = _movies(spark, base)
-    movies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    movies.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
     cols = ["movie_id", "name", "year", *LIST_FIELDS, "showtime", "release_dates", "comment_num", "comment_score", "summary"]
     return spark.read.schema(movies.schema).parquet(path).select(*cols)
 

@@ -156,6 +156,13 @@ def value_filter(snapshot: DataFrame) -> DataFrame:
     return snapshot.filter(F.coalesce(counter, F.lit(False)) | degraded | key).select(*CELL, "ts_ms", "value")
 
 
+def column_filter(latest: DataFrame) -> DataFrame:
+    """Cells of the event family from evt00100 to evt00199, of metadata columns starting with 's', and all counters."""
+    family, qualifier = F.col("family"), F.coalesce(F.col("qualifier"), F.lit(""))
+    events = (family == "e") & qualifier.between("evt00100", "evt00199")
+    return latest.filter(events | ((family == "m") & qualifier.startswith("s")) | (family == "c")).select(*CELL, "ts_ms", "value")
+
+
 def count_rows(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct row keys with a visible cell, and distinct row keys in the log."""
     logged = log.agg(F.count_distinct("row_key")).scalar()
@@ -318,6 +325,10 @@ def run_cells_row_filter(spark: SparkSession, base: str) -> DataFrame:
     return row_filter(latest_cells(_snapshot(spark, base)), device_row_conditions())
 
 
+def run_cells_column_filter(spark: SparkSession, base: str) -> DataFrame:
+    return column_filter(latest_cells(_snapshot(spark, base)))
+
+
 def run_cells_value_filter(spark: SparkSession, base: str) -> DataFrame:
     return value_filter(_snapshot(spark, base))
 

@@ -316,7 +316,7 @@ def clean_cookie_labels(labels: DataFrame, events: DataFrame) -> tuple[DataFrame
 
 def labelled_unseen(labels: DataFrame, events: DataFrame) -> DataFrame:
     """Label rows whose cookie never appears in a valid event, repeats and NULL labels kept."""
-    return labels.join(events.select("cookie"), "cookie", "left_anti").select("cookie", "label")
+    return labels.join(events.select("cookie").distinct(), "cookie", "left_anti").select("cookie", "label")
 
 
 def hourly_traffic_cube(events: DataFrame) -> DataFrame:
@@ -344,15 +344,14 @@ def visit_quarantine(lines: DataFrame, strict: bool = False) -> DataFrame:
     Blank and '#' lines give nothing.  With ``strict`` the first bad line raises."""
     c = classify_lines(lines).filter(~F.col("outcome").isin("header", "blank"))
     ok = F.col("outcome").isin("other_type", *EVENT_TYPES)
-    if strict:
-        c = c.withColumn("_check", F.assert_true(ok, "malformed visit line"))
+    bad = F.raise_error(F.concat(F.lit("malformed visit line: "), F.col("line"))).cast("string") if strict else F.col("line")
     return c.select(
         F.when(ok, F.col("log_type")).alias("log_type"),
         F.when(ok, F.col("log_time")).alias("log_time"),
         F.when(ok, F.col("cookie")).alias("cookie"),
         F.when(ok, F.col("ip")).alias("ip"),
         F.when(ok, F.col("url")).alias("url"),
-        F.when(~ok, F.col("line")).alias("corrupt"),
+        F.when(~ok, bad).alias("corrupt"),
     )
 
 

@@ -251,8 +251,8 @@ def write_dynamic_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def ratings_etl(spark: SparkSession, ratings: DataFrame, users: DataFrame, items: DataFrame, out: str) -> DataFrame:
-    """Load ratings by (year, month) replacing touched months; overwrite users and titles tables."""
-    write_dynamic_partitions(with_local_time(ratings), f"{out}/ratings", ["year", "month"])
+    """Load all ratings by (year, month), and the users and titles tables; each replaces what an earlier load wrote."""
+    with_local_time(ratings).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(f"{out}/ratings")
     users.write.mode("overwrite").parquet(f"{out}/users")
     clean_items(items).write.mode("overwrite").parquet(f"{out}/items")
     return spark.read.parquet(f"{out}/ratings").select(
@@ -296,13 +296,16 @@ def _als_input(ratings: DataFrame) -> DataFrame:
 
 
 def als_evaluate(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit on a seeded 80% split; RMSE on the 20% whose user and item were seen in training."""
+    """Fit on a seeded 80% split; RMSE on the 20% whose user and item were seen in training.
+
+    The model learns how ratings differ from the training mean, which is added back to its predictions."""
     data = _als_input(ratings)
     train, test = data.randomSplit([0.8, 0.2], seed)
     train = train.checkpoint(eager=True)
     test = test.checkpoint(eager=True)
-    model = _als(seed=seed).fit(train)
-    pred = model.transform(test)
+    mean = float(train.agg(F.avg("rating")).first()[0] or 0.0)
+    model = _als(seed=seed).fit(train.withColumn("rating", (F.col("rating") - mean).cast("float")))
+    pred = model.transform(test).withColumn("prediction", F.col("prediction") + mean)
     train_rows = train.agg(F.count(F.lit(1))).scalar()
     return pred.agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from loomwork.functions.columns import url_host
 from loomwork.functions.ranking import global_row_number
+from loomwork.session import work_dir
 from loomwork.sources.tables import read_table
 
 
@@ -25,11 +26,6 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` with a broadcast hint only when a count proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # ---------------------------------------------------------------- projections and filters
 
 
@@ -211,10 +207,10 @@ def run_join_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_join_broadcast(spark: SparkSession, base: str) -> DataFrame:
-    """Lineitems with their supplier's nation name: the nation table is broadcast after a size check;
-    a missing nation gives 'unknown'."""
+    """Lineitems with their supplier's nation name: adaptive execution broadcasts the sides that it measures to be
+    small; a missing nation gives 'unknown'."""
     li, s = _t(spark, base, "lineitem"), _t(spark, base, "supplier")
-    n = broadcast_if_small(_t(spark, base, "nation"))
+    n = _t(spark, base, "nation")
     j = li.join(s, li["l_suppkey"] == s["s_suppkey"], "left").join(n, F.col("s_nationkey") == n["n_nationkey"], "left")
     return j.select("l_orderkey", "l_linenumber", F.coalesce("n_name", F.lit("unknown")).alias("nation"))
 
@@ -387,13 +383,16 @@ def run_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Counters gathered while a job runs (``observe``); returns the per-type counts of the same pass."""
+    """Counters gathered while a job runs (``observe``): events by type, with the counters of the same pass beside them."""
     from pyspark.sql import Observation
 
     e = _t(spark, base, "events")
-    obs = Observation("event_counters")
-    observed = e.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_type") == "error").alias("errors"))
-    return observed.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    work_dir(spark)
+    seen = Observation("event_counters")
+    observed = e.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_type") == "error").alias("errors"))
+    counts = observed.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")).checkpoint()
+    counters = seen.get
+    return counts.select("event_type", "events", *[F.lit(counters[name]).cast("long").alias(name) for name in ("rows", "errors")])
 
 
 # ---------------------------------------------------------------- windows, sorts, sets

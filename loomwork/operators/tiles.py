@@ -87,7 +87,7 @@ def parse_polygons(lines: DataFrame) -> DataFrame:
     kept = d.filter(F.coalesce(ok, F.lit(False)))
     name = F.get(F.col("_head"), 2)
     return kept.select(
-        F.get(F.col("_head"), 1).cast("bigint").alias("id"),
+        F.get(F.col("_head"), 1).try_cast("bigint").alias("id"),
         F.when(F.trim(name) != "", name).alias("name"),
         F.trim(F.col("_height")).try_cast("double").alias("height"),
         F.col("_rings").cast(RINGS).alias("rings"),

@@ -181,7 +181,6 @@ def run_load_files(spark: SparkSession, base: str) -> DataFrame:
         f"CREATE TABLE {table} (o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, o_orderstatus STRING) "
         f"USING parquet PARTITIONED BY (o_orderstatus) LOCATION '{fresh_dir(spark, 'io', 'orders_loaded')}'"
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.read.parquet(stage).write.insertInto(table)
     return spark.table(table)
 

@@ -74,6 +74,23 @@ def run_stream_event_count(spark: SparkSession, base: str) -> DataFrame:
     return T.merge_event_count(T.read_partials(spark, out))
 
 
+def _window_rows(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Each new message once for every 20 s window that holds it; the batch's counts of 10 s windows are stored beside."""
+    short = F.window("kafka_time", "10 seconds", "2 seconds").alias("w")
+    counts = new.select(short).groupBy("w").agg(F.count(F.lit(1)).alias("messages"))
+    counts.select("w.start", "w.end", "messages").write.mode("overwrite").parquet(f"{out}/window_counts/batch_id={batch_id}")
+    rows = new.select(F.window("kafka_time", "20 seconds", "2 seconds").alias("w"), "kafka_partition", "kafka_offset", "kafka_time", "value")
+    return rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kafka_partition", "kafka_offset", "kafka_time", "value")
+
+
+def run_stream_window_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The messages of every sliding window; message counts of shorter windows go to the table window_totals."""
+    out = _run(spark, base, "window_rows", _window_rows)
+    totals = spark.read.parquet(f"{out}/window_counts").groupBy("start", "end").agg(F.sum("messages").alias("messages"))
+    totals.write.mode("overwrite").parquet(f"{out}/window_totals")
+    return T.read_partials(spark, out).drop("batch_id")
+
+
 def run_stream_window_by_key(spark: SparkSession, base: str, size_s: int = 60, slide_s: int = 10) -> DataFrame:
     out = _run(spark, base, "window_by_key", lambda new, b, o: T.host_status_panes(_views(new), size_s, slide_s))
     return T.merge_host_status(T.read_partials(spark, out), size_s, slide_s)

@@ -119,8 +119,10 @@ def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # the folder has no data file yet
+            return None
+        raise
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

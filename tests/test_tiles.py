@@ -109,10 +109,6 @@ def test_vector_tile_round_trip():
     assert sorted(f["rings"][0][:-1]) == sorted(ext[:-1])
 
 
-def test_tile_names():
-    assert tiles  # module import for the expression below
-
-
 def test_tile_name_expression(spark):
     df = spark.createDataFrame([(12, 345, 3)], "c long, r long, l int")
     assert df.select(tiles.tile_name(F.col("c"), F.col("r"), F.col("l"))).first()[0] == "543_21_3"
