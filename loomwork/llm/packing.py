@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,13 +33,15 @@ CLOSING_ID = 2
 GROUP_PIECES = 8192
 
 # Distinct chunks whose ids one process remembers; the memory is emptied when it is full.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 1_500_000
+# Marks that often follow a word.
+MARKS = ".,;:!?*$%&#"
 
-_TOKENIZERS: dict[str, tuple[object, dict[str, bytes]]] = {}
+_TOKENIZERS: dict[str, tuple[object, dict[str, bytes], dict[str, bytes]]] = {}
 
 
-def _tokenizer(path: str) -> tuple[object, dict[str, bytes]]:
-    """This process's tokenizer of a file, and the ids of chunks it has met, as little-endian bytes."""
+def _tokenizer(path: str) -> tuple[object, dict[str, bytes], dict[str, bytes]]:
+    """This process's tokenizer of a file, and the ids of the chunks and of the parts of chunks it has met, as little-endian bytes."""
     if path not in _TOKENIZERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -46,13 +49,34 @@ def _tokenizer(path: str) -> tuple[object, dict[str, bytes]]:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _TOKENIZERS[path] = tokenizer, {}
+        _TOKENIZERS[path] = tokenizer, {}, {}
     return _TOKENIZERS[path]
 
 
+def _parts(chunk: str) -> tuple[str, ...]:
+    """A word in lower case and the marks behind it, if that is all; they have their tokens apart from each other."""
+    word = chunk.rstrip(MARKS)
+    if word.isalpha() and "Σ" not in word:
+        return (word.lower(), chunk[len(word):]) if len(word) < len(chunk) else (word.lower(),)
+    return (chunk,)
+
+
+def _learn(tokenizer: object, known: dict[str, bytes], parts: dict[str, bytes], chunks: list[str]) -> None:
+    """Remember the ids of new chunks; the tokenizer only sees parts that no earlier chunk had."""
+    cut = [_parts(c) for c in chunks]
+    new = list({p for c in cut for p in c if p not in parts})
+    if len(parts) + len(new) > REMEMBERED_CHUNKS:
+        parts.clear()
+        new = list({p for c in cut for p in c})
+    for p, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        parts[p] = array("I", encoded.ids).tobytes()
+    for c, ps in zip(chunks, cut):
+        known[c] = b"".join([parts[p] for p in ps])
+
+
 def _pieces(batches: Iterator[pd.DataFrame], path: str, size: int, closing: int) -> Iterator[pd.DataFrame]:
     """Cut each document's ids into pieces of at most ``size``; no token spans white space, so ids are looked up chunk by chunk."""
-    tokenizer, known = _tokenizer(path)
+    tokenizer, known, parts = _tokenizer(path)
     chunks = re.compile(f"[^{WHITE_SPACE}]+")
     end, part, row = closing.to_bytes(4, "little"), TaskContext.get().partitionId() if TaskContext.get() else 0, 0
     for batch in batches:
@@ -63,8 +87,7 @@ def _pieces(batches: Iterator[pd.DataFrame], path: str, size: int, closing: int)
             if len(known) + len(new) > REMEMBERED_CHUNKS:
                 known.clear()
                 new = list(set(found))
-            for c, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[c] = b"".join([i.to_bytes(4, "little") for i in e.ids])
+            _learn(tokenizer, known, parts, new)
             ids = b"".join([known[c] for c in found]) + end
             total = len(ids) // 4
             for start in range(0, total, size):
