@@ -83,12 +83,12 @@ def _pieces(batches: Iterator[pd.DataFrame], path: str, size: int, closing: int)
         out = []
         for key, text in zip(batch["_key"], batch["_text"]):
             found = chunks.findall(text or "")
-            new = [c for c in set(found) if c not in known]
+            new = list(set(found).difference(known))
             if len(known) + len(new) > REMEMBERED_CHUNKS:
                 known.clear()
                 new = list(set(found))
             _learn(tokenizer, known, parts, new)
-            ids = b"".join([known[c] for c in found]) + end
+            ids = b"".join(map(known.__getitem__, found)) + end
             total = len(ids) // 4
             for start in range(0, total, size):
                 piece = ids[4 * start:4 * (start + size)]

@@ -147,7 +147,7 @@ def _encoded(batches: Iterator[pd.DataFrame], path: str, text: str) -> Iterator[
         counts, ids_digests, text_digests = [], [], []
         for value in batch[text]:
             found = chunks.findall(value or "")
-            new = [c for c in set(found) if c not in known]
+            new = set(found).difference(known)
             if len(known) + len(new) > REMEMBERED_CHUNKS:
                 known.clear()
                 new = set(found)
