@@ -101,11 +101,13 @@ def sessionize_gap(
 
     A session starts at a key's first event and wherever the time since the
     previous event is strictly greater than ``gap_seconds``; equal times never
-    split.  Windows run per (key, time bucket); a per-bucket summary carries the
-    previous bucket's last time, boundary count and last boundary forward.
+    split.  So sessions depend on the distinct seconds of a key alone.  Windows run
+    over those, per (key, time bucket), and hold at most ``bucket_seconds`` rows
+    however busy the key is; a per-bucket summary carries the previous bucket's last
+    time, boundary count and last boundary forward.
     """
-    t = epoch_seconds_ntz(F.col(ts))
-    b = _bucketed(events, key, ts, bucket_seconds).withColumn("_t", t)
+    timed = events.withColumn("_t", epoch_seconds_ntz(F.col(ts)))
+    b = timed.select(key, "_t").distinct().withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds)).cast("long"))
     w_in = Window.partitionBy(key, "_bucket").orderBy("_t")
     b = b.withColumn("_prev", F.lag("_t").over(w_in))
     inner_start = F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > gap_seconds)
@@ -113,7 +115,7 @@ def sessionize_gap(
     summary = b.groupBy(key, "_bucket").agg(
         F.min("_t").alias("_min_t"),
         F.max("_t").alias("_max_t"),
-        F.count_distinct(F.when(inner_start, F.col("_t"))).alias("_inner_starts"),
+        F.count_if(inner_start).alias("_inner_starts"),
         F.max(F.when(inner_start, F.col("_t"))).alias("_inner_last"),
     )
     w_c = Window.partitionBy(key).orderBy("_bucket")
@@ -140,15 +142,10 @@ def sessionize_gap(
     j = j.withColumn("_is_start", is_start)
     start_t = F.coalesce(F.max(F.when(F.col("_is_start"), F.col("_t"))).over(upto), F.col("_carried"))
     session_no = F.col("_starts_before") + F.sum(F.col("_is_start").cast("long")).over(upto)
-    out = (
-        j.withColumn("_start_t", start_t)
-        .withColumn("session_no", session_no.cast("int"))
-        .withColumn(
-            "session_start",
-            F.timestamp_add("SECOND", F.col("_start_t") - F.col("_t"), F.col(ts)),
-        )
-    )
-    return out.drop("_bucket", "_t", "_prev", "_first_starts", "_starts_before", "_carried", "_is_start", "_start_t")
+    seconds = j.select(key, "_t", start_t.alias("_start_t"), session_no.cast("int").alias("session_no"))
+    tagged = timed.join(seconds, [key, "_t"])
+    session_start = F.timestamp_add("SECOND", F.col("_start_t") - F.col("_t"), F.col(ts))
+    return tagged.withColumn("session_start", session_start).drop("_t", "_start_t")
 
 
 def sessionize_marker(

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from loomwork.functions.columns import url_host
 from loomwork.functions.ranking import global_row_number
@@ -416,10 +416,28 @@ def run_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def run_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative distribution, percent rank and quartile of customer balances per nation."""
-    c = _t(spark, base, "customer")
-    w = Window.partitionBy("c_nationkey").orderBy("c_acctbal")
-    return c.select("c_custkey", "c_nationkey", F.cume_dist().over(w).alias("cume_dist"),
-                    F.percent_rank().over(w).alias("percent_rank"), F.ntile(4).over(w).alias("quartile"))
+    c = _t(spark, base, "customer").select("c_custkey", "c_nationkey", "c_acctbal")
+    return distribution(c, "c_nationkey", "c_acctbal", "c_custkey").select("c_custkey", "c_nationkey", "cume_dist", "percent_rank", "quartile")
+
+
+def distribution(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
+    """``df`` with cume_dist, percent_rank and quartile of ``value`` in its group; ``key`` breaks ties of the quartile.
+
+    A few large groups would each be one task of a window.  Here one rank over all rows, in
+    order of group and value, is set off against where the group and the equal values begin."""
+    ranked = global_row_number(df, [F.col(group), F.col(value), F.col(key)], "_r")
+    groups = ranked.groupBy(F.col(group).alias("_g")).agg(F.min("_r").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    ties = ranked.groupBy(F.col(group).alias("_tg"), F.col(value).alias("_tv")).agg(F.min("_r").alias("_lo"), F.max("_r").alias("_hi"))
+    j = ranked.join(groups, F.col(group).eqNullSafe(F.col("_g"))).join(
+        ties, F.col(group).eqNullSafe(F.col("_tg")) & F.col(value).eqNullSafe(F.col("_tv")))
+    at, n = F.col("_r") - F.col("_from"), F.col("_n")
+    # The first n % 4 quartiles have one row more than the others.
+    small, extra = F.floor(n / 4), n % 4
+    in_large = at < extra * (small + 1)
+    quartile = F.when(in_large, F.floor(at / (small + 1))).otherwise(extra + F.floor((at - extra * (small + 1)) / F.greatest(small, F.lit(1))))
+    return j.select(
+        *df.columns, ((F.col("_hi") - F.col("_from") + 1) / n).alias("cume_dist"),
+        F.when(n > 1, (F.col("_lo") - F.col("_from")) / (n - 1)).otherwise(0.0).alias("percent_rank"), (quartile + 1).cast("int").alias("quartile"))
 
 
 def run_sort_global(spark: SparkSession, base: str) -> DataFrame:
@@ -734,10 +752,11 @@ def reverse_text(s: pd.Series) -> pd.Series:
     return s.map(lambda v: v[::-1] if isinstance(v, str) else None)
 
 
-@pandas_udf(DoubleType())
-def mean_of(v: pd.Series) -> float:
-    """Grouped mean that skips NULLs (a grouped-aggregate pandas function)."""
-    return float(v.dropna().mean()) if v.notna().any() else None
+def partial_means(batches):
+    """Sum and number of the non-NULL values of each key, for every batch of (key, value)."""
+    for pdf in batches:
+        grouped = pdf.groupby("key", dropna=False)["value"]
+        yield pd.DataFrame({"total": grouped.sum(), "n": grouped.count()}).reset_index()[["key", "total", "n"]]
 
 
 def run_udf_scalar(spark: SparkSession, base: str) -> DataFrame:
@@ -748,9 +767,10 @@ def run_udf_scalar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_udaf_average(spark: SparkSession, base: str) -> DataFrame:
-    """A custom mean per status next to the built-in mergeable one (sum and count travel separately)."""
+    """A custom mean per status next to the built-in one: each batch is reduced to sums and counts before the shuffle."""
     o = _t(spark, base, "orders")
-    custom = o.groupBy("o_orderstatus").agg(mean_of("o_totalprice").alias("custom_mean"))
+    parts = o.select(F.col("o_orderstatus").alias("key"), F.col("o_totalprice").alias("value")).mapInPandas(partial_means, "key string, total double, n long")
+    custom = parts.groupBy(F.col("key").alias("o_orderstatus")).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("custom_mean"))
     builtin = o.groupBy(F.col("o_orderstatus").alias("_s")).agg(F.avg("o_totalprice").alias("builtin_mean"))
     j = custom.join(builtin, custom["o_orderstatus"].eqNullSafe(builtin["_s"]))
     return j.select("o_orderstatus", "custom_mean", "builtin_mean")

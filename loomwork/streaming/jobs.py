@@ -30,13 +30,14 @@ def _views(new: DataFrame) -> DataFrame:
 
 
 def run_pageview_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Clean views of the topic; invalid messages land in the quarantine table."""
-    out = _run(spark, base, "pageview_ingest")
-    ledger = T.read_ledger(spark, out)
-    ledger.filter(~F.col("valid")).select(*T.MESSAGE_KEY, "kafka_time", "value").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
-    return T.clean_views(ledger)
+    """Clean views of the topic, appended batch by batch; invalid messages land in the quarantine table."""
+    return T.read_partials(spark, _run(spark, base, "pageview_ingest", ingest_views)).drop("batch_id")
+
+
+def ingest_views(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The batch's clean views; its invalid messages go to the table ``out/quarantine``."""
+    T.write_partial(new.filter(~F.col("valid")).select(*T.MESSAGE_KEY, "kafka_time", "value"), batch_id, f"{out}/quarantine")
+    return _views(new)
 
 
 def run_page_counts(spark: SparkSession, base: str, size_s: int = 10, slide_s: int = 2) -> DataFrame:
@@ -138,18 +139,27 @@ def watchlist_from_topic(topic: DataFrame, divisor: int = 97) -> DataFrame:
 
 
 def run_watched_users(spark: SparkSession, base: str) -> DataFrame:
-    watch = watchlist_from_topic(read_table(spark, base, "pageview_topic"))
+    path = fresh_dir(spark, "streams", "watch_list")
+    watchlist_from_topic(read_table(spark, base, "pageview_topic")).write.parquet(path)
+    watch = spark.read.parquet(path)  # written once, not worked out again in every batch
     out = _run(spark, base, "watched_users", lambda new, b, o: T.watched_partial(_views(new), watch))
     return T.earliest_per_window(T.read_partials(spark, out).drop("batch_id"))
 
 
-def run_stream_stream_join(spark: SparkSession, base: str) -> DataFrame:
-    def partial(new: DataFrame, batch_id: int, out: str) -> DataFrame:
-        ledger = T.read_ledger(new.sparkSession, out)
-        history = T.clean_views(ledger.filter(F.col("batch_id") < batch_id).drop("batch_id"))
-        return T.pair_failures(_views(new), history)
+def new_pairs(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Pairs of a failure and a success that the batch completes; of the history, only the time span of its windows is read."""
+    ledger = T.read_ledger(new.sparkSession, out).filter(F.col("batch_id") < batch_id)
+    start = F.unix_millis(T.tumbling_start(F.col("kafka_time"), T.PAIR_SECONDS))
+    first, last = new.agg(F.min(start), F.max(start)).first()
+    if first is None:
+        return T.pair_failures(_views(new), _views(new))
+    end = last + 1000 * T.PAIR_SECONDS
+    past = ledger.filter((F.col("kafka_time") >= F.timestamp_millis(F.lit(first))) & (F.col("kafka_time") < F.timestamp_millis(F.lit(end))))
+    return T.pair_failures(_views(new), T.clean_views(past.drop("batch_id")), T.PAIR_SECONDS)
+
 
-    out = _run(spark, base, "stream_join", partial)
+def run_stream_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    out = _run(spark, base, "stream_join", new_pairs)
     return T.read_partials(spark, out, T.PAIR_SCHEMA).drop("batch_id")
 
 
@@ -166,11 +176,14 @@ def run_stream_offset_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stream_keyed_state(spark: SparkSession, base: str) -> DataFrame:
-    """Running per-user counts over the ingested views, with expiry markers and live-key snapshot."""
+    """Running per-user counts over the ingested views; the tables ``expired`` and ``live`` hold the expiry markers and the
+    latest total of every user whose state has not expired."""
     out = _run(spark, base, "keyed_state")
     views = T.clean_views(T.read_ledger(spark, out))
-    running = T.keyed_running_counts(views)
-    T.expired_markers(views).write.mode("overwrite").parquet(f"{out}/expired")
+    T.keyed_running_counts(views).write.parquet(f"{out}/running")
+    running = spark.read.parquet(f"{out}/running")
+    T.expired_markers(views).write.parquet(f"{out}/expired")
+    T.live_totals(running).write.parquet(f"{out}/live")
     return running
 
 

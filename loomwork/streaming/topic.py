@@ -196,11 +196,15 @@ def run_topic_job(
     ledger = f"{out}/ledger"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if extra is not None:
-            extra(batch, batch_id)
-        new = ingest_batch(batch, batch_id, ledger)
-        if partial is not None:
-            write_partial(partial(new, batch_id, out), batch_id, f"{out}/partials")
+        batch = batch.persist()  # it is read for its offsets, for the ledger and by ``extra``
+        try:
+            if extra is not None:
+                extra(batch, batch_id)
+            new = ingest_batch(batch, batch_id, ledger)
+            if partial is not None:
+                write_partial(partial(new, batch_id, out), batch_id, f"{out}/partials")
+        finally:
+            batch.unpersist()
 
     query = (
         source.writeStream.foreachBatch(handle)
@@ -361,13 +365,14 @@ def earliest_per_window(rows: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+PAIR_SECONDS = 5
 PAIR_SCHEMA = (
     "window_start TIMESTAMP, user_id BIGINT, fail_url STRING, ok_url STRING, fail_partition INT, "
     "fail_offset BIGINT, ok_partition INT, ok_offset BIGINT"
 )
 
 
-def pair_failures(new: DataFrame, history: DataFrame, size_s: int = 5) -> DataFrame:
+def pair_failures(new: DataFrame, history: DataFrame, size_s: int = PAIR_SECONDS) -> DataFrame:
     """Pairs (failure, success) of one user in one tumbling window that involve at least one new row.
 
     new failures x (all successes) plus old failures x new successes, so each
@@ -471,6 +476,14 @@ def keyed_running_counts_by_user(views: DataFrame, idle_s: float = 30.0, seed_ev
     return t.select(*MESSAGE_KEY, "user_id", "event_time", (n + seeded).cast("long").alias("running"))
 
 
+def live_totals(running: DataFrame, idle_s: float = 30.0) -> DataFrame:
+    """Latest running count of every user whose last view is at most ``idle_s`` before the latest view of all."""
+    last = running.groupBy("user_id").agg(F.max(F.struct("event_time", *MESSAGE_KEY, "running")).alias("_last"))
+    now = running.select(F.max(F.unix_millis("event_time"))).scalar()
+    return last.filter(now - F.unix_millis("_last.event_time") <= idle_s * 1000).select(
+        "user_id", F.col("_last.event_time").alias("last_view"), F.col("_last.running").alias("running"))
+
+
 def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
     """One marker per expiry: the user, the last view before the idle gap and when the state expired.
 
@@ -483,7 +496,9 @@ def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
     firsts = t.groupBy("user_id", "_b").agg(F.min("_t").alias("_min"))
     firsts = firsts.withColumn("_next_bucket_min", F.lead("_min").over(Window.partitionBy("user_id").orderBy("_b")))
     j = t.join(firsts.select("user_id", "_b", "_next_bucket_min"), ["user_id", "_b"])
-    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"))
-    gone = j.filter(nxt.isNull() | ((nxt - F.col("_t")) > idle_s * 1000))
+    # Without a next view, the state has expired once the topic's time is past the idle span.
+    now = views.select(F.max(F.unix_millis("event_time"))).scalar()
+    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"), now)
+    gone = j.filter((nxt - F.col("_t")) > idle_s * 1000)
     return gone.select("user_id", F.col("event_time").alias("last_view"),
                        F.timestamp_millis(F.col("_t") + int(idle_s * 1000)).alias("expired_at"))

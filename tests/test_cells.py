@@ -113,3 +113,11 @@ def test_conditional_and_append(spark):
     )
     app = {(r.row_key, r.qualifier): r.value for r in cells.append_values(latest, suffixes).collect()}
     assert app[("r2", "name")] == "pump-a-b" and app[("r9", "log")] == "x"
+
+
+def test_delete_in_a_later_batch_empties_the_snapshot(spark, tmp_path):
+    src, out = tmp_path / f"cells-{uuid.uuid4().hex}", str(tmp_path / f"empty-{uuid.uuid4().hex}")
+    for i, row in enumerate([("r", "f", "q", 1000, 1, "put", "v", None), ("r", None, None, 2000, 2, "delete_row", None, None)]):
+        spark.createDataFrame([row], cells_stream.CELL_LOG_SCHEMA).write.parquet(str(src / f"chunk={i}"))
+        cells_stream.run_cell_stream(spark, cells_stream.cell_log_stream(spark, str(src)), out, now_ms=NOW)
+        assert cells_stream.read_snapshot(spark, out).count() == 1 - i

@@ -1,6 +1,7 @@
 """Relational and function queries compared with their reference SQL, plus property checks."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loomwork.operators import relational
@@ -55,3 +56,17 @@ def test_key_range_reaches_the_scan(spark, sf001):
 def test_udf_reverse_is_null_safe(spark):
     df = spark.createDataFrame([("abc",), (None,)], "s string")
     assert [r[0] for r in df.select(relational.reverse_text("s")).collect()] == ["cba", None]
+
+
+def test_distribution_equals_windows(spark):
+    rows = [(k, k % 3 if k % 7 else None, float(k * k % 5) if k % 11 else None) for k in range(60)] + [(60, 9, 1.0)]
+    df = spark.createDataFrame(rows, "k long, g long, v double")
+    w = Window.partitionBy("g").orderBy("v")
+    want = df.select("k", F.cume_dist().over(w), F.percent_rank().over(w), F.ntile(4).over(w.orderBy("v", "k")))
+    got = relational.distribution(df, "g", "v", "k").select("k", "cume_dist", "percent_rank", "quartile")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_custom_mean_equals_the_built_in_one(spark, data_root):
+    rows = relational.run_udaf_average(spark, f"{data_root}/odd").collect()
+    assert rows and all(r["custom_mean"] == pytest.approx(r["builtin_mean"]) for r in rows)

@@ -91,11 +91,7 @@ def test_stream_join_pairs_each_once(spark, tmp_path):
     src = _write_chunks(spark, tmp_path, [[rows[1]], [rows[0]], [rows[2], rows[3]]])
     out = str(tmp_path / "pairs")
 
-    def partial(new, batch_id, o):
-        hist = T.clean_views(T.read_ledger(spark, o).filter(F.col("batch_id") < batch_id).drop("batch_id"))
-        return T.pair_failures(T.clean_views(new), hist)
-
-    T.run_topic_job(spark, T.topic_stream(spark, src, 1), out, partial)
+    T.run_topic_job(spark, T.topic_stream(spark, src, 1), out, jobs.new_pairs)
     pairs = sorted((r.fail_offset, r.ok_partition, r.ok_offset) for r in T.read_partials(spark, out, T.PAIR_SCHEMA).collect())
     assert pairs == [(0, 0, 1), (0, 1, 0)]
 
@@ -111,7 +107,9 @@ def test_keyed_state_seed_and_expiry(spark):
     views = T.clean_views(T.distinct_messages(spark.createDataFrame(rows, SCHEMA)))
     got = {(r.kafka_offset): r.running for r in T.keyed_running_counts(views).collect()}
     assert got == {0: 101, 1: 102, 2: 1, 3: 2, 4: 1}
-    assert T.expired_markers(views).count() == 3
+    # User 10 expires once and is live at the end; user 7 has been idle for 61 seconds by then.
+    assert sorted(r.user_id for r in T.expired_markers(views).collect()) == [7, 10]
+    assert [(r.user_id, r.running) for r in T.live_totals(T.keyed_running_counts(views)).collect()] == [(10, 2)]
 
 
 def test_bucketed_running_counts_equal_per_user_window(spark):
@@ -130,6 +128,16 @@ def test_bucketed_running_counts_equal_per_user_window(spark):
     got = sorted(tuple(r) for r in T.keyed_running_counts(views, bucket_s=600).collect())
     want = sorted(tuple(r) for r in T.keyed_running_counts_by_user(views).collect())
     assert got == want
-    markers = T.expired_markers(views).count()
+    markers = T.expired_markers(views).count() + T.live_totals(T.keyed_running_counts(views)).count()
     segments = T.keyed_running_counts_by_user(views).filter(F.col("running").isin(1, 101)).count()
     assert markers == segments
+
+
+def test_each_batch_writes_views_and_quarantine(spark, tmp_path):
+    rows = _msgs()
+    src = _write_chunks(spark, tmp_path, [rows[:20], rows[20:] + rows[:2]])
+    out = str(tmp_path / "views")
+    T.run_topic_job(spark, T.topic_stream(spark, src, 1), out, jobs.ingest_views)
+    views = T.read_partials(spark, out)
+    assert views.count() == 41 and views.select("batch_id").distinct().count() > 1
+    assert sorted((r.kafka_partition, r.kafka_offset) for r in spark.read.parquet(f"{out}/quarantine").collect()) == [(0, 100), (0, 101), (1, 100)]
