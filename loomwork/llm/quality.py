@@ -144,7 +144,7 @@ def fit(statistics: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         near = points.join(stored_table(estimates), "peers").withColumn("distance", _distance(columns)).select("peers", *NAMES, "distance")
         edge = near.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("edge"))
-        inner = near.join(edge, "peers").where("distance <= edge")
+        inner = near.join(stored_table(edge), "peers").where("distance <= edge")
         moments = inner.groupBy("peers").agg(
             *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)],
             *[F.covar_pop(NAMES[i], NAMES[k]).alias(f"p_{i}_{k}") for i in range(n) for k in range(i + 1)])
