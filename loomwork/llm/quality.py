@@ -2,18 +2,19 @@
 
 Base rules reject texts with fewer than 50 words, or with more than half of their words
 in three-word windows that come back.  The rest is judged by a vector of transformed
-statistics.  Documents of one language and source are peers; small sources of a language
-are pooled, and so are small languages.  For each group the minimum-covariance-determinant
-estimate is found by concentration steps: start from medians and quartiles, keep the
-three quarters of the vectors nearest to the centre, estimate mean and covariance from
-them, repeat.  A document far from the centre by Mahalanobis distance is rejected.
+statistics.  Documents of one language and source are peers.  Those of a source with fewer
+than ``MIN_PEERS`` different vectors are judged among all documents of their language, and
+those of a language that small among all documents, so that none goes unjudged.  For each
+group the minimum-covariance-determinant estimate is found by concentration steps: start
+from medians and quartiles, keep the three quarters of the vectors nearest to the centre,
+estimate mean and covariance from them, repeat.  A document far from the centre by
+Mahalanobis distance is rejected.
 
 Equal vectors count once, so a large group of copies can't pull the estimate to itself,
 and every variance has a floor, so ordinary variety is never an outlier.
 
 NULL texts have no words and fail the base rules.  NULL languages and sources are groups of
-their own.  Repeated rows get equal verdicts.  With fewer peers than ``MIN_PEERS`` the base
-rules alone decide.
+their own.  Repeated rows get equal verdicts.
 """
 
 from __future__ import annotations
@@ -115,24 +116,30 @@ def _factored(estimates: DataFrame) -> DataFrame:
     return estimates.select("peers", *[f"m_{i}" for i in range(n)], *[f"l_{i}_{k}" for i in range(n) for k in range(i + 1)])
 
 
+def _levels() -> list[Column]:
+    """Names of a document's groups, narrowest first: its source, its language, all documents."""
+    nulls = {"ignoreNullFields": "false"}
+    return [F.to_json(F.struct("lang", "source"), nulls), F.to_json(F.struct("lang"), nulls), F.lit("")]
+
+
 def _peer_groups(vectors: DataFrame) -> DataFrame:
-    """(lang, source, peers): the group that each source's documents are compared in; small ones are pooled, first by language."""
+    """(lang, source, peers): the narrowest group with enough vectors to judge each source's documents by."""
+    source, language, everyone = _levels()
     sources = vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    own = F.when(F.col("n") >= MIN_PEERS, F.to_json(F.struct("lang", "source")))
-    small = sources.where(F.col("n") < MIN_PEERS).groupBy(F.col("lang").alias("small_lang")).agg(F.sum("n").alias("small_n"))
-    language = F.when(F.col("small_n") >= MIN_PEERS, F.to_json(F.struct("lang")))
-    return sources.join(small, F.col("lang").eqNullSafe(F.col("small_lang")), "left").select(
-        "lang", "source", F.coalesce(own, language, F.lit("")).alias("peers"))
+    languages = vectors.select(F.col("lang").alias("whole_lang"), *NAMES).distinct().groupBy("whole_lang").agg(F.count(F.lit(1)).alias("whole_n"))
+    peers = F.when(F.col("n") >= MIN_PEERS, source).when(F.col("whole_n") >= MIN_PEERS, language).otherwise(everyone)
+    return sources.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang"))).select("lang", "source", peers.alias("peers"))
 
 
 def fit(statistics: DataFrame) -> DataFrame:
-    """(lang, source, centre, factor) from rows with lang, source and stats; sources whose group is too small are left out."""
+    """(lang, source, centre, factor) from rows with lang, source and stats."""
     vector = _vector(F.col("stats"))
     vectors = stored(statistics.where(~base_failed(F.col("stats"))).select(
         "lang", "source", *[F.round(c, 6).alias(n) for n, c in vector.items()]).distinct())
     groups = stored_table(_peer_groups(vectors))
-    joined = F.col("v.lang").eqNullSafe(F.col("g.lang")) & F.col("v.source").eqNullSafe(F.col("g.source"))
-    points = stored(vectors.alias("v").join(groups.alias("g"), joined).select("peers", *[f"v.{n}" for n in NAMES]))
+    # A wide group takes in the large sources too, so a vector can stand in up to three groups.
+    members = vectors.select(F.explode(F.array(*_levels())).alias("peers"), *NAMES)
+    points = stored(members.join(groups.select("peers").distinct(), "peers", "left_semi").distinct())
     n, columns = len(NAMES), {name: F.col(name) for name in NAMES}
 
     quartiles = points.groupBy("peers").agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in NAMES])
@@ -151,8 +158,7 @@ def fit(statistics: DataFrame) -> DataFrame:
         estimates = _factored(moments.select("peers", *[f"m_{i}" for i in range(n)], *[
             (F.col(f"p_{i}_{k}") * CONSISTENCY + (SPREAD_FLOORS[NAMES[i]] ** 2 if i == k else 0.0)).alias(f"c_{i}_{k}")
             for i in range(n) for k in range(i + 1)]))
-    enough = points.groupBy("peers").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PEERS).select("peers")
-    return stored_table(groups.join(estimates, "peers").join(enough, "peers"))
+    return stored_table(groups.join(estimates, "peers"))
 
 
 def judge(rows: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -226,6 +226,22 @@ def test_outliers_go_and_peers_stay(spark):
     assert kept == {i for i in range(400) if i % 10}
 
 
+def test_outliers_of_small_groups_go(spark):
+    draw = random.Random(5)
+
+    def text(mark):
+        return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 9))) + mark for _ in range(draw.randint(60, 300)))
+
+    def kept(rows):
+        return {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+
+    # A small source and a small language beside a large source, then a table that is small as a whole.
+    rows = [(i, text("***" if i % 10 == 0 else ""), "es" if i < 20 else "en", None if i < 40 else "s") for i in range(300)]
+    good = {i for i in range(300) if i % 10}
+    assert kept(rows) == good
+    assert kept(rows[:40]) == {i for i in good if i < 40}
+
+
 def test_toxicity_on_held_out_rows(spark, sf001, data_root, none):
     rows = toxicity.run_toxicity_report(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("toxic IS NOT NULL")
