@@ -34,10 +34,12 @@ def run_text_io(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def run_whole_files(spark: SparkSession, base: str, files: int = 8) -> DataFrame:
-    """Page HTML written into ``files`` text files and read back one row per file (path, characters)."""
+def run_whole_files(spark: SparkSession, base: str, pages_per_file: int = 256) -> DataFrame:
+    """Page HTML written into text files of up to ``pages_per_file`` pages and read back one row per file (path, characters).
+
+    The number of files follows the table, so no file outgrows the one value that it is read into."""
     path = fresh_dir(spark, "io", "pages_text")
-    read_table(spark, base, "pages").select("html").repartition(files).write.text(path)
+    read_table(spark, base, "pages").select("html").write.option("maxRecordsPerFile", pages_per_file).text(path)
     whole = spark.read.text(path, wholetext=True)
     return whole.select(F.input_file_name().alias("path"), F.length("value").alias("chars"))
 

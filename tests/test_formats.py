@@ -36,6 +36,12 @@ def test_fixed_records(spark, tmp_path):
     assert [(r.o_orderkey, r.o_totalprice) for r in rows] == [(-7, 0.99), (1, 10.5), (2 ** 40, 1234567.89)]
 
 
+def test_whole_files_follow_the_table(spark, tmp_path):
+    spark.range(6000).selectExpr("repeat('x', 9) AS html").write.parquet(f"{tmp_path}/pages.parquet")
+    chars = [r.chars for r in formats.run_whole_files(spark, str(tmp_path)).collect()]
+    assert sum(chars) == 6000 * 10 and max(chars) <= 256 * 10
+
+
 def test_save_modes(spark, sf001):
     r = formats.run_save_modes(spark, sf001).collect()
     assert all(x.second_create_refused and x.rows_after_ignore == 25 and x.rows_after_append == 50 for x in r)
