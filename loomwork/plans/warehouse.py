@@ -98,7 +98,7 @@ def run_bucketed_ratings(spark: SparkSession, base: str, buckets: int = 64, look
 
 
 def run_table_maintenance(spark: SparkSession, base: str) -> DataFrame:
-    """Create an external partitioned rating table, add/rename/drop partitions, repair, rename and drop.
+    """Create an external partitioned rating table, recover its partitions, rename it, drop one partition and then the table.
 
     Returns rows per month read back from the table's folder after the drop:
     dropping an external table (or one of its partitions) keeps the files."""
@@ -118,3 +118,53 @@ def run_table_maintenance(spark: SparkSession, base: str) -> DataFrame:
         spark.sql(f"ALTER TABLE {t2} DROP IF EXISTS PARTITION (month={months[0]})")
     spark.sql(f"DROP TABLE {t2}")
     return spark.read.parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_partition_maintenance(spark: SparkSession, base: str) -> DataFrame:
+    """Add, rename, move, empty and drop partitions of a managed rating table; rows per partition that is left, in it and its archive.
+
+    A step does nothing if its partition is missing or its target exists.  The tables are dropped with their data in the end."""
+    db = f"ratings_{uuid.uuid4().hex[:8]}"
+    main, archive = f"{db}.main", f"{db}.archive"
+
+    def part(year: int, month: int) -> str:
+        return f"PARTITION (year={year}, month={month})"
+
+    def has(table: str, spec: str) -> bool:
+        return bool(spark.sql(f"SHOW PARTITIONS {table} {spec}").head(1))
+
+    def left(table: str) -> DataFrame:
+        # Empty partitions have no rows to count, so the list comes from the catalog.
+        value = F.regexp_extract("partition", "^year=(.*)/month=(.*)$", 1), F.regexp_extract("partition", "^year=(.*)/month=(.*)$", 2)
+        listed = spark.sql(f"SHOW PARTITIONS {table}").select(*[v.try_cast("int").alias(n) for v, n in zip(value, ("year", "month"))])
+        counted = spark.table(table).groupBy(F.col("year").alias("_year"), F.col("month").alias("_month")).agg(F.count(F.lit(1)).alias("n"))
+        same = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+        return listed.join(counted, same, "left").select(
+            F.lit(table.split(".")[1]).alias("table_name"), "year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("rows"))
+
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_dir(spark, 'warehouse', 'ratings_parts')}'")
+    rows = with_local_time(read_table(spark, base, "ratings"))
+    rows.write.partitionBy("year", "month").saveAsTable(main)
+    rows.limit(0).write.partitionBy("year", "month").saveAsTable(archive)
+
+    spark.sql(f"ALTER TABLE {main} ADD IF NOT EXISTS {part(2022, 202212)}")
+    old, new = part(2019, 201906), part(2018, 201806)
+    if has(main, old) and not has(main, new):
+        spark.sql(f"ALTER TABLE {main} {old} RENAME TO {new}")
+    moved = part(2020, 202006)
+    if has(main, moved) and not has(archive, moved):
+        spark.sql(f"ALTER TABLE {archive} ADD {moved}")
+        spark.sql(f"INSERT INTO {archive} {moved} SELECT user_id, item_id, rating, rate_time, rate_time_text FROM {main} WHERE year = 2020 AND month = 202006")
+        spark.sql(f"ALTER TABLE {main} DROP {moved}")
+    emptied = part(2020, 202007)
+    if has(main, emptied):
+        spark.sql(f"TRUNCATE TABLE {main} {emptied}")
+    spark.sql(f"ALTER TABLE {main} DROP IF EXISTS {part(2021, 202112)}")
+
+    report = fresh_dir(spark, "warehouse", "ratings_parts_report")
+    found = left(main).unionByName(left(archive))
+    found.write.parquet(report)
+    for table in (main, archive):
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP DATABASE {db}")
+    return spark.read.schema(found.schema).parquet(report)

@@ -5,6 +5,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from loomwork.plans import warehouse
 from loomwork.sources import formats
 from loomwork.sources.formats_sql import REFERENCE_SQL
 from tests.oracle import assert_same, duck
@@ -42,6 +43,21 @@ def test_whole_files_follow_the_table(spark, tmp_path):
     assert sum(chars) == 6000 * 10 and max(chars) <= 256 * 10
 
 
+def test_partition_maintenance(spark, tmp_path):
+    def found(months):
+        # One rating at noon of the second day of each month, and one without a time.
+        times = " UNION ALL ".join(f"SELECT unix_timestamp('{m}-02 12:00:00') AS t" for m in months) + " UNION ALL SELECT NULL"
+        path = tmp_path / str(len(months))
+        spark.sql(f"SELECT 1L AS user_id, 2L AS item_id, 3 AS rating, t AS rate_time FROM ({times})").write.parquet(f"{path}/ratings.parquet")
+        return {(r.table_name, r.year, r.month): r.rows for r in warehouse.run_partition_maintenance(spark, str(path)).collect()}
+
+    left = {("main", None, None): 1, ("main", 2022, 202212): 0}
+    assert found(["2019-06", "2019-06", "2020-06", "2020-07", "2021-12", "2021-11"]) == left | {
+        ("main", 2018, 201806): 2, ("archive", 2020, 202006): 1, ("main", 2020, 202007): 0, ("main", 2021, 202111): 1}
+    # The target of the renaming exists; the other partitions are missing.
+    assert found(["2019-06", "2018-06"]) == left | {("main", 2019, 201906): 1, ("main", 2018, 201806): 1}
+
+
 def test_save_modes(spark, sf001):
     r = formats.run_save_modes(spark, sf001).collect()
     assert all(x.second_create_refused and x.rows_after_ignore == 25 and x.rows_after_append == 50 for x in r)
