@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.components import components
@@ -117,13 +117,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that with the smallest key.  Rows with a NULL key are kept; of rows
-    that share a key, the one with the smallest text stays."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    kept = docs.join(gone, key, "left_anti")
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(text))
-    return kept.withColumn("_copy", F.when(F.col(key).isNull(), 1).otherwise(copy)).where("_copy = 1").drop("_copy")
+    """``docs`` with one row of each near-duplicate group: that with the smallest key, and of rows that share it that with the
+    smallest hash of the text.  NULL keys come last."""
+    row = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    named = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(named, "_row", text, shingle_words, max_bits)
+    gone = groups.where(F.col("_row") != F.col("component_id")).select("_row").distinct()
+    # What is left under one name are equal rows of one text.
+    return named.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
 
 
 def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -137,6 +137,14 @@ def test_near_duplicates(odd, none):
     assert simhash.near_duplicate_groups(none).count() == 0 and simhash.keep_one_per_group(none).count() == 0
 
 
+def test_different_texts_under_one_key_stay(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (2, b), (None, a), (None, c), (None, c), (None, d)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(1, a), (1, b), (None, c), (None, d)} and len(kept) == 4
+
+
 def test_order_fingerprints(odd, none):
     rows = _by_key(order_minhash.edit_report(odd))
     texts = [t or "" for t in ODD_TEXTS]
