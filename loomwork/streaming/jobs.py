@@ -146,16 +146,21 @@ def run_watched_users(spark: SparkSession, base: str) -> DataFrame:
     return T.earliest_per_window(T.read_partials(spark, out).drop("batch_id"))
 
 
-def new_pairs(new: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Pairs of a failure and a success that the batch completes; of the history, only the time span of its windows is read."""
+def earlier_views(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Views of earlier batches in the time span of the new rows' pairing windows; no more of the history is read."""
     ledger = T.read_ledger(new.sparkSession, out).filter(F.col("batch_id") < batch_id)
     start = F.unix_millis(T.tumbling_start(F.col("kafka_time"), T.PAIR_SECONDS))
     first, last = new.agg(F.min(start), F.max(start)).first()
     if first is None:
-        return T.pair_failures(_views(new), _views(new))
+        return _views(new)
     end = last + 1000 * T.PAIR_SECONDS
     past = ledger.filter((F.col("kafka_time") >= F.timestamp_millis(F.lit(first))) & (F.col("kafka_time") < F.timestamp_millis(F.lit(end))))
-    return T.pair_failures(_views(new), T.clean_views(past.drop("batch_id")), T.PAIR_SECONDS)
+    return T.clean_views(past.drop("batch_id"))
+
+
+def new_pairs(new: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Pairs of a failure and a success that the batch completes."""
+    return T.pair_failures(_views(new), earlier_views(new, batch_id, out), T.PAIR_SECONDS)
 
 
 def run_stream_stream_join(spark: SparkSession, base: str) -> DataFrame:

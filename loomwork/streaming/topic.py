@@ -476,16 +476,22 @@ def keyed_running_counts_by_user(views: DataFrame, idle_s: float = 30.0, seed_ev
     return t.select(*MESSAGE_KEY, "user_id", "event_time", (n + seeded).cast("long").alias("running"))
 
 
-def live_totals(running: DataFrame, idle_s: float = 30.0) -> DataFrame:
-    """Latest running count of every user whose last view is at most ``idle_s`` before the latest view of all."""
+def live_totals(running: DataFrame, idle_s: float = 30.0, now: int | Column | None = None) -> DataFrame:
+    """Latest running count of every user whose last view is at most ``idle_s`` before ``now`` (ms; default: the latest view of all)."""
     last = running.groupBy("user_id").agg(F.max(F.struct("event_time", *MESSAGE_KEY, "running")).alias("_last"))
-    now = running.select(F.max(F.unix_millis("event_time"))).scalar()
+    now = _latest(running) if now is None else now
     return last.filter(now - F.unix_millis("_last.event_time") <= idle_s * 1000).select(
-        "user_id", F.col("_last.event_time").alias("last_view"), F.col("_last.running").alias("running"))
+        "user_id", F.col("_last.event_time").alias("last_view"), F.col("_last.running").alias("running"),
+        *[F.col(f"_last.{c}").alias(c) for c in MESSAGE_KEY])
 
 
-def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
-    """One marker per expiry: the user, the last view before the idle gap and when the state expired.
+def _latest(views: DataFrame) -> Column:
+    return views.select(F.max(F.unix_millis("event_time"))).scalar()
+
+
+def expired_views(views: DataFrame, now: int | Column | None = None, idle_s: float = 30.0) -> DataFrame:
+    """The views after which a user's state expired: the user's next view, or else ``now`` (ms; default: the latest view
+    of all), is over ``idle_s`` later.
 
     The next view of the same user is found with an aggregate-free window per
     (user, hour bucket); the last view of a bucket looks at the first view of
@@ -496,9 +502,12 @@ def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
     firsts = t.groupBy("user_id", "_b").agg(F.min("_t").alias("_min"))
     firsts = firsts.withColumn("_next_bucket_min", F.lead("_min").over(Window.partitionBy("user_id").orderBy("_b")))
     j = t.join(firsts.select("user_id", "_b", "_next_bucket_min"), ["user_id", "_b"])
-    # Without a next view, the state has expired once the topic's time is past the idle span.
-    now = views.select(F.max(F.unix_millis("event_time"))).scalar()
-    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"), now)
-    gone = j.filter((nxt - F.col("_t")) > idle_s * 1000)
-    return gone.select("user_id", F.col("event_time").alias("last_view"),
-                       F.timestamp_millis(F.col("_t") + int(idle_s * 1000)).alias("expired_at"))
+    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_min"), _latest(views) if now is None else F.lit(now))
+    return j.filter((nxt - F.col("_t")) > idle_s * 1000).select(*views.columns)
+
+
+def expired_markers(views: DataFrame, idle_s: float = 30.0) -> DataFrame:
+    """One marker per expiry: the user, the last view before the idle gap and when the state expired."""
+    return expired_views(views, None, idle_s).select(
+        "user_id", F.col("event_time").alias("last_view"),
+        F.timestamp_millis(F.unix_millis("event_time") + int(idle_s * 1000)).alias("expired_at"))

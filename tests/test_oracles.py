@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from loomwork.operators import catalogue, cells, clickstream, documents, ratings, seasons, weather
-from loomwork.streaming import jobs
+from loomwork.streaming import incidents, jobs, outer_join
 from tests.oracle import assert_same, duck
 
 LIB = Path(__file__).resolve().parents[1] / "loomwork"
@@ -63,6 +63,8 @@ CASES = [
     ("stream_latest_value", jobs.run_stream_latest_value, "streaming/sql/latest_value.sql", None),
     ("stream_window_reduce", jobs.run_stream_window_reduce, "streaming/sql/failure_codes.sql", None),
     ("stream_stream_join", jobs.run_stream_stream_join, "streaming/sql/failure_pairs.sql", None),
+    ("outer_join", outer_join.run_outer_join, "streaming/sql/outer_pairs.sql", None),
+    ("error_incidents", incidents.run_error_incidents, "streaming/sql/incidents.sql", None),
     ("watched_users", jobs.run_watched_users, "streaming/sql/watched_users.sql", None),
     ("stream_word_count", jobs.run_stream_word_count, "streaming/sql/path_words.sql", None),
     ("pageview_ingest", jobs.run_pageview_ingest, "streaming/sql/clean_views.sql", None),

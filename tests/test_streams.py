@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from loomwork.streaming import jobs
+from loomwork.streaming import incidents, jobs, outer_join
 from loomwork.streaming import topic as T
 
 SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_time timestamp, value string"
@@ -141,3 +141,33 @@ def test_each_batch_writes_views_and_quarantine(spark, tmp_path):
     views = T.read_partials(spark, out)
     assert views.count() == 41 and views.select("batch_id").distinct().count() > 1
     assert sorted((r.kafka_partition, r.kafka_offset) for r in spark.read.parquet(f"{out}/quarantine").collect()) == [(0, 100), (0, 101), (1, 100)]
+
+
+def test_late_partner_takes_a_lone_view_back(spark, tmp_path):
+    rows = [
+        (0, 0, T0 + timedelta(seconds=1), "http://h.test/f 500 1 9"),
+        (0, 1, T0 + timedelta(seconds=2), "http://h.test/s 200 1 9"),
+        (0, 2, T0 + timedelta(seconds=3), "http://h.test/g 404 1 8"),
+        (0, 3, T0 + timedelta(seconds=6), "http://h.test/s 200 1 8"),
+    ]
+    out, found = str(tmp_path / "outer"), []
+    for i, part in enumerate([[rows[0], rows[2]], [rows[3]], [rows[1], rows[0]]]):
+        spark.createDataFrame(part, SCHEMA).write.parquet(f"{tmp_path}/topic/part={i}")
+        outer_join.outer_join_job(spark, T.topic_stream(spark, f"{tmp_path}/topic"), out)
+        found.append(sorted((r["kind"], r["fail_offset"], r["ok_offset"]) for r in outer_join.read_outer_join(spark, out).collect()))
+    assert found == [[("failure", 0, None), ("failure", 2, None)], [("failure", 0, None), ("failure", 2, None), ("success", None, 3)],
+                     [("both", 0, 1), ("failure", 2, None), ("success", None, 3)]]
+    kinds = {how: sorted(r["kind"] for r in outer_join.read_outer_join(spark, out, how).collect()) for how in outer_join.SIDES}
+    assert kinds == {"inner": ["both"], "left": ["both", "failure"], "right": ["both", "success"], "full": ["both", "failure", "success"]}
+
+
+def test_incidents_merge_windows_that_touch(spark, tmp_path):
+    # Errors 60 s apart have flagged windows that touch; those 62 s apart don't.
+    times = [0, 58, 120, 500]
+    rows = [(0, i, T0 + timedelta(seconds=s), "http://h.test/a 500 7 1") for i, s in enumerate(times)] + [(1, 0, T0 + timedelta(seconds=30), "http://h.test/a 200 7 1")]
+    for i, part in enumerate([rows[1:3], rows[3:] + rows[:2]]):
+        spark.createDataFrame(part, SCHEMA).write.parquet(f"{tmp_path}/topic/part={i}")
+        incidents.incidents_job(spark, T.topic_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/out")
+    found = [((r["started"] - T0).total_seconds(), (r["ended"] - T0).total_seconds(), r["flagged_windows"], r["views"], r["errors"])
+             for r in incidents.read_incidents(spark, f"{tmp_path}/out").orderBy("started").collect()]
+    assert found == [(-28, 88, 30, 3, 2), (92, 150, 15, 1, 1), (472, 530, 15, 1, 1)]
