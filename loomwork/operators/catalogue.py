@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.ranking import global_row_number
 from loomwork.functions.text import unicode_trim
-from loomwork.session import output_dir
+from loomwork.operators.graph import connected_components
+from loomwork.session import output_dir, work_dir
 from loomwork.sources.tables import read_table
 
 LIST_FIELDS = ["directors", "writers", "stars", "categories", "nations", "languages"]
@@ -114,6 +115,22 @@ def title_search(movies: DataFrame, categories: list[str], region: str, min_scor
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def collaboration_groups(movies: DataFrame) -> DataFrame:
+    """Every person of a title, with the group of all people they are linked to through shared titles, directly or
+    through others, and the number of their titles.  The group is named by its smallest name.
+
+    People hang on the first name of each title, so a large cast adds one link per person."""
+    credits = movies.select("movie_id", F.explode(F.array_distinct(F.concat("directors", "writers", "stars"))).alias("person")).distinct()
+    work_dir(movies.sparkSession)
+    credits = credits.checkpoint()  # read again for the links and the counts
+    first = credits.groupBy("movie_id").agg(F.min("person").alias("b"))
+    links = credits.join(first, "movie_id").select(F.col("person").alias("a"), "b")
+    groups = connected_components(links).select(F.col("node").alias("person"), F.col("root").alias("group_id"))
+    people = credits.groupBy("person").agg(F.count(F.lit(1)).alias("titles")).join(groups, "person")
+    sizes = people.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return people.join(sizes, "group_id").select("person", "group_id", "group_size", "titles")
+
+
 def export_lines(counts: DataFrame) -> DataFrame:
     """Tab-separated text lines of category counts; a NULL year is written as \\N."""
     return counts.select(
@@ -159,6 +176,10 @@ def run_title_search(spark: SparkSession, base: str, categories: list[str] | Non
     return title_search(_movies(spark, base), categories or ["drama"], region, min_score)
 
 
+def run_collaboration_groups(spark: SparkSession, base: str) -> DataFrame:
+    return collaboration_groups(_movies(spark, base))
+
+
 def run_export_directory(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "catalogue", "category_counts_tsv")
     export_lines(category_counts(_movies(spark, base))).write.mode("overwrite").text(path)

@@ -240,6 +240,34 @@ def clean_items(items: DataFrame) -> DataFrame:
     )
 
 
+def similar_titles(ratings: DataFrame, items: DataFrame, k: int = 10, min_common: int = 3, list_size: int = 100) -> DataFrame:
+    """For every title the ``k`` others that are most often liked by the same users: common users over all users who like either.
+
+    A user's liked titles form lists of about ``list_size``.  Every two lists of a user meet in a
+    row of their own, so the titles of a very active user are compared in many tasks, and their
+    pairs are counted before they are shuffled.  Titles with fewer than ``min_common`` users can't have a partner and go first."""
+    likes = ratings.where("rating > 3").select("user_id", "item_id").distinct()
+    users = likes.groupBy("item_id").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_common)
+    likes = likes.join(users, "item_id", "left_semi")
+    lists = F.ceil(F.count(F.lit(1)) / list_size).alias("lists")
+    dealt = likes.join(likes.groupBy("user_id").agg(lists), "user_id").withColumn("list", F.pmod(F.xxhash64("item_id"), F.col("lists")))
+    titles = dealt.groupBy("user_id", "list", "lists").agg(F.collect_list("item_id").alias("titles"))
+    left = titles.select("user_id", F.explode(F.sequence("list", F.col("lists") - 1)).alias("list"), F.col("titles").alias("others"), F.col("list").alias("own"))
+    met = left.join(titles, ["user_id", "list"])
+    # Within one list each pair comes once; between two lists all pairs are new.
+    pairs = met.select(F.explode("titles").alias("x"), "others", (F.col("own") == F.col("list")).alias("same")).select(
+        "x", F.explode("others").alias("y"), "same").where("x <> y AND (x < y OR NOT same)")
+    common = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common)
+    sized = common.join(users.toDF("a", "a_users"), "a").join(users.toDF("b", "b_users"), "b").withColumn(
+        "similarity", F.col("common") / (F.col("a_users") + F.col("b_users") - F.col("common")))
+    both = sized.select(F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("similar_id")),
+                                          F.struct(F.col("b").alias("item_id"), F.col("a").alias("similar_id")))).alias("_p"), "common", "similarity")
+    order = Window.partitionBy("item_id").orderBy(F.col("similarity").desc(), F.col("common").desc(), "similar_id")
+    best = both.select("_p.*", "common", "similarity").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    names = items.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return best.join(names, "similar_id", "left").select("item_id", "rank", "similar_id", "similar_title", "common", "similarity")
+
+
 def write_dynamic_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     """Write ``df`` partitioned by ``cols``, replacing only the partitions it touches."""
     (
@@ -409,6 +437,10 @@ def run_composite_key_search(spark: SparkSession, base: str, user: int | None =
     return composite_key_search(r, int(user), start, stop)
 
 
+def run_similar_titles(spark: SparkSession, base: str) -> DataFrame:
+    return similar_titles(_r(spark, base), _i(spark, base))
+
+
 def run_als_evaluate(spark: SparkSession, base: str) -> DataFrame:
     return als_evaluate(_r(spark, base))
 

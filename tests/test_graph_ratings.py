@@ -1,11 +1,14 @@
 """PageRank against a plain loop, and the sampling and model laws of the rating jobs."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from loomwork.operators import graph, ratings
+from loomwork.operators import catalogue, graph, ratings
+from tests.oracle import assert_same, duck
 
 
 def _brute_pagerank(edges, rounds=9):
@@ -40,6 +43,56 @@ def test_pagerank_on_lineitem_matches_loop(spark, sf001):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
 
+def _roots(links):
+    """Smallest node reachable from every node, by following links one at a time."""
+    near = defaultdict(set)
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    roots = {}
+    for start in sorted(near):
+        waiting = [] if start in roots else [start]
+        while waiting:
+            node = waiting.pop()
+            if node not in roots:
+                roots[node] = start
+                waiting += near[node]
+    return roots
+
+
+def test_components_equal_a_search(spark):
+    draw = random.Random(4)
+    for nodes, n in ((60, 25), (60, 45), (300, 280)):
+        links = [(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(n)]
+        got = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert len(got) == len({r.node for r in got}) and {r.node: r.root for r in got} == _roots(links)
+    chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert graph.connected_components(chain).select("root").distinct().count() == 1
+    assert graph.connected_components(chain.limit(0)).count() == 0
+
+
+def test_people_of_shared_titles_form_groups(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        movies = catalogue.parse_movies(spark.read.parquet(f"{data_root}/{folder}/movie_details.parquet"))
+        casts, titles = defaultdict(set), defaultdict(set)
+        for r in movies.select("movie_id", "directors", "writers", "stars").collect():
+            casts[r.movie_id] |= {*r.directors, *r.writers, *r.stars}
+        for title, people in casts.items():
+            for person in people:
+                titles[person].add(title)
+        roots = _roots([(person, other) for people in casts.values() for person in people for other in [min(people)]])
+        sizes = Counter(roots.values())
+        got = {tuple(r) for r in catalogue.collaboration_groups(movies).collect()}
+        assert got == {(p, g, sizes[g], len(titles[p])) for p, g in roots.items()} and len(sizes) > 1
+
+
+def test_lists_of_any_size_give_the_same_similar_titles(spark, sf001):
+    sql = (Path(ratings.__file__).parent / "sql/similar_titles.sql").read_text()
+    rated, items = spark.read.parquet(f"{sf001}/ratings.parquet"), spark.read.parquet(f"{sf001}/rating_items.parquet")
+    for size in (2, 9):
+        assert_same(ratings.similar_titles(rated.union(rated.limit(500)), items, list_size=size), duck(sf001, sql))
+
+
 def test_stratified_sample_is_exact(spark, sf001):
     users = spark.read.parquet(f"{sf001}/rating_users.parquet")
     sample = ratings.sample_users(users)

@@ -29,6 +29,7 @@ CASES = [
     ("rating_pivot", ratings.run_rating_pivot, "operators/sql/rating_pivot.sql", None),
     ("rating_rollup", ratings.run_rating_rollup, "operators/sql/rating_rollup.sql", None),
     ("rating_moments", ratings.run_rating_moments, "operators/sql/rating_moments.sql", None),
+    ("similar_titles", ratings.run_similar_titles, "operators/sql/similar_titles.sql", None),
     ("audience_segments", ratings.run_audience_segments, "operators/sql/audience_segments.sql", None),
     ("graph_triplets", ratings.run_graph_triplets, "operators/sql/graph_triplets.sql", None),
     ("ratings_etl", ratings.run_ratings_etl, "operators/sql/ratings_local_time.sql", None),
