@@ -116,7 +116,7 @@ def to_grid(rings: Column, level: Column) -> Column:
     )
 
 
-def _segments(rings: Column) -> Column:
+def segments(rings: Column) -> Column:
     """All edges of all rings as structs (x1, y1, x2, y2)."""
     return F.flatten(
         F.transform(
@@ -209,7 +209,7 @@ def cover_grid(lv: DataFrame) -> DataFrame:
         "id", "level", "uv", *extra,
         F.ceil(F.array_min(xs) - 1).alias("_c0"), F.floor(F.array_max(xs)).alias("_c1"),
         F.ceil(F.array_min(ys) - 1).alias("_r0"), F.floor(F.array_max(ys)).alias("_r1"),
-    ).withColumn("_segs", _segments(F.col("uv")))
+    ).withColumn("_segs", segments(F.col("uv")))
     cand = lv.withColumn("col", F.explode(F.sequence("_c0", "_c1"))).withColumn("row", F.explode(F.sequence("_r0", "_r1")))
     hit = F.exists("_segs", lambda s: _segment_hits_box(s, F.col("col"), F.col("row"))) | _inside_area(
         F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double")
