@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomwork.functions.text import unicode_trim
 from loomwork.session import output_dir, work_dir
 from loomwork.sources.tables import read_table
 
@@ -182,6 +183,31 @@ def as_device_table(latest: DataFrame) -> DataFrame:
     return latest.groupBy("row_key").agg(*aggs)
 
 
+def status_history(snapshot: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """The periods during which each device had each status; neighbouring versions that differ in case or outer white space only are one status.
+
+    Windows run over one device and one day; a summary per day carries the last status, the number
+    of versions and the next change across days, so a device with very many versions is spread over tasks."""
+    status = F.lower(unicode_trim(F.col("value")))
+    seen = snapshot.where("family = 'm' AND qualifier = 'status'").select(
+        "row_key", "ts_ms", status.alias("status"), F.floor(F.col("ts_ms") / bucket_ms).alias("_day"))
+    within = Window.partitionBy("row_key", "_day").orderBy("ts_ms")
+    across = Window.partitionBy("row_key").orderBy("_day")
+    days = seen.groupBy("row_key", "_day").agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("ts_ms", "status")).alias("_last"))
+    days = days.select("row_key", "_day", F.lag("_last").over(across).alias("_carried"),
+                       F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                       F.sum("_n").over(Window.partitionBy("row_key")).alias("_all"))
+    placed = seen.withColumns({"_prev": F.lag(F.struct("ts_ms", "status")).over(within), "_i": F.row_number().over(within)}).join(days, ["row_key", "_day"])
+    prev = F.coalesce("_prev", "_carried")
+    changes = placed.where(prev.isNull() | ~prev["status"].eqNullSafe(F.col("status"))).select(
+        "row_key", "_day", "status", "_all", F.struct("ts_ms", (F.col("_before") + F.col("_i")).alias("place")).alias("_at"), "ts_ms")
+    following = changes.groupBy("row_key", "_day").agg(F.min("_at").alias("_first")).select(
+        "row_key", "_day", F.lead("_first").over(across).alias("_later"))
+    ended = changes.withColumn("_next", F.lead("_at").over(within)).join(following, ["row_key", "_day"]).withColumn("_next", F.coalesce("_next", "_later"))
+    return ended.select("row_key", "status", F.col("ts_ms").alias("valid_from_ms"), F.col("_next.ts_ms").alias("valid_to_ms"),
+                        (F.coalesce("_next.place", F.col("_all") + 1) - F.col("_at.place")).alias("versions"))
+
+
 def counter_values(snapshot: DataFrame) -> DataFrame:
     """Counters as the sum of their visible integer increments."""
     c = snapshot.filter(F.col("family") == "c").withColumn("_v", F.col("value").try_cast("long"))
@@ -341,6 +367,10 @@ def run_cells_as_table(spark: SparkSession, base: str) -> DataFrame:
     return as_device_table(latest_cells(_snapshot(spark, base)))
 
 
+def run_device_status_history(spark: SparkSession, base: str) -> DataFrame:
+    return status_history(_snapshot(spark, base))
+
+
 def run_cells_increment(spark: SparkSession, base: str) -> DataFrame:
     return counter_values(_snapshot(spark, base))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.columns import epoch_seconds_ntz, hour_of, strict_second_time, url_host
-from loomwork.session import output_dir
+from loomwork.session import output_dir, work_dir
 from loomwork.sources.tables import read_table
 
 EVENT_TYPES = ("pageview", "click")
@@ -261,6 +261,31 @@ def domain_scores(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("domain").agg(F.sum(w).alias("score"), F.count(F.lit(1)).alias("sessions"))
 
 
+FUNNEL = ("item", "cart", "checkout")
+
+
+def visit_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL, gap_seconds: int = 1800) -> DataFrame:
+    """Per landing domain: its sessions, those that reached each page of ``steps`` in order, and the share that reached the last.
+
+    A session's time at a step is that of its first event on the page at or after its time at
+    the step before.  Each step is one aggregate over that page's events, so no session is ever held whole."""
+    work_dir(events.sparkSession)
+    session = ["cookie", "session_start"]
+    tagged = sessionize_gap(events, gap_seconds)
+    page = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?]*/([^/?]*)", 1)
+    visits = tagged.select(*session, "log_time", page.alias("page")).where(F.col("page").isin(*steps)).distinct().checkpoint()
+    sessions = summarize_sessions(tagged).select(*session, "domain")
+    reached = None
+    for step in steps:
+        there = visits.where(F.col("page") == step)
+        if reached is not None:
+            there = there.join(reached, session).where(F.col("log_time") >= F.col("_at"))
+        reached = there.groupBy(session).agg(F.min("log_time").alias("_at")).checkpoint()
+        sessions = sessions.join(reached.select(*session, F.lit(1).alias(f"{step}_sessions")), session, "left")
+    counts = sessions.groupBy("domain").agg(F.count(F.lit(1)).alias("sessions"), *[F.count(f"{step}_sessions").alias(f"{step}_sessions") for step in steps])
+    return counts.withColumn("conversion", F.col(f"{steps[-1]}_sessions") / F.col("sessions"))
+
+
 def segment_pageviews(events: DataFrame, labels: DataFrame, label: str = "premium") -> DataFrame:
     """Pageviews per url by cookies whose resolved label equals ``label``."""
     chosen = resolve_cookie_labels(labels).filter(F.col("cookie_label") == label).select("cookie")
@@ -401,6 +426,10 @@ def run_domain_scores(spark: SparkSession, base: str) -> DataFrame:
     return domain_scores(sessions)
 
 
+def run_visit_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return visit_funnel(parse_visits(_lines(spark, base)))
+
+
 def run_segment_pageviews(spark: SparkSession, base: str, label: str = "premium") -> DataFrame:
     return segment_pageviews(parse_visits(_lines(spark, base)), read_table(spark, base, "cookie_labels"), label)
 

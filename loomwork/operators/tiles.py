@@ -381,8 +381,12 @@ def tile_pyramid(polygons: DataFrame, features: DataFrame | None = None) -> Data
 
     Attributes are joined to the features by id."""
     features = features if features is not None else tile_features(polygons)
-    f = features.join(polygons.select("id", "name", "height"), "id")
-    grouped = f.groupBy("level", "col", "row").agg(
+    return encoded_tiles(features.join(polygons.select("id", "name", "height"), "id"))
+
+
+def encoded_tiles(features: DataFrame) -> DataFrame:
+    """One encoded vector tile for all features (with name and height) of each (level, col, row)."""
+    grouped = features.groupBy("level", "col", "row").agg(
         F.collect_list(F.struct("id", "name", "height", "rings")).alias("_f")
     )
     return grouped.select(
@@ -426,6 +430,44 @@ def tile_query(tiles: DataFrame, level: int | None = None, names: DataFrame | No
     return t.select("level", "name", "data").mapInPandas(_expand, QUERY_SCHEMA)
 
 
+STORED_FEATURE = StructType([
+    StructField("tile", StringType()), StructField("layer", StringType()), StructField("id", LongType()), StructField("name", StringType()),
+    StructField("height", DoubleType()), StructField("geometry", StringType()), StructField("area", DoubleType()),
+])
+
+
+def _stored_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every feature of each stored tile, in units of 1/256 of the tile."""
+    for batch in batches:
+        rows = []
+        for tile, data in zip(batch["name"], batch["data"]):
+            for feature in vector_tile.decode_tile(bytes(data)):
+                scale = TILE_PIXELS / feature["extent"]
+                rings = [[(x * scale, y * scale) for x, y in ring] for ring in feature["rings"]]
+                text = ", ".join("(" + ", ".join(f"{x:.10g} {y:.10g}" for x, y in ring) + ")" for ring in rings)
+                areas = [_area_open(ring) for ring in rings]
+                attrs = feature["attrs"]
+                rows.append((tile, feature["layer"], attrs["id"], attrs.get("name"), attrs.get("height"), f"POLYGON ({text})", areas[0] - sum(areas[1:])))
+        yield pd.DataFrame(rows, columns=[f.name for f in STORED_FEATURE.fields])
+
+
+def store_levels(polygons: DataFrame, path: str, levels: list[int]) -> None:
+    """Build the tiles of ``levels`` alone and store them by level and name, so that a lookup reads few row groups."""
+    tiles = encoded_tiles(pixel_features(covered_shapes(polygons, levels, ["name", "height"])))
+    tiles.repartitionByRange("level", "name").sortWithinPartitions("level", "name").write.mode("overwrite").partitionBy("level").parquet(path)
+
+
+def tiles_by_name(stored: DataFrame, level: int, names: list[str]) -> DataFrame:
+    """The features of the stored tiles of one level called ``names`` ('col_row'), with attributes, outline and area.
+
+    Level and names reach the scan, so no other tile is read or decoded.  Unknown and repeated names do no harm."""
+    wanted = sorted({f"{name[::-1]}_{level}" for name in names})
+    found = stored.where((F.col("level") == level) & F.col("name").isin(wanted)).select("name", "data").mapInPandas(_stored_features, STORED_FEATURE)
+    place = F.split(F.reverse(F.substring_index("tile", "_", 2)), "_")
+    return found.select(F.lit(level).alias("level"), F.get(place, 0).cast("long").alias("col"), F.get(place, 1).cast("long").alias("row"),
+                        "layer", "id", "name", "height", "geometry", "area")
+
+
 # ------------------------------------------------------------ query wrappers
 
 
@@ -460,3 +502,14 @@ def run_tile_query(spark: SparkSession, base: str, level: int = 16) -> DataFrame
     path = output_dir(spark, "tiles", "pyramid_for_query")
     build_pyramid(spark, base, path)
     return tile_query(spark.read.parquet(path), level=level)
+
+
+NAMED_LEVEL = 6
+NAMED_TILES = ("30_30", "30_31", "31_30", "31_31", "0_0")
+
+
+def run_tiles_by_name(spark: SparkSession, base: str, level: int = NAMED_LEVEL, names: tuple[str, ...] = NAMED_TILES) -> DataFrame:
+    """Look up tiles of one level, which is built and stored first."""
+    path = output_dir(spark, "tiles", "levels")
+    store_levels(_polygons(spark, base), path, [level])
+    return tiles_by_name(spark.read.parquet(path), level, list(names))

@@ -6,7 +6,7 @@ record per line after an ``STN`` header; ``*.csv`` files hold the station list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.session import output_dir
@@ -26,6 +26,7 @@ FLAG_FIELDS = {"max_flag": (108, 109), "min_flag": (116, 117), "prcp_flag": (123
 EVENT_FLAGS = ["fog", "rain", "snow", "hail", "thunder", "tornado"]  # characters 132..137
 RECORD_WIDTH = 138
 MISSING_TEMP = 9999.9
+FREEZING = 32
 
 STATION_FIELDS = ["usaf", "wban", "name", "country", "state", "icao", "lat", "lon", "elevation", "begin", "end"]
 
@@ -100,6 +101,25 @@ def yearly_max(joined: DataFrame) -> DataFrame:
     )
 
 
+def weather_spells(records: DataFrame) -> DataFrame:
+    """Longest run of consecutive dry days and of days with frost per station, and how many such runs there are.
+
+    A day counts if all its records do; records without a value don't.  Within a run, day number less rank stays
+    the same.  Windows hold one row per day of a station, however many records there are."""
+    day = F.try_to_date("day", "yyyyMMdd")
+    days = records.select("station_id", day.alias("day"), (F.col("prcp") == 0).alias("dry"), (F.col("min_temp") < FREEZING).alias("frost"))
+    days = days.where("day IS NOT NULL").groupBy("station_id", "day").agg(*[F.bool_and(F.coalesce(k, F.lit(False))).alias(k) for k in ("dry", "frost")])
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("holds")) for k in ("dry", "frost")]))
+    held = days.select("station_id", "day", kinds.alias("_k")).where("_k.holds").select("station_id", "_k.kind", "day")
+    rank = F.row_number().over(Window.partitionBy("station_id", "kind").orderBy("day"))
+    runs = held.withColumn("_run", F.date_sub("day", rank)).groupBy("station_id", "kind", "_run").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).cast("int").alias("days"))
+    # Of equally long runs the first has the smallest struct.
+    longest = F.min(F.struct(-F.col("days"), "start_day", "end_day", "days")).alias("_l")
+    return runs.groupBy("station_id", "kind").agg(longest, F.count(F.lit(1)).alias("spells")).select(
+        "station_id", "kind", "_l.start_day", "_l.end_day", "_l.days", "spells")
+
+
 def pack_files(files: DataFrame) -> DataFrame:
     """One (path, content, lines) record per small file; header lines first, the rest in text order."""
     header = F.col("line").startswith("STN") | F.col("line").startswith('"USAF"')
@@ -136,6 +156,10 @@ def run_weather_yearly_max(spark: SparkSession, base: str) -> DataFrame:
     return yearly_max(spark.read.schema(joined.schema).parquet(path))
 
 
+def run_weather_spells(spark: SparkSession, base: str) -> DataFrame:
+    return weather_spells(parse_weather_records(_files(spark, base)))
+
+
 def run_compact_files(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
     path = output_dir(spark, "weather", "packed")
     pack_files(_files(spark, base)).repartition(n).write.mode("overwrite").parquet(path)

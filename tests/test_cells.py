@@ -121,3 +121,27 @@ def test_delete_in_a_later_batch_empties_the_snapshot(spark, tmp_path):
         spark.createDataFrame([row], cells_stream.CELL_LOG_SCHEMA).write.parquet(str(src / f"chunk={i}"))
         cells_stream.run_cell_stream(spark, cells_stream.cell_log_stream(spark, str(src)), out, now_ms=NOW)
         assert cells_stream.read_snapshot(spark, out).count() == 1 - i
+
+
+def test_status_periods_do_not_depend_on_the_windows(spark):
+    import random
+
+    draw, rows = random.Random(2), []
+    # Invented status versions: a busy device and quiet ones, with unset, empty and oddly written values.
+    for key, n in (("busy", 300), ("calm", 7), ("once", 1)):
+        for ts in sorted(draw.sample(range(2_000), n)):
+            rows.append((key, "m", "status", ts, draw.choice(["ok", " OK ", "ok", "down", "", " ", None, None])))
+    snapshot = spark.createDataFrame(rows + [("busy", "m", "name", 5, "ok"), ("other", "e", "status", 5, "ok")],
+                                     "row_key string, family string, qualifier string, ts_ms bigint, value string")
+    expected = []
+    for key, _, _, ts, value in rows:
+        status = None if value is None else value.strip().lower()
+        if expected and expected[-1][0] == key and expected[-1][1] == status:
+            expected[-1][4] += 1
+        else:
+            if expected and expected[-1][0] == key:
+                expected[-1][3] = ts
+            expected.append([key, status, ts, None, 1])
+    for bucket in (10, 700, 10_000):
+        found = cells.status_history(snapshot, bucket).orderBy("row_key", "valid_from_ms").collect()
+        assert [list(r) for r in found] == expected

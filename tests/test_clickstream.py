@@ -100,3 +100,22 @@ def test_no_python_in_session_plan(spark):
     plan = cs.build_sessions(cs.parse_visits(_lines(spark)), spark.createDataFrame([], "cookie string, label string"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_funnel_takes_steps_in_order(spark):
+    # Invented visits; each cookie's pages with their minute.
+    visits = {
+        "in order": [("item", 0), ("cart", 1), ("checkout", 2)],
+        "at one time": [("checkout", 0), ("cart", 0), ("item", 0)],
+        "cart too early": [("cart", 0), ("item", 1), ("checkout", 2)],
+        "cart twice": [("cart", 0), ("item", 1), ("checkout", 2), ("cart", 3), ("checkout", 4)],
+        "new session between": [("item", 0), ("cart", 31)],
+        "like an item": [("items", 0), ("Item", 1), ("", 2), ("x/item", 3)],
+        "only a click": [],
+    }
+    lines = [f"pageview|2024-03-01 12:{m:02d}:00|{c}|10.0.0.1|https://{'shop' if i % 2 else 'news'}.test/{page}/7?x=/cart/"
+             for i, (c, pages) in enumerate(visits.items()) for page, m in pages]
+    lines += ["click|2024-03-01 12:00:00|only a click|10.0.0.1|https://shop.test/item?x=1"]
+    events = cs.parse_visits(spark.createDataFrame([(x,) for x in lines + lines[:4]], "line string"))
+    found = {r["domain"]: tuple(r)[1:] for r in cs.visit_funnel(events).collect()}
+    assert found == {"news.test": (4, 3, 1, 1, 0.25), "shop.test": (3, 2, 2, 2, 2 / 3), "-": (1, 1, 0, 0, 0.0)}

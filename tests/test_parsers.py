@@ -130,3 +130,13 @@ def test_season_cleaning_and_scores(spark):
     trends = seasons.score_trends(seasons.composite_scores(stats, keep=["age"])).collect()
     exp0 = [r for r in trends if r.axis == "experience" and r.axis_value == 0][0]
     assert exp0.rows == 3
+
+
+def test_spells_are_runs_of_days_that_all_qualify(spark):
+    # Invented records: (station, day, rain, lowest temperature).
+    rows = [("a", "20191230", 0.0, 40.0), ("a", "20191231", 0.0, 31.9), ("a", "20200101", 0.0, 32.0), ("a", "20200102", 0.1, 20.0),
+            ("a", "20200103", 0.0, 9999.9), ("a", "20200105", 0.0, None), ("a", "20200106", 0.0, 50.0), ("a", "20200107", 0.0, 50.0),
+            ("a", "20200106", 0.0, 50.0), ("a", "20200107", 99.99, 50.0), ("a", "20200231", 0.0, 0.0), ("b", "20200101", None, 50.0)]
+    found = weather.weather_spells(spark.createDataFrame(rows, "station_id string, day string, prcp double, min_temp double")).collect()
+    assert sorted((r.station_id, r.kind, str(r.start_day), str(r.end_day), r.days, r.spells) for r in found) == [
+        ("a", "dry", "2019-12-30", "2020-01-01", 3, 3), ("a", "frost", "2019-12-31", "2019-12-31", 1, 2)]

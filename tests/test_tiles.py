@@ -127,3 +127,21 @@ def test_join_free_path_equals_cover_then_join(spark, sf001):
     full = tiles.tile_pyramid(polys, direct).select("level", "name", "features", "data")
     via = tiles.tile_pyramid(polys, joined).select("level", "name", "features", "data")
     assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in via.collect())
+
+
+def test_named_tiles_hold_their_features(spark, sf001, tmp_path):
+    polygons = tiles.parse_polygons(spark.read.parquet(f"{sf001}/building_lines.parquet")).cache()
+    tiles.store_levels(polygons, f"{tmp_path}/tiles", [5, 6])
+    features = {(r.id, r.col, r.row): r for r in tiles.tile_features(polygons, tiles.tile_cover(polygons, [6])).collect()}
+    places = sorted({(c, r) for _, c, r in features})
+    names = [f"{c}_{r}" for c, r in places[::2]]
+    stored = spark.read.parquet(f"{tmp_path}/tiles")
+    found = tiles.tiles_by_name(stored, 6, names + names[:2] + ["0_0", "no tile"])
+    plan = found._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(level" in plan and "PushedFilters: [In(name" in plan
+    rows, attributes = found.collect(), {r.id: (r.name, r.height) for r in polygons.collect()}
+    assert {(r.id, r.col, r.row) for r in rows} == {k for k in features if k[1:] in places[::2]} and len(rows) == len({(r.id, r.col, r.row) for r in rows})
+    for r in rows:
+        assert (r.level, r.layer, r.name, r.height) == (6, tiles.LAYER, *attributes[r.id])
+        assert abs(r.area - features[r.id, r.col, r.row].area_px / 256) < 0.05 and r.geometry.startswith("POLYGON ((")
+    assert tiles.tiles_by_name(stored, 6, ["0_0"]).count() == 0
