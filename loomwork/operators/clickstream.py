@@ -158,35 +158,29 @@ def sessionize_marker(
 
     Clicks before a key's first pageview form one leading session (landing url '-').
     At equal times pageviews sort before clicks, then by url.  One row per session.
-    """
-    b = _bucketed(events, key, ts, bucket_seconds)
-    is_pv = (F.col("log_type") == "pageview").cast("int")
-    b = b.withColumn("_pv", is_pv)
-    w_in = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(F.col(ts), F.col("_pv").desc(), F.col("url"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    b = b.withColumn("_seq", F.sum("_pv").over(w_in))
-
-    per_bucket = b.groupBy(key, "_bucket").agg(F.sum("_pv").alias("_pvs"))
-    w_c = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn(
-        "_carry",
-        F.last(F.when(F.col("_pvs") > 0, F.struct(F.col("_bucket").alias("b"), F.col("_pvs").alias("s"))), True).over(w_c),
-    ).select(key, "_bucket", "_carry")
-
-    j = b.join(per_bucket, [key, "_bucket"])
-    own = F.col("_seq") > 0
-    j = j.withColumn("_sb", F.when(own, F.col("_bucket")).otherwise(F.col("_carry.b"))).withColumn(
-        "_ss", F.when(own, F.col("_seq")).otherwise(F.coalesce(F.col("_carry.s"), F.lit(0)))
-    )
-    return j.groupBy(key, "_sb", "_ss").agg(
-        F.min(ts).alias("session_start"),
-        F.sum("_pv").cast("int").alias("pageview_count"),
-        F.sum(1 - F.col("_pv")).cast("int").alias("click_count"),
-        F.coalesce(F.max(F.when(F.col("_pv") == 1, F.col("url"))), F.lit("-")).alias("landing_url"),
-    ).select(key, "session_start", "pageview_count", "click_count", "landing_url")
+
+    So the clicks of a second belong to the last pageview of the latest second that has one.
+    Windows run over the distinct seconds of a key, per time bucket, and hold at most ``bucket_seconds``
+    rows however busy the key is; all else is counted by aggregates."""
+    is_pv = F.col("log_type") == "pageview"
+    seconds = events.groupBy(key, ts).agg(F.max(F.when(is_pv, F.col("url"))).alias("_url"), F.count_if(is_pv).alias("_pvs"), F.count_if(~is_pv).alias("_clicks"))
+    seconds = _bucketed(seconds, key, ts, bucket_seconds).withColumn("_start", F.when(F.col("_pvs") > 0, F.col(ts)))
+    before = (Window.unboundedPreceding, -1)
+    carried = seconds.groupBy(key, "_bucket").agg(F.max("_start").alias("_start")).select(
+        key, "_bucket", F.max("_start").over(Window.partitionBy(key).orderBy("_bucket").rowsBetween(*before)).alias("_carried"))
+    upto = Window.partitionBy(key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owned = seconds.withColumn("_start", F.max("_start").over(upto)).join(carried, [key, "_bucket"])
+    sessions = owned.groupBy(key, F.coalesce("_start", "_carried").alias("_start")).agg(
+        F.min(ts).alias("session_start"), F.max(F.when(F.col(ts) == F.col("_start"), F.col("_url"))).alias("_url"), F.sum("_clicks").alias("_clicks"))
+
+    leading = sessions.where("_start IS NULL").select(
+        key, "session_start", F.lit(0).alias("pageview_count"), F.col("_clicks").cast("int").alias("click_count"), F.lit("-").alias("landing_url"))
+    # Of the pageviews of one second and url, one takes the clicks if the url is the last.
+    views = events.where(is_pv).groupBy(key, F.col(ts).alias("session_start"), "url").agg(F.count(F.lit(1)).alias("_n"))
+    last = sessions.where("_start IS NOT NULL").select(key, "session_start", F.col("_url").alias("url"), "_clicks")
+    views = views.join(last, [key, "session_start", "url"], "left").select("*", F.explode(F.sequence(F.lit(1), "_n")).alias("_i"))
+    clicks = F.when(F.col("_i") == 1, F.coalesce("_clicks", F.lit(0))).otherwise(0)
+    return views.select(key, "session_start", F.lit(1).alias("pageview_count"), clicks.cast("int").alias("click_count"), F.col("url").alias("landing_url")).unionByName(leading)
 
 
 def resolve_cookie_labels(labels: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from loomwork.functions.columns import url_host
-from loomwork.functions.ranking import global_row_number
+from loomwork.functions.ranking import global_row_number, with_neighbours
 from loomwork.session import work_dir
 from loomwork.sources.tables import read_table
 
@@ -400,10 +400,8 @@ def run_run_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def run_lag_lead(spark: SparkSession, base: str) -> DataFrame:
     """Previous and next event type of every event of a user."""
-    e = _t(spark, base, "events")
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    return e.select("event_id", "user_id", "ts", F.lag("event_type").over(w).alias("prev_type"),
-                    F.lead("event_type").over(w).alias("next_type"))
+    e = _t(spark, base, "events").select("event_id", "user_id", "ts", "event_type")
+    return with_neighbours(e, "user_id", ["ts", "event_id"], "event_type", "prev_type", "next_type").drop("event_type")
 
 
 def run_ranking(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,6 @@ executors on other hosts.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 import zipfile
@@ -78,12 +77,3 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the output folder (for one run's scratch tables)."""
     return output_dir(spark, *parts, uuid.uuid4().hex[:12])
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI, for the few local-only helpers."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(strip_scheme(path))

@@ -26,6 +26,7 @@ CASES = [
     ("busy_clients", clickstream.run_busy_clients, "operators/sql/busy_clients.sql", None),
     ("cells_snapshot", cells.run_cells_snapshot, "operators/sql/cells_snapshot.sql", None),
     ("cells_latest", _latest, "operators/sql/cells_latest.sql", None),
+    ("sessionize_marker", clickstream.run_sessionize_marker, "operators/sql/sessions_marker.sql", None),
     ("visit_funnel", clickstream.run_visit_funnel, "operators/sql/visit_funnel.sql", None),
     ("weather_spells", weather.run_weather_spells, "operators/sql/weather_spells.sql", None),
     ("device_status_history", cells.run_device_status_history, "operators/sql/status_history.sql", None),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loomwork.functions.ranking import with_neighbours
 from loomwork.operators import relational
 from loomwork.operators.relational_sql import REFERENCE_SQL
 from tests.oracle import assert_same, duck
@@ -70,3 +71,17 @@ def test_distribution_equals_windows(spark):
 def test_custom_mean_equals_the_built_in_one(spark, data_root):
     rows = relational.run_udaf_average(spark, f"{data_root}/odd").collect()
     assert rows and all(r["custom_mean"] == pytest.approx(r["builtin_mean"]) for r in rows)
+
+
+def test_neighbours_across_ranges(spark):
+    # Made-up rows: a busy key and NULL keys that span ranges, and NULL times.
+    rows = [(k, None if i % 50 == 0 else i // 2, i, f"v{i}") for i in range(600) for k in [None if i % 3 == 0 else 7 if i % 3 == 1 else i]]
+    frame = spark.createDataFrame(rows, "k int, t int, i int, v string").repartition(7)
+    found = {r["i"]: (r["p"], r["n"]) for r in with_neighbours(frame, "k", ["t", "i"], "v", "p", "n").collect()}
+    groups = {}
+    for row in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2])):
+        groups.setdefault(row[0], []).append(row)
+    for group in groups.values():
+        for at, row in enumerate(group):
+            assert found[row[2]] == (group[at - 1][3] if at else None, group[at + 1][3] if at + 1 < len(group) else None)
+    assert with_neighbours(frame.limit(0), "k", ["t", "i"], "v", "p", "n").count() == 0
