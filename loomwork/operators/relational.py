@@ -109,11 +109,13 @@ def run_cast_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_nested_access(spark: SparkSession, base: str) -> DataFrame:
-    """First array element (0-based ``get``), a missing index (NULL) and a JSON field."""
-    e = _t(spark, base, "embeddings")
+    """First array element (0-based ``get``), a missing index (NULL), a map's value by key, a missing key (NULL) and a struct's field."""
+    e = _t(spark, base, "embeddings").withColumns({
+        "by_name": F.create_map(F.lit("label"), F.col("label").cast("int")), "record": F.struct("vec_id", "label")})
     return e.select(
         "vec_id", F.get(F.col("embedding"), 0).alias("first"), F.get(F.col("embedding"), 100000).alias("missing"),
-        F.size("embedding").alias("dims"),
+        F.size("embedding").alias("dims"), F.try_element_at("by_name", F.lit("label")).alias("by_key"),
+        F.try_element_at("by_name", F.lit("none")).alias("missing_key"), F.col("record.label").alias("field"),
     )
 
 
@@ -504,6 +506,9 @@ def run_string_build(spark: SparkSession, base: str) -> DataFrame:
         F.lpad(F.col("c_nationkey").cast("string"), 4, "0").alias("lpad"),
         F.rpad("c_mktsegment", 12, ".").alias("rpad"),
         F.repeat(F.lit("ab"), 3).alias("repeat"),
+        F.printf(F.lit("%05d"), "c_custkey").alias("printf"),
+        F.concat(F.lit("["), F.expr("space(2)"), F.lit("]")).alias("space"),
+        F.elt(F.lit(2), "c_name", "c_mktsegment").alias("elt"),
     )
 
 
@@ -512,7 +517,9 @@ def run_string_edit(spark: SparkSession, base: str) -> DataFrame:
     p = _t(spark, base, "part")
     return p.select(
         "p_partkey", F.initcap("p_name").alias("initcap"), F.lower("p_type").alias("lower"), F.upper("p_brand").alias("upper"),
-        F.trim(F.concat(F.lit("  "), F.col("p_brand"), F.lit("  "))).alias("trim"), F.reverse("p_brand").alias("reverse"),
+        F.trim(F.concat(F.lit("  "), F.col("p_brand"), F.lit("  "))).alias("trim"),
+        F.ltrim(F.concat(F.lit("  "), F.col("p_brand"), F.lit("  "))).alias("ltrim"),
+        F.rtrim(F.concat(F.lit("  "), F.col("p_brand"), F.lit("  "))).alias("rtrim"), F.reverse("p_brand").alias("reverse"),
         F.substring("p_name", 1, 5).alias("substr"), F.substring_index("p_type", " ", 2).alias("substring_index"),
         F.translate("p_brand", "#", "_").alias("translate"),
     )
@@ -529,13 +536,14 @@ def run_string_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_string_regex(spark: SparkSession, base: str) -> DataFrame:
-    """Regex extraction, replacement and splitting on document texts."""
+    """Regex extraction, replacement and splitting on document texts, and the words of their first sentence."""
     d = _t(spark, base, "documents")
     return d.select(
         "doc_id",
         F.regexp_extract("text", r"(\w+)", 1).alias("first_word"),
         F.regexp_replace("source", r"[aeiou]", "*").alias("masked_source"),
         F.size(F.split("text", r"\s+")).alias("pieces"),
+        F.get(F.sentences("text"), 0).alias("first_sentence"),
     )
 
 
@@ -551,16 +559,16 @@ def run_string_codec(spark: SparkSession, base: str) -> DataFrame:
     return c.select(
         "c_custkey", F.ascii("c_name").alias("ascii"), F.base64(F.col("c_name").cast("binary")).alias("base64"),
         F.unbase64(F.base64(F.col("c_name").cast("binary"))).cast("string").alias("round_trip"),
-        F.hex(F.encode("c_mktsegment", "UTF-8")).alias("utf8_hex"),
+        F.hex(F.encode("c_mktsegment", "UTF-8")).alias("utf8_hex"), F.decode(F.encode("c_name", "UTF-16"), "UTF-16").alias("decoded"),
     )
 
 
 def run_url_parts(spark: SparkSession, base: str) -> DataFrame:
-    """Host (regex, tolerant of spaces), query text and percent-decoded path of each page URL."""
+    """Host (regex, tolerant of spaces), query text, its parameter ``page`` and the percent-decoded path of each page URL."""
     p = _t(spark, base, "pages")
     return p.select(
         "page_id", url_host(F.col("url")).alias("host"),
-        F.regexp_extract("url", r"\?([^#]*)", 1).alias("query"),
+        F.regexp_extract("url", r"\?([^#]*)", 1).alias("query"), F.try_parse_url("url", F.lit("QUERY"), F.lit("page")).alias("page"),
         F.try_url_decode(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)).alias("path"),
     )
 
@@ -575,6 +583,9 @@ def run_xpath_extract(spark: SparkSession, base: str) -> DataFrame:
         F.expr("xpath_double(xml, '/order/price')").alias("price"),
         F.expr("xpath_string(xml, '/order/status')").alias("status"),
         F.expr("xpath_boolean(xml, '/order/price > 100000')").alias("big"),
+        F.expr("xpath(xml, '/order/*/text()')").alias("texts"), F.expr("xpath_number(xml, 'count(/order/*)')").alias("fields"),
+        F.expr("xpath_int(xml, '/order/key')").alias("key_int"), F.expr("xpath_short(xml, 'string-length(/order/status)')").alias("status_length"),
+        F.expr("xpath_float(xml, '/order/price')").alias("price_float"),
     )
 
 
@@ -596,22 +607,25 @@ def run_date_arithmetic(spark: SparkSession, base: str) -> DataFrame:
         "o_orderkey", F.add_months(d, 1).alias("add_months"), F.date_add(d, 10).alias("date_add"),
         F.date_sub(d, 10).alias("date_sub"), F.datediff(F.lit("1999-01-01").cast("date"), d).alias("datediff"),
         F.last_day(d).alias("last_day"), F.next_day(d, "Mon").alias("next_monday"), F.trunc(d, "month").alias("month_start"),
+        F.months_between(F.lit("1999-01-01").cast("date"), d).alias("months_between"),
     )
 
 
 def run_date_convert(spark: SparkSession, base: str) -> DataFrame:
-    """Formatting, date extraction, epoch micros and a zone shift of event times."""
-    e = _t(spark, base, "events")
+    """Formatting, date extraction, Unix time and zone shifts of event times, which are taken as UTC whatever the session's zone."""
+    e = _t(spark, base, "events").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    text, epoch = F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return e.select(
         "event_id", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("formatted"), F.to_date("ts").alias("date"),
-        F.unix_micros(F.col("ts").cast("timestamp")).alias("micros_in_session_zone"),
-        F.from_utc_timestamp(F.col("ts").cast("timestamp"), "Asia/Shanghai").alias("shanghai"),
+        F.timestamp_diff("MICROSECOND", epoch, "ts").alias("micros"), F.from_unixtime(F.unix_timestamp(text)).alias("through_unix_time"),
+        F.from_utc_timestamp(F.col("ts").cast("timestamp"), "Asia/Shanghai").cast("timestamp_ntz").alias("shanghai"),
+        F.to_utc_timestamp(F.col("ts").cast("timestamp"), "Asia/Shanghai").cast("timestamp_ntz").alias("from_shanghai"),
     )
 
 
 def run_time_buckets(spark: SparkSession, base: str) -> DataFrame:
-    """Events per hour-long window sliding by 30 minutes."""
-    e = _t(spark, base, "events").withColumn("t", F.col("ts").cast("timestamp"))
+    """Events per hour-long window sliding by 30 minutes, from midnight UTC; events without a time are in none."""
+    e = _t(spark, base, "events").withColumn("t", F.col("ts").cast("timestamp_ntz"))
     return e.groupBy(F.window("t", "1 hour", "30 minutes")).agg(F.count(F.lit(1)).alias("events")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events"
     )
@@ -694,20 +708,23 @@ def run_hashes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_row_context(spark: SparkSession, base: str) -> DataFrame:
-    """Source file, partition id and a unique increasing id for every order row."""
+    """Source file, partition id, a unique increasing id, the current database and seeded random numbers for every order row; a missing key stops the job."""
     o = _t(spark, base, "orders")
     return o.select("o_orderkey", F.input_file_name().alias("file"), F.spark_partition_id().alias("part"),
-                    F.monotonically_increasing_id().alias("row_id"))
+                    F.monotonically_increasing_id().alias("row_id"), F.current_database().alias("database"),
+                    F.rand(7).alias("uniform"), F.randn(7).alias("normal"),
+                    F.assert_true(F.col("o_orderkey").isNotNull(), "an order has no key").alias("checked"))
 
 
 def run_collections(spark: SparkSession, base: str) -> DataFrame:
     """Arrays, membership, sizes, sorting, maps, text-to-map and named structs from part fields."""
     p = _t(spark, base, "part")
     words = F.split("p_name", " ")
+    labels = F.create_map(F.lit("brand"), F.col("p_brand"), F.lit("type"), F.col("p_type"))
     return p.select(
         "p_partkey", F.array("p_brand", "p_type").alias("array"), F.array_contains(words, "green").alias("has_green"),
         F.size(words).alias("words"), F.sort_array(words).alias("sorted"),
-        F.create_map(F.lit("brand"), F.col("p_brand"), F.lit("type"), F.col("p_type")).alias("map"),
+        labels.alias("map"), F.map_keys(labels).alias("map_keys"), F.map_values(labels).alias("map_values"),
         F.str_to_map(F.concat(F.lit("size:"), F.col("p_size").cast("string"), F.lit(",brand:"), F.col("p_brand"))).alias("str_map"),
         F.named_struct(F.lit("k"), F.col("p_partkey"), F.lit("p"), F.col("p_retailprice")).alias("struct"),
     )

@@ -63,12 +63,20 @@ def run_json_io(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.options(**fmt).schema(e.schema).json(path)
 
 
-def run_malformed_records(spark: SparkSession, base: str) -> DataFrame:
+def parse_props(events: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Field k of each event's JSON props.  Of props that don't parse, PERMISSIVE keeps the whole text in column
+    ``corrupt``, DROPMALFORMED leaves out the row, and FAILFAST stops the job."""
+    strict = {"mode": "FAILFAST"} if mode == "FAILFAST" else {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    schema = "k INT" if mode == "FAILFAST" else "k INT, _corrupt STRING"
+    parsed = events.select("event_id", F.from_json("props", schema, strict).alias("p"))
+    corrupt = F.lit(None).cast("string") if mode == "FAILFAST" else F.col("p._corrupt")
+    found = parsed.select("event_id", F.col("p.k").alias("k"), corrupt.alias("corrupt"))
+    return found.where("corrupt IS NULL") if mode == "DROPMALFORMED" else found
+
+
+def run_malformed_records(spark: SparkSession, base: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Event props parsed permissively: bad JSON kept whole in a corrupt-record column."""
-    e = read_table(spark, base, "events").select("event_id", "props")
-    parsed = e.select("event_id", F.from_json("props", "k INT, _corrupt STRING",
-                                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("p"))
-    return parsed.select("event_id", F.col("p.k").alias("k"), F.col("p._corrupt").alias("corrupt"))
+    return parse_props(read_table(spark, base, "events"), mode)
 
 
 def run_parquet_io(spark: SparkSession, base: str) -> DataFrame:
@@ -156,8 +164,12 @@ def run_views(spark: SparkSession, base: str) -> DataFrame:
     o.createOrReplaceGlobalTempView(f"orders_g_{tag}")
     session = spark.sql(f"SELECT o_orderstatus, count(*) AS n FROM orders_v_{tag} GROUP BY o_orderstatus")
     glob = spark.sql(f"SELECT o_orderstatus AS status, count(*) AS n_global FROM global_temp.orders_g_{tag} GROUP BY o_orderstatus")
-    j = session.join(glob, session["o_orderstatus"].eqNullSafe(glob["status"]))
-    return j.select("o_orderstatus", "n", "n_global")
+    # A permanent view outlives the session, so it may only name a table of the catalog.
+    o.write.option("path", fresh_dir(spark, "io", "orders_viewed")).saveAsTable(f"orders_t_{tag}")
+    spark.sql(f"CREATE VIEW orders_p_{tag} AS SELECT o_orderstatus AS kept_status, count(*) AS n_permanent FROM orders_t_{tag} GROUP BY o_orderstatus")
+    kept = spark.table(f"orders_p_{tag}")
+    j = session.join(glob, session["o_orderstatus"].eqNullSafe(glob["status"])).join(kept, session["o_orderstatus"].eqNullSafe(kept["kept_status"]))
+    return j.select("o_orderstatus", "n", "n_global", "n_permanent")
 
 
 def run_catalog_report(spark: SparkSession, base: str) -> DataFrame:
@@ -188,7 +200,7 @@ def run_load_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_insert_select(spark: SparkSession, base: str) -> DataFrame:
-    """CTAS, INSERT INTO with VALUES and INSERT OVERWRITE of a static partition."""
+    """CREATE TABLE AS SELECT, INSERT INTO with a SELECT, and INSERT OVERWRITE of a static partition."""
     tag = uuid.uuid4().hex[:8]
     read_table(spark, base, "orders").createOrReplaceTempView(f"src_{tag}")
     t = f"orders_ins_{tag}"

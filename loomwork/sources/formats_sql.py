@@ -30,8 +30,8 @@ FROM customer"""
 
 ORDER_KEY_PRICE_SQL = "SELECT o_orderkey, round(o_totalprice * 100) / 100.0 AS o_totalprice FROM orders"
 
-STATUS_COUNTS_TWO_VIEWS_SQL = """
-SELECT o_orderstatus, count(*) AS n, count(*) AS n_global FROM orders GROUP BY o_orderstatus"""
+STATUS_COUNTS_PER_VIEW_SQL = """
+SELECT o_orderstatus, count(*) AS n, count(*) AS n_global, count(*) AS n_permanent FROM orders GROUP BY o_orderstatus"""
 
 ACCESS_LOG_SQL = """
 SELECT '10.' || CAST(user_id % 256 AS VARCHAR) || '.0.1' AS ip, CAST(user_id AS VARCHAR) AS userid,
@@ -54,6 +54,6 @@ REFERENCE_SQL = {
     "load_files": LOADED_ORDERS_SQL,
     "insert_select": INSERTED_ORDERS_SQL,
     "evolve_columns": EVOLVED_CUSTOMER_SQL,
-    "views": STATUS_COUNTS_TWO_VIEWS_SQL,
+    "views": STATUS_COUNTS_PER_VIEW_SQL,
     "regex_source": ACCESS_LOG_SQL,
 }
