@@ -28,7 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 # linear.  A match may begin where the last one ended or where its first run begins.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+# Runs of fewer than 14 digits are no card numbers.
+CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
@@ -41,6 +42,8 @@ MIN_TRUST = 0.7
 ROUNDS = 3
 # A new identifier has at least this many digits, or an @.
 MIN_DIGITS = 5
+# Matches whose places are summed up in one go; arrays that grow stay this short.
+BLOCK = 128
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -49,16 +52,26 @@ def _matches(text: Column, pattern: str) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{pattern})"), F.lit(0))
     bare = pattern.replace(r"\G|", "^|")
 
+    def ends(lengths: Column, start: Column) -> Column:
+        """Running sums of some lengths, from ``start``."""
+        none = F.array().cast("array<int>")
+        return F.aggregate(lengths, F.struct(start.alias("at"), none.alias("ends")), lambda state, size: let(
+            state["at"] + size, lambda end: F.struct(end.alias("at"), F.concat(state["ends"], F.array(end)).alias("ends"))))["ends"]
+
     def place(pieces: Column) -> Column:
-        """Every piece is the gap since the last match and then the match, so ends are running sums."""
-        empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), lambda state, piece: let(
-            F.regexp_extract(piece, bare, 0), lambda value: let(state["at"] + F.char_length(piece), lambda end: F.struct(
-                end.alias("at"),
-                F.concat(state["found"], F.array(F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")))).alias("found"),
-            ))))["found"]
-
-    return let(pieces, place)
+        """Every piece is the gap since the last match and then the match, so ends are running sums: first of whole blocks, then within each."""
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")), lambda i: F.transform(
+            F.slice(pieces, i * BLOCK + 1, F.lit(BLOCK)), lambda piece: F.char_length(piece)))
+
+        def within(blocks: Column) -> Column:
+            sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: x + y))
+            return F.flatten(F.zip_with(blocks, F.zip_with(ends(sums, F.lit(0)), sums, lambda end, size: end - size), ends))
+
+        return F.zip_with(pieces, let(blocks, within), lambda piece, end: let(F.regexp_extract(piece, bare, 0), lambda value: F.struct(
+            (end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value"))))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return let(pieces, lambda found: F.when(F.size(found) > 0, place(found)).otherwise(none))
 
 
 def _digits(value: Column) -> Column:

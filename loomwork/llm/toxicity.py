@@ -146,7 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """A scorer from the texts that ``labels`` (key, 0/1 label) marks."""
     marked = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label")).dropDuplicates(["_key"])
     sample = stored_table(marked.orderBy(F.xxhash64("_key"), "_key").limit(MAX_LABELLED))
-    labelled = stored(docs.join(sample, F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "label"))
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
+    labelled = stored(texts.join(sample, F.col("_doc") == F.col("_key")).select("text", "label"))
     voters = mine_voters(labelled)
     if not voters:
         return Scorer((), (), -30.0)

@@ -4,7 +4,8 @@ White space never lies inside a token of such a vocabulary, so a text is cut at
 white space and every distinct chunk is encoded once per task.  Inside a word the
 merge loop keeps two short contiguous arrays: the start of every part and the rank of
 every adjacent pair of parts.  It scans the ranks for the minimum, deletes the
-boundary between the two parts, and refreshes the ranks beside it.
+boundary between the two parts, and refreshes the ranks beside it.  Words of over
+``LONGEST_IN_ARRAY`` letters, where such scans would take too long, use a heap of pairs.
 
 NULL texts count as empty; an empty text has no ids and decodes to an empty text.
 Repeated rows and clashing extra columns are kept as they are.
@@ -18,6 +19,7 @@ import os
 import unicodedata
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import repeat
 from operator import add
 
@@ -37,6 +39,11 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_WORDS = 400_000
 
+# Longer words are merged by a heap instead of an array.
+LONGEST_IN_ARRAY = 256
+# Longer chunks and words aren't remembered.
+LONGEST_REMEMBERED = 64
+
 _NO_PAIR = 1 << 60
 
 
@@ -88,6 +95,8 @@ class WordEncoder:
         """Parts of ``text``, a word with its end mark: the adjacent pair of lowest rank is merged,
         the leftmost first, until no pair has a rank."""
         size = len(text) - len(self.word_end)
+        if size > LONGEST_IN_ARRAY:
+            return self.merge_long(text)
         starts = [*range(size), len(text)]
         ranks = list(map(self.letter_pairs.get, map(add, text, text[1:size]), repeat(_NO_PAIR)))
         if ranks:
@@ -105,6 +114,35 @@ class WordEncoder:
                 ranks[i] = known[0] if known and known[1] == b - starts[i] else _NO_PAIR
         return [text[a:b] for a, b in zip(starts, starts[1:])]
 
+    def merge_long(self, text: str) -> list[str]:
+        """The same parts by a heap of pairs, whose time hardly grows faster than the word."""
+        size = len(text) - len(self.word_end)
+        after, before, heap = [*range(1, size), len(text)], [*range(-1, size - 1)], []
+
+        def offer(a: int) -> None:
+            """The pair of the part at ``a`` and the next one, if it has a rank."""
+            b = after[a]
+            if b < size and (known := self.merges.get(text[a:after[b]])) and known[1] == b - a:
+                heappush(heap, (known[0], a, b, after[b]))
+
+        for a in range(size):
+            offer(a)
+        while heap:
+            _, a, b, end = heappop(heap)
+            # A part that was merged away has no next one.
+            if after[a] == b and after[b] == end:
+                after[a], after[b] = end, 0
+                if end < size:
+                    before[end] = a
+                offer(a)
+                if before[a] >= 0:
+                    offer(before[a])
+        parts, a = [], 0
+        while a < size:
+            parts.append(text[a:after[a]])
+            a = after[a]
+        return parts
+
     def word(self, word: str) -> list[int]:
         """Ids of one word in lower case."""
         if (ids := self.known.get(word)) is None:
@@ -113,7 +151,8 @@ class WordEncoder:
             ids = [self.ids[part] for part in self.merge(text + self.word_end) if part in self.ids]
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
-            self.known[word] = ids
+            if len(word) <= LONGEST_REMEMBERED:
+                self.known[word] = ids
         return ids
 
     def chunk(self, chunk: str) -> list[int]:
@@ -158,6 +197,9 @@ def _encoded(batches: Iterator[pd.DataFrame], path: str, text: str) -> Iterator[
             counts.append(sum(p[0] for p in parts))
             ids_digests.append(hashlib.sha256(" ".join([p[1] for p in parts]).encode()).hexdigest())
             text_digests.append(hashlib.sha256(" ".join([p[2] for p in parts]).encode()).hexdigest())
+            for c in new:
+                if len(c) > LONGEST_REMEMBERED:
+                    del known[c]
         yield pd.DataFrame({"_row": batch["_row"], "n_tokens": counts, "ids_sha256": ids_digests, "decoded_sha256": text_digests})
 
 
