@@ -101,14 +101,12 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def _with_clock(new: DataFrame, batch_id: int, out: str) -> DataFrame:
     """The batch's clean views, with the latest event time up to this batch."""
-    views = T.clean_views(new)
-    spark = new.sparkSession
+    views, spark = T.clean_views(new), new.sparkSession
     earlier = T.read_parquet_if_any(spark, f"{out}/clock/batch_id={batch_id - 1}")
-    latest = views.agg(F.max("event_time").alias("clock"))
-    latest = (latest if earlier is None else latest.unionByName(earlier)).agg(F.max("clock").alias("clock"))
-    latest.write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}")
-    clock = spark.read.parquet(f"{out}/clock/batch_id={batch_id}")  # one row
-    return views.crossJoin(F.broadcast(clock))
+    times = [views.agg(F.max(F.unix_micros("event_time"))).first()[0], earlier.first()[0] if earlier else None]
+    clock = max((t for t in times if t is not None), default=None)
+    T.write_partial(spark.createDataFrame([(clock,)], "clock long"), batch_id, f"{out}/clock")
+    return views.withColumn("clock", F.timestamp_micros(F.lit(clock).cast("long")))
 
 
 def keyed_state_job(spark: SparkSession, source: DataFrame, out: str, max_files: int = 1000) -> None:
