@@ -2,19 +2,20 @@
 
 Base rules reject texts with fewer than 50 words, or with more than half of their words
 in three-word windows that come back.  The rest is judged by a vector of transformed
-statistics.  Documents of one language and source are peers.  Those of a source with fewer
-than ``MIN_PEERS`` different vectors are judged among all documents of their language, and
-those of a language that small among all documents, so that none goes unjudged.  For each
-group the minimum-covariance-determinant estimate is found by concentration steps: start
-from medians and quartiles, keep the three quarters of the vectors nearest to the centre,
-estimate mean and covariance from them, repeat.  A document far from the centre by
-Mahalanobis distance is rejected.
+statistics.  For each source of a language, each language and all documents the
+minimum-covariance-determinant estimate is found by concentration steps: start from medians
+and quartiles, keep the three quarters of the vectors nearest to the centre, estimate mean
+and covariance from them, repeat.  A source's estimate is drawn towards that of its language,
+and a language's towards that of all documents, the more so the fewer vectors it has.  The
+weight changes smoothly with their number, so no document goes unjudged and no size switches
+to another rule.  A document far from the centre by Mahalanobis distance is rejected.
 
 Equal vectors count once, so a large group of copies can't pull the estimate to itself,
 and every variance has a floor, so ordinary variety is never an outlier.
 
 NULL texts have no words and fail the base rules.  NULL languages and sources are groups of
-their own.  Repeated rows get equal verdicts.
+their own.  Repeated rows get equal verdicts.  An empty table gives an empty result.  Extra
+columns are ignored in reports and kept by ``keep_good``, whatever their names.
 """
 
 from __future__ import annotations
@@ -34,7 +35,12 @@ SPACES = " \t\n\x0b\x0c\r"
 #: Smallest standard deviation of each transformed statistic.
 SPREAD_FLOORS = {"symbols": 0.03, "word_length": 0.12, "repeats": 0.15, "double_lines": 0.25}
 NAMES = list(SPREAD_FLOORS)
-MIN_PEERS = 100
+CENTRES = [f"m_{i}" for i in range(len(NAMES))]
+COVARIANCES = [f"c_{i}_{k}" for i in range(len(NAMES)) for k in range(i + 1)]
+# Vectors at which a group's own estimate weighs as much as that of the wider group.
+PRIOR_VECTORS = 100
+# Parts that the rows of one group are dealt to.
+SALTS = 16
 KEPT_SHARE = 0.75
 STEPS = 3
 # Covariance of the nearest three quarters of a normal sample in 4 dimensions, against that of the whole.
@@ -113,7 +119,7 @@ def _factored(estimates: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l_{i}_{j}") * F.col(f"l_{k}_{j}")
             floor = SPREAD_FLOORS[NAMES[k]]
             estimates = estimates.withColumn(f"l_{i}_{k}", F.sqrt(F.greatest(rest, F.lit(floor * floor))) if i == k else rest / F.col(f"l_{k}_{k}"))
-    return estimates.select("peers", *[f"m_{i}" for i in range(n)], *[f"l_{i}_{k}" for i in range(n) for k in range(i + 1)])
+    return estimates.drop(*COVARIANCES)
 
 
 def _levels() -> list[Column]:
@@ -122,49 +128,79 @@ def _levels() -> list[Column]:
     return [F.to_json(F.struct("lang", "source"), nulls), F.to_json(F.struct("lang"), nulls), F.lit("")]
 
 
-def _peer_groups(vectors: DataFrame) -> DataFrame:
-    """(lang, source, peers): the narrowest group with enough vectors to judge each source's documents by."""
-    source, language, everyone = _levels()
-    sources = vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    languages = vectors.select(F.col("lang").alias("whole_lang"), *NAMES).distinct().groupBy("whole_lang").agg(F.count(F.lit(1)).alias("whole_n"))
-    peers = F.when(F.col("n") >= MIN_PEERS, source).when(F.col("whole_n") >= MIN_PEERS, language).otherwise(everyone)
-    return sources.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang"))).select("lang", "source", peers.alias("peers"))
+def _salt(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
 
 
-def fit(statistics: DataFrame) -> DataFrame:
-    """(lang, source, centre, factor) from rows with lang, source and stats."""
-    vector = _vector(F.col("stats"))
-    vectors = stored(statistics.where(~base_failed(F.col("stats"))).select(
-        "lang", "source", *[F.round(c, 6).alias(n) for n, c in vector.items()]).distinct())
-    groups = stored_table(_peer_groups(vectors))
-    # A wide group takes in the large sources too, so a vector can stand in up to three groups.
-    members = vectors.select(F.explode(F.array(*_levels())).alias("peers"), *NAMES)
-    points = stored(members.join(groups.select("peers").distinct(), "peers", "left_semi").distinct())
-    n, columns = len(NAMES), {name: F.col(name) for name in NAMES}
+def _for_all_salts(numbers: DataFrame) -> DataFrame:
+    """The few numbers of each group, once for each part of its rows."""
+    return stored_table(numbers).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
 
+def _concentrated(points: DataFrame) -> DataFrame:
+    """(peers, n, centre m_*, covariance c_*_*) of every group of ``points`` (peers, salt, statistics)."""
+    n, columns = len(NAMES), {name: F.col(name) for name in NAMES}
     quartiles = points.groupBy("peers").agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in NAMES])
-    estimates = _factored(quartiles.select(
+    estimates = quartiles.select(
         "peers", *[F.col(name)[1].alias(f"m_{i}") for i, name in enumerate(NAMES)],
         *[(F.pow((F.col(NAMES[i])[2] - F.col(NAMES[i])[0]) / 1.349, F.lit(2)) + SPREAD_FLOORS[NAMES[i]] ** 2 if i == k else F.lit(0.0)).alias(f"c_{i}_{k}")
           for i in range(n) for k in range(i + 1)],
-    ))
+    )
     for _ in range(STEPS):
-        near = points.join(stored_table(estimates), "peers").withColumn("distance", _distance(columns)).select("peers", *NAMES, "distance")
-        edge = near.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("edge"))
-        inner = near.join(stored_table(edge), "peers").where("distance <= edge")
-        moments = inner.groupBy("peers").agg(
-            *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)],
+        near = points.join(_for_all_salts(_factored(estimates)), ["peers", "salt"]).withColumn("distance", _distance(columns)).select(
+            "peers", "salt", *NAMES, "distance")
+        edge = near.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("edge"), F.count(F.lit(1)).alias("n"))
+        moments = near.join(_for_all_salts(edge), ["peers", "salt"]).where("distance <= edge").groupBy("peers").agg(
+            F.max("n").alias("n"), *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)],
             *[F.covar_pop(NAMES[i], NAMES[k]).alias(f"p_{i}_{k}") for i in range(n) for k in range(i + 1)])
-        estimates = _factored(moments.select("peers", *[f"m_{i}" for i in range(n)], *[
+        estimates = moments.select("peers", "n", *CENTRES, *[
             (F.col(f"p_{i}_{k}") * CONSISTENCY + (SPREAD_FLOORS[NAMES[i]] ** 2 if i == k else 0.0)).alias(f"c_{i}_{k}")
-            for i in range(n) for k in range(i + 1)]))
-    return stored_table(groups.join(estimates, "peers"))
+            for i in range(n) for k in range(i + 1)])
+    return stored_table(estimates)
+
+
+def _drawn_to_wider(estimates: DataFrame, groups: DataFrame) -> DataFrame:
+    """(lang, source, m_*, c_*_*) for ``groups`` (lang, source): own estimates, mixed with those of the wider groups.
+
+    Languages differ by nature, so the mixture of a language with all documents is as wide as
+    both together.  Sources of one language are held to its standard, so there the distance
+    between the centres adds nothing."""
+    numbers = [*CENTRES, *COVARIANCES]
+    everyone = estimates.where("peers = ''").first()  # one row
+    wide = {c: F.lit(everyone[c] if everyone else 0.0) for c in numbers}
+    own = F.col("n") / (F.col("n") + PRIOR_VECTORS)
+
+    def mixed(column: str, wider: Column) -> Column:
+        return own * F.col(column) + (1 - own) * wider
+
+    def apart(i: str) -> Column:
+        return F.col(f"m_{i}") - wide[f"m_{i}"]
+
+    languages = estimates.select(
+        F.col("peers").alias("language"), *[mixed(c, wide[c]).alias(f"wide_{c}") for c in CENTRES],
+        *[(mixed(c, wide[c]) + own * (1 - own) * apart(c[2]) * apart(c[4])).alias(f"wide_{c}") for c in COVARIANCES])
+    source, language, _ = _levels()
+    return (
+        groups.withColumns({"peers": source, "language": language}).join(estimates, "peers").join(languages, "language")
+        .select("lang", "source", *[mixed(c, F.col(f"wide_{c}")).alias(c) for c in numbers])
+    )
+
+
+def fit(statistics: DataFrame) -> DataFrame:
+    """(lang, source, centre, factor) from rows with lang, source and stats."""
+    vector = _vector(F.col("stats"))
+    vectors = stored(statistics.where(~base_failed(F.col("stats"))).select(
+        "lang", "source", *[F.round(c, 6).alias(n) for n, c in vector.items()]).distinct())
+    members = vectors.select(F.explode(F.array(*_levels())).alias("peers"), *NAMES).distinct()
+    estimates = _concentrated(stored(members.withColumn("salt", _salt(*NAMES))))
+    groups = stored_table(vectors.select("lang", "source").distinct())
+    return _for_all_salts(_factored(_drawn_to_wider(estimates, groups)))
 
 
 def judge(rows: DataFrame, fitted: DataFrame) -> DataFrame:
-    """``rows`` (lang, source, stats and others) with base_failed and kept."""
-    model = fitted.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    peers = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    """``rows`` (lang, source, salt, stats and others) with base_failed and kept."""
+    model = fitted.withColumnsRenamed({"lang": "_lang", "source": "_source", "salt": "_salt"})
+    peers = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("salt") == F.col("_salt"))
     outlier = F.coalesce(_distance(_vector(F.col("stats"))) > MAX_DISTANCE, F.lit(False))
     return (
         rows.join(model, peers, "left").withColumn("base_failed", base_failed(F.col("stats")))
@@ -175,7 +211,8 @@ def judge(rows: DataFrame, fitted: DataFrame) -> DataFrame:
 
 def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """Per row: ``key``, its counts, whether the base rules reject it, and whether it is kept."""
-    rows = stored(docs.select(F.col(key).alias("_key"), F.col(lang).alias("lang"), F.col(source).alias("source"), text_statistics(F.col(text)).alias("stats")))
+    rows = stored(docs.select(
+        F.col(key).alias("_key"), F.col(lang).alias("lang"), F.col(source).alias("source"), _salt(key).alias("salt"), text_statistics(F.col(text)).alias("stats")))
     return judge(rows, fit(rows)).select(
         F.col("_key").alias(key), "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
         "base_failed", "kept")
@@ -185,7 +222,8 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
     """The rows of ``docs`` that the rules keep, unchanged.  The few numbers of each group travel to the texts, not the texts to them."""
     narrow = docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), text_statistics(F.col(text)).alias("stats"))
     fitted = fit(stored(narrow))
-    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(lang).alias("lang"), F.col(source).alias("source"), text_statistics(F.col(text)).alias("stats"))
+    whole = docs.select(
+        F.struct(*docs.columns).alias("_doc"), F.col(lang).alias("lang"), F.col(source).alias("source"), _salt(text).alias("salt"), text_statistics(F.col(text)).alias("stats"))
     return judge(whole, fitted).where("kept").select("_doc.*")
 
 
