@@ -3,13 +3,16 @@
 Shapes come first: e-mail addresses, IPv4 addresses, card numbers with a valid check
 digit and international phone numbers.  These sure finds are the seeds of a bootstrap.
 Identifiers often follow a label, as in ``phone: ...`` or ``card = ...``.  All labelled
-values of the corpus form a graph of labels and values.  In every round a label is as
-trustworthy as the share of its distinct values that are known for one kind, and a value
-becomes known through its trustworthy labels.  Values that no shape recognises, such as
-a phone number without its country code, are added if their label is trusted in the end.
+values of the corpus form a graph of labels and values.  In every round a label is scored for
+each kind by the known values behind it, against those that don't even have the form of the
+kind.  Values of the right form behind a trusted label become known themselves, as sure as the
+label is, and so lead to further labels in the next round.  Values that no base shape
+recognises, such as a phone number without its country code or an IPv6 address, are added if
+their label is trusted in the end.
 
 Labels need several distinct seeds, so copies of one document can't raise a label.
-NULL texts count as empty.  Rows with equal keys and texts get equal finds.  Offsets count
+NULL texts count as empty.  Rows with equal keys and texts get equal finds.  An empty table gives
+an empty result.  Extra columns are kept by ``mask`` and ignored elsewhere.  Offsets count
 code points, the end is exclusive.
 """
 
@@ -35,13 +38,16 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 
 # A label, its mark, and its value: a run of digits and separators, or anything up to white space.
 LABEL = r"(?<![\p{L}\p{N}])(\p{L}{2,24})\x20?[:=#]\x20?[\"'(<]?"
-VALUE = r"(\+?[0-9](?:[\x20().-]{0,2}[0-9])++|[^\s,;\"'<>]{1,80})"
+VALUE = r"(\+?[0-9](?:[\x20().-]{0,2}[0-9])++|[^\s,;\"'<>]++)"
 
 MIN_SEEDS = 5
 MIN_TRUST = 0.7
 ROUNDS = 3
-# A new identifier has at least this many digits, or an @.
-MIN_DIGITS = 5
+# Forms of identifiers that the shapes miss, for each kind: looser, as a label vouches for them.
+FORMS = (
+    r"^[^@]+@[^@]+$", r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7})$",
+    r"^[0-9](?:[\x20.-]*[0-9]){11,18}$", r"^\+?[0-9](?:[\x20().-]*[0-9]){5,14}$",
+)
 # Matches whose places are summed up in one go; arrays that grow stay this short.
 BLOCK = 128
 
@@ -120,23 +126,30 @@ def labelled_values(text: Column) -> Column:
     return F.when(marked, F.transform(_matches(text, LABEL + VALUE), parts)).otherwise(none)
 
 
+def _has_form(value: Column, kind: Column) -> Column:
+    """Whether ``value`` has the looser form of ``kind``."""
+    fits = F.lit(False)
+    for k, form in enumerate(FORMS):
+        fits = F.when(kind == k, value.rlike(form)).otherwise(fits)
+    return fits
+
+
 def _trusted_labels(values: DataFrame) -> DataFrame:
-    """(label, kind) of the labels whose values are known for one kind, after some rounds over the graph of labels and values.
+    """(label, kind) of the labels that are trusted after some rounds over the graph of labels and values.
 
     ``values`` has distinct (label, value, kind); kind is NULL where no shape recognises the value."""
-    seeds = values.where("kind IS NOT NULL")
-    sizes = values.groupBy("label").agg(F.count_distinct("value").alias("n_values"))
-    known = seeds.select("value", "kind", F.lit(1.0).alias("score")).distinct()
-    supported = seeds.groupBy("label", "kind").agg(F.count_distinct("value").alias("n_seeds")).where(F.col("n_seeds") >= MIN_SEEDS)
-    candidates = stored(values.select("label", "value").distinct().join(supported, "label").join(sizes, "label"))
-    trusted = None
+    links = values.select("label", "value", F.explode(F.array(*[F.lit(k) for k in range(len(KINDS))])).alias("kind")).distinct()
+    links = stored(links.withColumn("fits", _has_form(F.col("value"), F.col("kind"))))
+    seeds = values.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    known, fitting = seeds, links.where("fits").select("label", "value", "kind")
+    misfits = stored(links.where("NOT fits").join(seeds, ["value", "kind"], "left_anti").groupBy("label", "kind").agg(F.count(F.lit(1)).alias("misfits")))
     for _ in range(ROUNDS):
-        weight = candidates.join(known, ["value", "kind"]).groupBy("label", "kind", "n_values").agg(F.sum("score").alias("known"))
-        trusted = stored(weight.withColumn("trust", F.col("known") / F.col("n_values")).where(F.col("trust") >= MIN_TRUST).select("label", "kind", "trust"))
-        reached = candidates.select("label", "kind", "value").join(trusted, ["label", "kind"]).select("value", "kind", F.col("trust").alias("score"))
-        known = known.where("score = 1").union(reached).groupBy("value", "kind").agg(F.max("score").alias("score"))
-    best = trusted.groupBy("label").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
-    return best
+        support = links.join(known, ["value", "kind"]).groupBy("label", "kind").agg(F.sum("score").alias("support")).where(F.col("support") >= MIN_SEEDS)
+        trust = F.col("support") / (F.col("support") + F.coalesce("misfits", F.lit(0)))
+        trusted = stored_table(support.join(misfits, ["label", "kind"], "left").select("label", "kind", trust.alias("trust")).where(F.col("trust") >= MIN_TRUST))
+        reached = fitting.join(trusted, ["label", "kind"]).select("value", "kind", F.col("trust").alias("score"))
+        known = stored(seeds.union(reached).groupBy("value", "kind").agg(F.max("score").alias("score")))
+    return trusted.groupBy("label").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
 
 
 def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,8 +164,7 @@ def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     each = each.withColumn("kind", F.get(F.filter("base", touches), F.lit(0))["kind"])
     trusted = _trusted_labels(each.select("label", "value", "kind").distinct())
-    identifier = F.contains("value", F.lit("@")) | (F.char_length(_digits(F.col("value"))) >= MIN_DIGITS)
-    new = each.where(F.col("kind").isNull() & identifier).drop("kind").join(stored_table(trusted), "label")
+    new = each.where("kind IS NULL").drop("kind").join(stored_table(trusted), "label").where(_has_form(F.col("value"), F.col("kind")))
     added = new.groupBy("_key", "_hash").agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end"))).alias("added"))
     added = added.withColumnsRenamed({"_key": "_k", "_hash": "_h"})
     none = F.array().cast(rows.schema["base"].dataType)
