@@ -60,3 +60,14 @@ def test_documents_may_have_the_columns_of_the_labels(spark):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
     kept = toxicity.drop_toxic(docs, labels)
     assert kept.columns == docs.columns and {r["text"] for r in kept.collect()} == {"a calm day"}
+
+
+def test_long_broken_pages_take_linear_time():
+    from loomwork.llm.main_text import lines_of
+
+    start = time.monotonic()
+    assert lines_of("<a " * 300_000) == [(" ".join(["<a"] * 300_000), 0)]
+    assert lines_of("<a ' " * 200_000 + "><p>end</p>") == [("end", 0)]
+    assert lines_of("text<script></script " * 50_000) == [("text", 0)]
+    assert lines_of("it is <b isn't so</p><p title='a>b'>next</p>")[0] == ("it is <b isn't so", 0)
+    assert time.monotonic() - start < 20
