@@ -68,6 +68,6 @@ def test_long_broken_pages_take_linear_time():
     start = time.monotonic()
     assert lines_of("<a " * 300_000) == [(" ".join(["<a"] * 300_000), 0)]
     assert lines_of("<a ' " * 200_000 + "><p>end</p>") == [("end", 0)]
-    assert lines_of("text<script></script " * 50_000) == [("text", 0)]
-    assert lines_of("it is <b isn't so</p><p title='a>b'>next</p>")[0] == ("it is <b isn't so", 0)
+    assert lines_of("text<script>" + "</script " * 50_000) == [("text", 0)]
+    assert lines_of("it is <b isn't so</p><p title=x>next</p>") == [("it is <b isn't so", 0), ("next", 0)]
     assert time.monotonic() - start < 20
