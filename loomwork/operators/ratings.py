@@ -9,10 +9,14 @@ broadcasts a side only when its measured size is under the threshold).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.columns import epoch_to_ntz, seeded_unit
+from loomwork.functions.ranking import global_row_number
 from loomwork.session import output_dir
 from loomwork.sources.tables import read_table
 
@@ -308,16 +312,37 @@ def composite_key_search(ratings: DataFrame, user: int, start: str, stop: str) -
 
 
 def _als(rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAULT_SEED):
-    from pyspark.ml.recommendation import ALS
-
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         coldStartStrategy="drop", seed=seed,
     )
 
 
-def _als_input(ratings: DataFrame) -> DataFrame:
-    return ratings.dropDuplicates().select(
+class RatingModel(NamedTuple):
+    """A fitted model, and the ids behind its user and item numbers (None where these are the ids themselves)."""
+
+    fitted: ALSModel
+    users: DataFrame | None
+    items: DataFrame | None
+
+
+def _numbers(ratings: DataFrame) -> list[DataFrame | None]:
+    """(id, number) of all users and of all items, or None where every id fits the 32 bits that the model takes."""
+    ids = ["user_id", "item_id"]
+    ends = ratings.agg(*[end(i) for i in ids for end in (F.min, F.max)]).first()
+    wide = [any(end is not None and not -(1 << 31) <= end < 1 << 31 for end in ends[k:k + 2]) for k in (0, 2)]
+    return [
+        global_row_number(ratings.select(F.col(i).alias("id")).distinct(), [F.col("id")], "number").select("id", F.col("number").cast("int"))
+        if w else None for i, w in zip(ids, wide)
+    ]
+
+
+def _als_input(ratings: DataFrame, users: DataFrame | None, items: DataFrame | None) -> DataFrame:
+    data = ratings.dropDuplicates()
+    for name, numbers in (("user_id", users), ("item_id", items)):
+        if numbers is not None:
+            data = data.join(numbers.withColumnRenamed("id", name), name).drop(name).withColumnRenamed("number", name)
+    return data.select(
         F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
         F.col("rating").cast("float").alias("rating"),
     )
@@ -327,7 +352,7 @@ def als_evaluate(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on a seeded 80% split; RMSE on the 20% whose user and item were seen in training.
 
     The model learns how ratings differ from the training mean, which is added back to its predictions."""
-    data = _als_input(ratings)
+    data = _als_input(ratings, *_numbers(ratings))
     train, test = data.randomSplit([0.8, 0.2], seed)
     train = train.checkpoint(eager=True)
     test = test.checkpoint(eager=True)
@@ -342,23 +367,24 @@ def als_evaluate(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def als_model(ratings: DataFrame, seed: int = DEFAULT_SEED):
-    return _als(seed=seed).fit(_als_input(ratings))
+def als_model(ratings: DataFrame, seed: int = DEFAULT_SEED) -> RatingModel:
+    users, items = _numbers(ratings)
+    return RatingModel(_als(seed=seed).fit(_als_input(ratings, users, items)), users, items)
 
 
-def als_recommend(model, k: int = 10) -> DataFrame:
+def als_recommend(model: RatingModel, k: int = 10) -> DataFrame:
     """Top k titles per user and top k users per title, ranked by predicted score."""
-    users = model.recommendForAllUsers(k).select(
-        F.lit("user").alias("side"), F.col("user").cast("long").alias("id"),
-        F.posexplode("recommendations").alias("_pos", "_r"),
-    ).select("side", "id", (F.col("_pos") + 1).alias("rank"), F.col("_r.item").cast("long").alias("other_id"),
-             F.col("_r.rating").cast("double").alias("score"))
-    items = model.recommendForAllItems(k).select(
-        F.lit("item").alias("side"), F.col("item").cast("long").alias("id"),
-        F.posexplode("recommendations").alias("_pos", "_r"),
-    ).select("side", "id", (F.col("_pos") + 1).alias("rank"), F.col("_r.user").cast("long").alias("other_id"),
-             F.col("_r.rating").cast("double").alias("score"))
-    return users.unionByName(items).withColumn("rank", F.col("rank").cast("int"))
+    def ranked(found: DataFrame, side: str, other: str, ids: DataFrame | None, other_ids: DataFrame | None) -> DataFrame:
+        rows = found.select(F.col(side).alias("id"), F.posexplode("recommendations").alias("_pos", "_r")).select(
+            "id", (F.col("_pos") + 1).alias("rank"), F.col(f"_r.{other}").alias("other_id"), F.col("_r.rating").cast("double").alias("score"))
+        for name, numbers in (("id", ids), ("other_id", other_ids)):
+            if numbers is not None:
+                rows = rows.withColumnRenamed(name, "number").join(numbers.withColumnRenamed("id", name), "number").drop("number")
+        return rows.select(F.lit(side).alias("side"), F.col("id").cast("long").alias("id"), F.col("rank").cast("int").alias("rank"),
+                           F.col("other_id").cast("long").alias("other_id"), "score")
+
+    users = ranked(model.fitted.recommendForAllUsers(k), "user", "item", model.users, model.items)
+    return users.unionByName(ranked(model.fitted.recommendForAllItems(k), "item", "user", model.items, model.users))
 
 
 def als_publish(recs: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:

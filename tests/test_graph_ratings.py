@@ -167,3 +167,14 @@ def test_als_recommend_shape(spark, sf001):
     assert per.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
     users = r.select("user_id").distinct().count()
     assert per.filter(F.col("side") == "user").count() == users
+
+
+def _wide_ids(spark):
+    """Ratings of users and titles whose ids need more than 32 bits."""
+    rows = [(u + (1 << 33), i - (1 << 40), 1 + (u * i) % 5, 0) for u in range(30) for i in range(20) if (u + i) % 3]
+    return spark.createDataFrame(rows, "user_id long, item_id long, rating int, rate_time long")
+
+
+def test_rating_model_is_evaluated_on_wide_ids(spark):
+    row = ratings.als_evaluate(_wide_ids(spark)).first()
+    assert row.train_rows + row.test_rows == 400 and math.isfinite(row.rmse)
