@@ -178,3 +178,13 @@ def _wide_ids(spark):
 def test_rating_model_is_evaluated_on_wide_ids(spark):
     row = ratings.als_evaluate(_wide_ids(spark)).first()
     assert row.train_rows + row.test_rows == 400 and math.isfinite(row.rmse)
+
+
+def test_recommendations_name_wide_ids(spark):
+    wide = _wide_ids(spark)
+    found = ratings.als_recommend(ratings.als_model(wide)).cache()
+    users, titles = ({r[0] for r in wide.select(c).collect()} for c in ("user_id", "item_id"))
+    sides = {side: found.where(F.col("side") == side).collect() for side in ("user", "item")}
+    assert {r.id for r in sides["user"]} == users and {r.other_id for r in sides["user"]} <= titles
+    assert {r.id for r in sides["item"]} == titles and {r.other_id for r in sides["item"]} <= users
+    assert len(sides["user"]) == 300 and len(sides["item"]) == 200
