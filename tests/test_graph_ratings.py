@@ -188,3 +188,11 @@ def test_recommendations_name_wide_ids(spark):
     assert {r.id for r in sides["user"]} == users and {r.other_id for r in sides["user"]} <= titles
     assert {r.id for r in sides["item"]} == titles and {r.other_id for r in sides["item"]} <= users
     assert len(sides["user"]) == 300 and len(sides["item"]) == 200
+
+
+def test_published_titles_carry_wide_ids(spark):
+    wide = _wide_ids(spark)
+    titles = [r[0] for r in wide.select("item_id").distinct().collect()]
+    names = spark.createDataFrame([(t, f"title {t}") for t in titles], "movie_id long, title string")
+    published = ratings.als_publish(ratings.als_recommend(ratings.als_model(wide)), names).collect()
+    assert len(published) == 150 and all(r.title == f"title {r.movie_id}" for r in published)
