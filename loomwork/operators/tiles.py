@@ -7,23 +7,24 @@ v = (y0 - y)/res/256; tile (col, row) is the closed square [col, col+1] x
 
 Cover and pixel conversion are Spark expressions (explode over levels and
 candidate tiles, exact segment/box and point-in-polygon tests with higher-order
-functions).  Clipping and vector-tile encoding are small per-row Python helpers
-run in Arrow batches; the grouping of features into tiles is one shuffle on
-(level, col, row), and tiny shapes are dropped before it.
+functions).  Clipping and the encoding of outlines work on whole Arrow batches; the
+grouping of features into tiles is one shuffle and sort on (level, col, row), and
+tiny shapes are dropped before it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import (
-    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from loomwork.functions import vector_tile
 from loomwork.session import output_dir
@@ -222,53 +223,42 @@ def cover_grid(lv: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 
-def to_pixels(rings_uv: Column, col: Column, row: Column) -> Column:
-    """Integer tile pixels: trunc((u - col) * extent), likewise for v."""
-    return F.transform(
-        rings_uv,
-        lambda r: F.transform(
-            r,
-            lambda p: F.struct(
-                ((p["x"] - col) * EXTENT).cast("int").alias("x"),
-                ((p["y"] - row) * EXTENT).cast("int").alias("y"),
-            ),
-        ),
-    )
+def _points(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shapes as flat arrays: the shape of each ring, the ring of each point, and the points' x and y."""
+    rings = shapes.flatten()
+    points = rings.flatten()
+    shape = np.repeat(np.arange(len(shapes)), pc.list_value_length(shapes).to_numpy(zero_copy_only=False))
+    ring = np.repeat(np.arange(len(rings)), pc.list_value_length(rings).to_numpy(zero_copy_only=False))
+    return shape, ring, points.field("x").to_numpy(zero_copy_only=False), points.field("y").to_numpy(zero_copy_only=False)
 
 
-def _ring_area(ring: Column) -> Column:
-    terms = F.transform(
-        F.sequence(F.lit(0), F.size(ring) - 2),
-        lambda i: F.get(ring, i)["x"].cast("double") * F.get(ring, i + 1)["y"]
-        - F.get(ring, i + 1)["x"].cast("double") * F.get(ring, i)["y"],
-    )
-    return F.abs(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t)) / 2.0
-
-
-def polygon_area(rings: Column) -> Column:
-    """Shoelace area of the exterior minus the holes."""
-    areas = F.transform(rings, _ring_area)
-    return F.get(areas, 0) - F.aggregate(F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0))), F.lit(0.0), lambda a, t: a + t)
-
-
-def _clip_ring(pts: list[tuple[float, float]], lo: float, hi: float) -> list[tuple[float, float]]:
-    """Sutherland-Hodgman clip of an open ring to the square [lo, hi]^2."""
-    for axis, bound, keep_above in ((0, lo, True), (0, hi, False), (1, lo, True), (1, hi, False)):
-        if not pts:
-            return pts
-        out = []
-        prev = pts[-1]
-        prev_in = prev[axis] >= bound if keep_above else prev[axis] <= bound
-        for cur in pts:
-            cur_in = cur[axis] >= bound if keep_above else cur[axis] <= bound
-            if cur_in != prev_in:
-                t = (bound - prev[axis]) / (cur[axis] - prev[axis])
-                out.append((prev[0] + t * (cur[0] - prev[0]), prev[1] + t * (cur[1] - prev[1])))
-            if cur_in:
-                out.append(cur)
-            prev, prev_in = cur, cur_in
-        pts = out
-    return pts
+def _shapes(n: int, shape: np.ndarray, ring: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.Array:
+    """The reverse of ``_points`` for ``n`` shapes; rings without points are left out."""
+    used, ring = np.unique(ring, return_inverse=True)
+    points = pa.StructArray.from_arrays([pa.array(x, pa.int32()), pa.array(y, pa.int32())], ["x", "y"])
+    rings = pa.ListArray.from_arrays(pa.array(np.searchsorted(ring, np.arange(len(used) + 1)), pa.int32()), points)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(shape[used], np.arange(n + 1)), pa.int32()), rings)
+
+
+def _ends(ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the first and the last point of its ring."""
+    return np.searchsorted(ring, ring), np.searchsorted(ring, ring, "right") - 1
+
+
+def _clip(ring: np.ndarray, x: np.ndarray, y: np.ndarray, lo: float, hi: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sutherland-Hodgman clip of open rings to the square [lo, hi]^2."""
+    for axis, bound, above in ((0, lo, True), (0, hi, False), (1, lo, True), (1, hi, False)):
+        first, last = _ends(ring)
+        at = np.arange(len(ring))
+        before = np.where(at == first, last, at - 1)
+        c = (x, y)[axis]
+        inside = c >= bound if above else c <= bound
+        crosses = inside != inside[before]
+        t = np.divide(bound - c[before], c - c[before], out=np.zeros(len(c)), where=crosses)
+        keep = np.stack([crosses, inside], 1)
+        x, y = (np.stack([v[before] + t * (v - v[before]), v], 1)[keep] for v in (x, y))
+        ring = np.repeat(ring, 2).reshape(-1, 2)[keep]
+    return ring, x, y
 
 
 def _area_open(pts: list[tuple[float, float]]) -> float:
@@ -280,70 +270,72 @@ def _area_open(pts: list[tuple[float, float]]) -> float:
     return abs(s) / 2.0
 
 
-CLIPPED = StructType([
-    StructField("area_px", DoubleType()),
-    StructField("rings", ArrayType(ArrayType(StructType([StructField("x", IntegerType()), StructField("y", IntegerType())])))),
-])
+def _shape_areas(n: int, shape: np.ndarray, areas: np.ndarray) -> np.ndarray:
+    """Area of each shape's first ring less those of its other rings."""
+    exterior = np.ones(len(shape), bool)
+    exterior[1:] = shape[1:] != shape[:-1]
+    return np.bincount(shape, np.where(exterior, areas, -areas), n)
 
 
-@pandas_udf(CLIPPED)
-def clip_to_buffer(rings: pd.Series) -> pd.DataFrame:
-    """Clip pixel rings to the tile plus buffer; area of the clipped shape and its closed integer rings."""
-    lo, hi = float(-BUFFER), float(EXTENT + BUFFER)
-    areas, outs = [], []
-    for poly in rings:
-        kept, area = [], 0.0
-        for i, ring in enumerate(poly):
-            pts = [(float(p["x"]), float(p["y"])) for p in ring]
-            if len(pts) > 1 and pts[0] == pts[-1]:
-                pts = pts[:-1]
-            c = _clip_ring(pts, lo, hi)
-            a = _area_open(c)
-            if i == 0 and a <= 0:
-                kept = []
-                area = 0.0
-                break
-            if a <= 0:
-                continue
-            area = area + a if i == 0 else area - a
-            r = [{"x": int(round(x)), "y": int(round(y))} for x, y in c]
-            kept.append(r + [r[0]])
-        areas.append(area if kept else None)
-        outs.append(kept if kept else None)
-    return pd.DataFrame({"area_px": areas, "rings": outs})
+def _pixels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shapes in integer pixels of their tile, trunc((u - col) * extent) and likewise for v, without tiny ones, clipped to the buffer."""
+    lo, hi = -BUFFER, EXTENT + BUFFER
+    for batch in batches:
+        shape, ring, x, y = _points(batch["uv"])
+        n, rings, owner = len(batch), len(shape), shape[ring]
+        x, y = (np.trunc((v - batch[c].to_numpy()[owner]) * EXTENT) for v, c in ((x, "col"), (y, "row")))
+        first, last = _ends(ring)
+        at = np.arange(len(ring))
+        after = np.minimum(at + 1, last)
+        areas = np.abs(np.bincount(ring, x * y[after] - x[after] * y, rings)) / 2.0
+        area = _shape_areas(n, shape, areas)
+        large = area >= MIN_AREA
+        out = np.bincount(owner, (x < lo) | (x > hi) | (y < lo) | (y > hi), n) > 0
+
+        def made(kept: np.ndarray, area: np.ndarray, ring: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+            mine = kept[shape[ring]]
+            number = np.cumsum(kept) - 1
+            found = _shapes(int(kept.sum()), number[shape], ring[mine], x[mine].astype(np.int32), y[mine].astype(np.int32))
+            rest = batch.filter(pa.array(kept)).drop_columns(["uv"])
+            names = ["id", "level", "col", "row"]
+            extra = [c for c in rest.schema.names if c not in names]
+            return pa.RecordBatch.from_arrays([*(rest[c] for c in names), pa.array(area[kept]), found, *(rest[c] for c in extra)],
+                                              [*names, "area_px", "rings", *extra])
+
+        yield made(large & ~out, area, ring, x, y)
+        closing = (at == last) & (at != first) & (x == x[first]) & (y == y[first])
+        cut = (large & out)[owner] & ~closing
+        ring, x, y = _clip(ring[cut], x[cut], y[cut], float(lo), float(hi))
+        first, last = _ends(ring)
+        at = np.arange(len(ring))
+        after = np.where(at == last, first, at + 1)
+        areas = np.where(np.bincount(ring, minlength=rings) < 3, 0.0, np.abs(np.bincount(ring, x * y[after] - x[after] * y, rings)) / 2.0)
+        exterior = np.ones(rings, bool)
+        exterior[1:] = shape[1:] != shape[:-1]
+        kept = np.bincount(shape, exterior & (areas > 0), n) > 0
+        held = (areas > 0)[ring]
+        ends = np.where(at == last, 2, 1) * held  # the first point comes again at the end
+        again = np.repeat(at, ends)
+        closes = np.zeros(len(again), bool)
+        closes[1:] = again[1:] == again[:-1]
+        again = np.where(closes, first[again], again)
+        yield made(kept, _shape_areas(n, shape, areas), ring[again], np.rint(x[again]), np.rint(y[again]))
 
 
 def pixel_features(covered: DataFrame) -> DataFrame:
     """Pixel features of covered shapes (id, level, col, row, uv, ...): tiny shapes dropped before
-    clipping, then clipped to the buffer.  Extra columns are carried along.
-
-    Shapes already inside the buffer keep their rings and Spark-computed area;
-    only the rest go through the clipping helper."""
+    clipping, then clipped to the buffer.  Extra columns are carried along."""
     extra = [c for c in covered.columns if c not in ("id", "level", "col", "row", "uv")]
-    px = covered.withColumn(
-        "_px", to_pixels(F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double"))
-    ).withColumn("_area", polygon_area(F.col("_px"))).filter(F.col("_area") >= MIN_AREA)
-    lo, hi = -BUFFER, EXTENT + BUFFER
-    inside = F.forall(
-        F.flatten("_px"), lambda p: (p["x"] >= lo) & (p["x"] <= hi) & (p["y"] >= lo) & (p["y"] <= hi)
-    )
-    px = px.withColumn("_inside", inside)
-    kept = px.filter("_inside").select(
-        "id", "level", "col", "row", F.col("_area").alias("area_px"), F.col("_px").alias("rings"), *extra
-    )
-    cut = px.filter(~F.col("_inside")).withColumn("_c", clip_to_buffer(F.col("_px"))).filter(F.col("_c.rings").isNotNull())
-    cut = cut.select("id", "level", "col", "row", F.col("_c.area_px").alias("area_px"), F.col("_c.rings").alias("rings"), *extra)
-    return kept.unionByName(cut)
+    kinds = {f.name: f.dataType.simpleString() for f in covered.schema}
+    schema = [*(f"{c} {kinds[c]}" for c in ("id", "level", "col", "row")), "area_px double", "rings array<array<struct<x:int,y:int>>>",
+              *(f"{c} {kinds[c]}" for c in extra)]
+    return covered.mapInArrow(_pixels, ", ".join(schema))
 
 
 def tile_features(polygons: DataFrame, cover: DataFrame | None = None) -> DataFrame:
-    """Pixel features per covered tile: the (small) cover rows are joined back to the rings by id.
-
-    The join's exchange is reused by both branches of ``pixel_features`` (shapes
-    inside the buffer and shapes to clip), so the cover tests run once;
-    ``pixel_features(covered_shapes(...))`` avoids the join but evaluates the
-    cover in each branch."""
-    cover = cover if cover is not None else tile_cover(polygons)
+    """Pixel features per covered tile; the rows of a given ``cover`` are joined back to the rings by id."""
+    if cover is None:
+        return pixel_features(covered_shapes(polygons))
     j = cover.select("id", "level", "col", "row").join(polygons.select("id", "rings"), "id")
     return pixel_features(j.select("id", "level", "col", "row", to_grid(F.col("rings"), F.col("level")).alias("uv")))
 
@@ -356,45 +348,59 @@ def tile_name(col: Column, row: Column, level: Column) -> Column:
     return F.concat(F.reverse(F.concat_ws("_", col.cast("string"), row.cast("string"))), F.lit("_"), level.cast("string"))
 
 
-def _attrs(name, height) -> dict:
-    return {
-        "name": None if name is None else str(name),
-        "height": None if height is None or (isinstance(height, float) and np.isnan(height)) else float(height),
-    }
-
-
-@pandas_udf(BinaryType())
-def encode_tiles(features: pd.Series) -> pd.Series:
-    """Encode each row's feature list (id, name, height, rings) as one vector tile."""
-    out = []
-    for feats in features:
-        items = []
-        for f in sorted(feats, key=lambda f: f["id"]):
-            rings = [[(int(p["x"]), int(p["y"])) for p in ring] for ring in f["rings"]]
-            items.append((int(f["id"]), {"id": int(f["id"]), **_attrs(f["name"], f["height"])}, rings))
-        out.append(vector_tile.encode_tile(LAYER, items))
-    return pd.Series(out)
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features with their rings encoded for the tile."""
+    for batch in batches:
+        shape, ring, x, y = _points(batch["rings"])
+        first = np.searchsorted(shape, np.arange(len(batch) + 1))
+        data, sizes = vector_tile.encode_polygons(first, ring, x.astype(np.int64), y.astype(np.int64))
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        outlines = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        names = ["level", "col", "row", "id", "name", "height"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), outlines], [*names, "outline"])
+
+
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tiles of features that come sorted by tile and id; only the tile at hand is held, as bytes."""
+    def made() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip((*tile, count, writer.data()), kinds)],
+                                          ["level", "col", "row", "features", "data"])
+
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    tile, count, writer = None, 0, None
+    done: list[pa.RecordBatch] = []
+    for batch in batches:
+        for level, col, row, key, name, height, outline in zip(*(c.to_pylist() for c in batch.columns)):
+            if (level, col, row) != tile:
+                if tile:
+                    done.append(made())
+                tile, count, writer = (level, col, row), 0, vector_tile.TileWriter(LAYER)
+            writer.add(key, {"id": key, "name": name, "height": None if height is None or height != height else height}, outline)
+            count += 1
+        if done:
+            yield from pa.Table.from_batches(done).combine_chunks().to_batches()
+            done = []
+    if tile:
+        yield made()
 
 
 def tile_pyramid(polygons: DataFrame, features: DataFrame | None = None) -> DataFrame:
-    """One encoded vector tile per non-empty (level, col, row): one shuffle on the tile key.
-
-    Attributes are joined to the features by id."""
-    features = features if features is not None else tile_features(polygons)
+    """One encoded vector tile per non-empty (level, col, row); attributes are joined to given ``features`` by id."""
+    if features is None:
+        return encoded_tiles(pixel_features(covered_shapes(polygons, keep=["name", "height"])))
     return encoded_tiles(features.join(polygons.select("id", "name", "height"), "id"))
 
 
 def encoded_tiles(features: DataFrame) -> DataFrame:
-    """One encoded vector tile for all features (with name and height) of each (level, col, row)."""
-    grouped = features.groupBy("level", "col", "row").agg(
-        F.collect_list(F.struct("id", "name", "height", "rings")).alias("_f")
-    )
-    return grouped.select(
-        F.col("level").cast("int").alias("level"),
-        tile_name(F.col("col"), F.col("row"), F.col("level")).alias("name"),
-        F.size("_f").cast("int").alias("features"),
-        encode_tiles(F.col("_f")).alias("data"),
-    )
+    """One encoded vector tile for all features (with name and height) of each (level, col, row).
+
+    Outlines are encoded before the one shuffle, so the task that writes a busy tile only strings bytes together."""
+    place = ["level", "col", "row"]
+    ready = features.select(F.col("level").cast("int"), "col", "row", "id", "name", "height", "rings").mapInArrow(
+        _outlines, "level int, col long, row long, id long, name string, height double, outline binary")
+    tiles = ready.repartition(*place).sortWithinPartitions(*place, "id").mapInArrow(
+        _assembled, "level int, col long, row long, features int, data binary")
+    return tiles.select("level", tile_name(F.col("col"), F.col("row"), F.col("level")).alias("name"), "features", "data")
 
 
 QUERY_SCHEMA = StructType([
@@ -403,20 +409,27 @@ QUERY_SCHEMA = StructType([
 ])
 
 
+FRAME_ROWS = 10_000
+
+
+def _frames(rows: Iterator[tuple], schema: StructType) -> Iterator[pd.DataFrame]:
+    """Rows in frames of bounded size."""
+    for some in batched(rows, FRAME_ROWS):
+        yield pd.DataFrame(some, columns=schema.names)
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import json
+    def rows() -> Iterator[tuple]:
+        for pdf in batches:
+            for level, name, data in zip(pdf["level"], pdf["name"], pdf["data"]):
+                for feat in vector_tile.read_tile(data):
+                    scale = 256.0 / feat["extent"]
+                    rings = ", ".join(
+                        "(" + ", ".join(f"{x * scale:g} {y * scale:g}" for x, y in ring) + ")" for ring in feat["rings"]
+                    )
+                    yield int(level), name, feat["layer"], feat["id"], json.dumps(feat["attrs"], sort_keys=True), f"POLYGON ({rings})"
 
-    for pdf in batches:
-        rows = []
-        for level, name, data in zip(pdf["level"], pdf["name"], pdf["data"]):
-            for feat in vector_tile.decode_tile(bytes(data)):
-                scale = 256.0 / feat["extent"]
-                rings = ", ".join(
-                    "(" + ", ".join(f"{x * scale:g} {y * scale:g}" for x, y in ring) + ")" for ring in feat["rings"]
-                )
-                rows.append((int(level), name, feat["layer"], feat["id"], json.dumps(feat["attrs"], sort_keys=True),
-                             f"POLYGON ({rings})"))
-        yield pd.DataFrame(rows, columns=[f.name for f in QUERY_SCHEMA.fields])
+    return _frames(rows(), QUERY_SCHEMA)
 
 
 def tile_query(tiles: DataFrame, level: int | None = None, names: DataFrame | None = None) -> DataFrame:
@@ -438,17 +451,18 @@ STORED_FEATURE = StructType([
 
 def _stored_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every feature of each stored tile, in units of 1/256 of the tile."""
-    for batch in batches:
-        rows = []
-        for tile, data in zip(batch["name"], batch["data"]):
-            for feature in vector_tile.decode_tile(bytes(data)):
-                scale = TILE_PIXELS / feature["extent"]
-                rings = [[(x * scale, y * scale) for x, y in ring] for ring in feature["rings"]]
-                text = ", ".join("(" + ", ".join(f"{x:.10g} {y:.10g}" for x, y in ring) + ")" for ring in rings)
-                areas = [_area_open(ring) for ring in rings]
-                attrs = feature["attrs"]
-                rows.append((tile, feature["layer"], attrs["id"], attrs.get("name"), attrs.get("height"), f"POLYGON ({text})", areas[0] - sum(areas[1:])))
-        yield pd.DataFrame(rows, columns=[f.name for f in STORED_FEATURE.fields])
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for tile, data in zip(batch["name"], batch["data"]):
+                for feature in vector_tile.read_tile(data):
+                    scale = TILE_PIXELS / feature["extent"]
+                    rings = [[(x * scale, y * scale) for x, y in ring] for ring in feature["rings"]]
+                    text = ", ".join("(" + ", ".join(f"{x:.10g} {y:.10g}" for x, y in ring) + ")" for ring in rings)
+                    areas = [_area_open(ring) for ring in rings]
+                    attrs = feature["attrs"]
+                    yield tile, feature["layer"], attrs["id"], attrs.get("name"), attrs.get("height"), f"POLYGON ({text})", areas[0] - sum(areas[1:])
+
+    return _frames(rows(), STORED_FEATURE)
 
 
 def store_levels(polygons: DataFrame, path: str, levels: list[int]) -> None:

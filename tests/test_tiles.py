@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from loomwork.functions import vector_tile as vt
@@ -145,3 +146,11 @@ def test_named_tiles_hold_their_features(spark, sf001, tmp_path):
         assert (r.level, r.layer, r.name, r.height) == (6, tiles.LAYER, *attributes[r.id])
         assert abs(r.area - features[r.id, r.col, r.row].area_px / 256) < 0.05 and r.geometry.startswith("POLYGON ((")
     assert tiles.tiles_by_name(stored, 6, ["0_0"]).count() == 0
+
+
+def test_stored_tile_is_read_feature_by_feature():
+    outline = [[(0, 0), (10, 0), (10, 10), (0, 0)]]
+    data = vt.encode_tile("buildings", [(k, {"id": k}, outline) for k in range(25_000)])
+    frames = tiles._stored_features(iter([pd.DataFrame({"name": ["0_0_6"], "data": [data]})]))
+    found = [list(f["id"]) for f in frames]
+    assert max(map(len, found)) <= tiles.FRAME_ROWS and sum(found, []) == list(range(25_000))
