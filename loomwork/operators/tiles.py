@@ -202,7 +202,8 @@ def cover_grid(lv: DataFrame) -> DataFrame:
 
     Candidates come from the bounding box; a candidate counts when an edge of
     any ring touches the square, or, failing that, when a corner of the square
-    lies inside the exterior and outside every hole."""
+    lies inside the exterior and outside every hole.  A shape with a single
+    candidate lies within that square and needs no test."""
     extra = [c for c in lv.columns if c not in ("id", "level", "uv")]
     pts = F.flatten(F.col("uv"))
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
@@ -210,9 +211,10 @@ def cover_grid(lv: DataFrame) -> DataFrame:
         "id", "level", "uv", *extra,
         F.ceil(F.array_min(xs) - 1).alias("_c0"), F.floor(F.array_max(xs)).alias("_c1"),
         F.ceil(F.array_min(ys) - 1).alias("_r0"), F.floor(F.array_max(ys)).alias("_r1"),
-    ).withColumn("_segs", segments(F.col("uv")))
+    ).withColumn("_one", (F.col("_c0") == F.col("_c1")) & (F.col("_r0") == F.col("_r1")))
+    lv = lv.withColumn("_segs", F.when(~F.col("_one"), segments(F.col("uv"))))
     cand = lv.withColumn("col", F.explode(F.sequence("_c0", "_c1"))).withColumn("row", F.explode(F.sequence("_r0", "_r1")))
-    hit = F.exists("_segs", lambda s: _segment_hits_box(s, F.col("col"), F.col("row"))) | _inside_area(
+    hit = F.col("_one") | F.exists("_segs", lambda s: _segment_hits_box(s, F.col("col"), F.col("row"))) | _inside_area(
         F.col("uv"), F.col("col").cast("double"), F.col("row").cast("double")
     )
     return cand.filter(hit).select("id", F.col("level").cast("int").alias("level"),

@@ -154,3 +154,9 @@ def test_stored_tile_is_read_feature_by_feature():
     frames = tiles._stored_features(iter([pd.DataFrame({"name": ["0_0_6"], "data": [data]})]))
     found = [list(f["id"]) for f in frames]
     assert max(map(len, found)) <= tiles.FRAME_ROWS and sum(found, []) == list(range(25_000))
+
+
+def test_features_evaluate_the_cover_once(spark, sf001):
+    polygons = tiles.parse_polygons(spark.read.parquet(f"{sf001}/building_lines.parquet"))
+    plan = tiles.tile_features(polygons)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Union" not in plan
