@@ -1,7 +1,9 @@
 """Tile cover, pixel features and vector-tile round trip on shapes with known answers."""
 
 import math
+import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -160,3 +162,17 @@ def test_features_evaluate_the_cover_once(spark, sf001):
     polygons = tiles.parse_polygons(spark.read.parquet(f"{sf001}/building_lines.parquet"))
     plan = tiles.tile_features(polygons)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Union" not in plan
+
+
+def test_outlines_of_a_batch_are_encoded_like_single_ones():
+    rng = random.Random(5)
+    shapes = []
+    for _ in range(400):
+        rings = [[(rng.randint(-16, 40), rng.randint(-16, 4112)) for _ in range(rng.randint(1, 7))] for _ in range(rng.randint(1, 3))]
+        shapes.append([[p for p in ring for _ in range(rng.randint(1, 2))] + [ring[0]] for ring in rings])
+    first = np.cumsum([0, *map(len, shapes)])
+    rings = [ring for shape in shapes for ring in shape]
+    x, y = (np.array([p[k] for ring in rings for p in ring]) for k in (0, 1))
+    data, sizes = vt.encode_polygons(first, np.repeat(np.arange(len(rings)), [*map(len, rings)]), x, y)
+    ends = np.cumsum([0, *sizes])
+    assert [data[a:b].tobytes() for a, b in zip(ends, ends[1:])] == [vt._packed(vt.encode_polygon(shape)) for shape in shapes]
