@@ -164,6 +164,11 @@ def test_features_evaluate_the_cover_once(spark, sf001):
     assert "Join" not in plan and "Union" not in plan
 
 
+def test_busy_tile_is_not_gathered_as_a_list(spark, sf001):
+    polygons = tiles.parse_polygons(spark.read.parquet(f"{sf001}/building_lines.parquet"))
+    assert "collect_list" not in tiles.tile_pyramid(polygons)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_outlines_of_a_batch_are_encoded_like_single_ones():
     rng = random.Random(5)
     shapes = []
