@@ -2,8 +2,8 @@
 
 The markup tells much: menus, adverts, forms, comments and the like are left out by their
 element, class, id or role, and a page that declares its article is read there alone.  What is left on other pages
-may still hold the site's fixtures.  So within each host every page is paired
-with the page nearest by URL path, their text lines are aligned by longest common
+may still hold the site's fixtures.  So within each host every page, with a declared article or not, is paired
+with the page nearest by URL path, all their text lines are aligned by longest common
 subsequence, and the lines that both share are deleted.
 
 Two guards keep articles whole.  Lines of a declared article stay even if a neighbour has
@@ -23,6 +23,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 import xxhash
@@ -61,7 +62,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OPEN, MAIN, ARTICLE = 0, 1, 2
 
 
-def lines_of(page: str | None) -> list[tuple[str, int]]:
+def placed_lines(page: str | None) -> list[tuple[str, int]]:
     """Text lines of a page outside its surrounding parts, each with where it stands: in a declared article, in the main part, or openly."""
     page = page or ""
     lines: list[tuple[str, int]] = []
@@ -136,6 +137,12 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
             inside[-1][1] += 1
     if place is not None:
         flush()
+    return lines
+
+
+def lines_of(page: str | None) -> list[tuple[str, int]]:
+    """The placed lines of a page's article if it declares one, else of its main part, else all."""
+    lines = placed_lines(page)
     best = max((p for _, p in lines), default=OPEN)
     return [line for line in lines if line[1] == best]
 
@@ -163,41 +170,47 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
     return found[::-1]
 
 
-def _undeclared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Line hashes and lengths of pages that don't declare an article."""
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes and lengths of all lines of every page, with the length of its main text and each line's position there.
+
+    Lines that can't be deleted have position -1: those of a declared article, and those outside the main text."""
     for batch in batches:
         out = []
         for key, digest, host, path, page in batch.itertuples(index=False):
-            lines = lines_of(page)
-            if lines and lines[0][1] != ARTICLE:
+            lines = placed_lines(page)
+            if lines:
+                best = max(place for _, place in lines)
                 hashes = [xxhash.xxh64_intdigest(text) - (1 << 63) for text, _ in lines]
-                out.append((key, digest, host, path, hashes, [len(text) for text, _ in lines]))
-        yield pd.DataFrame(out, columns=["_key", "_hash", "host", "path", "lines", "sizes"])
+                at = count()
+                spots = [next(at) if place == best != ARTICLE else -1 for _, place in lines]
+                whole = sum(len(text) for text, place in lines if place == best)
+                out.append((key, digest, host, path, hashes, [len(text) for text, _ in lines], spots, whole))
+        yield pd.DataFrame(out, columns=["_key", "_hash", "host", "path", "lines", "sizes", "spots", "whole"])
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Positions of the lines that a page shares with the nearer of its two neighbours."""
+    """Positions in the main text of the lines that a page shares with the nearer of its two neighbours and that can be deleted."""
     def steps(a: str, b: str | None) -> int:
         return -1 if b is None else next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
     for batch in batches:
         out = []
-        for host, lines, sizes, path, before, after in batch.itertuples(index=False):
+        for host, lines, sizes, spots, whole, path, before, after in batch.itertuples(index=False):
             near = before if steps(path, before and before["path"]) >= steps(path, after and after["path"]) else after
             if near is None:
                 continue
-            shared = common_lines(list(lines), list(near["lines"]))
+            shared = [i for i in common_lines(list(lines), list(near["lines"])) if spots[i] >= 0]
             common = sum(sizes[i] for i in shared)
-            if shared and 2 * common <= max(sum(sizes), sum(near["sizes"])):
-                out.append((host, lines, shared))
-        yield pd.DataFrame(out, columns=["host", "lines", "shared"])
+            if shared and 2 * common <= max(whole, near["whole"]):
+                out.append((host, lines, spots, [spots[i] for i in shared]))
+        yield pd.DataFrame(out, columns=["host", "lines", "spots", "shared"])
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
     """Every page with the pages before and after it in its host, by URL path.
 
     Pages are sorted by range; the outermost pages of every range are sent to the ranges beside it too."""
-    me = F.struct("host", "path", "lines", "sizes")
+    me = F.struct("host", "path", "lines", "sizes", "spots", "whole")
     ranged = stored(pages.repartitionByRange("host", "path", "lines").select(me.alias("page"), F.spark_partition_id().alias("part")))
     edges = ranged.groupBy("part").agg(F.min("page").alias("first"), F.max("page").alias("last"))
     row = Window.orderBy("part")  # one row for each partition
@@ -210,7 +223,8 @@ def _neighbours(pages: DataFrame) -> DataFrame:
         return F.when(page["host"] == F.col("page.host"), page)
 
     found = both.select("page", "guest", F.lag("page").over(order).alias("b"), F.lead("page").over(order).alias("a"))
-    return found.where("NOT guest").select("page.host", "page.lines", "page.sizes", "page.path", beside(F.col("b")).alias("before"), beside(F.col("a")).alias("after"))
+    return found.where("NOT guest").select(
+        "page.host", "page.lines", "page.sizes", "page.spots", "page.whole", "page.path", beside(F.col("b")).alias("before"), beside(F.col("a")).alias("after"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -219,11 +233,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
         F.col(key).alias("_key"), F.xxhash64(url, page).alias("_hash"), url_host(F.col(url)).alias("host"),
         F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1).alias("path"), F.col(page).alias("page"))
     kind = rows.schema["_key"].dataType.simpleString()
-    undeclared = stored(rows.where("host IS NOT NULL").mapInPandas(
-        _undeclared, f"_key {kind}, _hash long, host string, path string, lines array<long>, sizes array<long>"))
-    distinct = undeclared.groupBy("host", "lines", "sizes").agg(F.min("path").alias("path"))
-    shared = _neighbours(distinct).mapInPandas(_shared, "host string, lines array<long>, shared array<int>")
-    cuts = stored_table(undeclared.join(shared, ["host", "lines"]).select(F.col("_key").alias("_k"), F.col("_hash").alias("_h"), "shared").distinct())
+    compared = stored(rows.where("host IS NOT NULL").mapInPandas(
+        _compared, f"_key {kind}, _hash long, host string, path string, lines array<long>, sizes array<int>, spots array<int>, whole long"))
+    distinct = compared.groupBy("host", "lines", "sizes", "spots", "whole").agg(F.min("path").alias("path"))
+    shared = _neighbours(distinct).mapInPandas(_shared, "host string, lines array<long>, spots array<int>, shared array<int>")
+    cuts = stored_table(compared.join(shared, ["host", "lines", "spots"]).select(F.col("_key").alias("_k"), F.col("_hash").alias("_h"), "shared").distinct())
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -270,6 +270,16 @@ def test_page_lines_and_neighbours(spark):
     assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_with_articles_tell_the_fixtures_of_their_site(spark):
+    fixtures = "<div>Home News Sport</div>{0}<div>All rights reserved</div>"
+    bodies = ["<article><p>A story of some length.</p><p>Shared quotation.</p></article>", "<p>A list of all our stories and where to find them.</p>",
+              "<article><p>Another story, also of some length.</p><p>Shared quotation.</p></article>"]
+    rows = [(i, f"https://site.example/{i}", fixtures.format(body)) for i, body in enumerate(bodies)]
+    found = _by_key(main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert [found[i]["text"] for i in range(3)] == [
+        "A story of some length.\nShared quotation.", "A list of all our stories and where to find them.", "Another story, also of some length.\nShared quotation."]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = random.Random(6)
     for _ in range(200):
