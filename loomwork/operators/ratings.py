@@ -9,15 +9,18 @@ broadcasts a side only when its measured size is under the threshold).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.columns import epoch_to_ntz, seeded_unit
 from loomwork.functions.ranking import global_row_number
-from loomwork.session import output_dir
+from loomwork.session import output_dir, ship_package
 from loomwork.sources.tables import read_table
 
 # Genre flags of a title, in the order they appear in genre_flags.
@@ -372,19 +375,61 @@ def als_model(ratings: DataFrame, seed: int = DEFAULT_SEED) -> RatingModel:
     return RatingModel(_als(seed=seed).fit(_als_input(ratings, users, items)), users, items)
 
 
+def _blocks(factors: DataFrame, ids: DataFrame | None, size: int) -> DataFrame:
+    """Factor vectors under their own ids, in blocks of about ``size``, highest id first."""
+    if ids is not None:
+        factors = factors.withColumnRenamed("id", "number").join(ids, "number")
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"id": [], "features": []}), *batches]).sort_values("id", ascending=False)
+        if len(rows):
+            yield pd.DataFrame({"ids": [rows["id"].to_numpy("int64").tobytes()], "vectors": [np.stack(rows["features"]).astype("float32").tobytes()]})
+
+    rows = factors.select(F.col("id").cast("long").alias("id"), "features")
+    return rows.repartition(-(-factors.count() // size) or 1).mapInPandas(pack, "ids binary, vectors binary")
+
+
+def best_matches(vectors: np.ndarray, others: np.ndarray, k: int, strip: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places in ``vectors`` and ``others`` of each vector's k highest products, with the products, a strip of vectors at a time.
+
+    The k-th highest of the peaks of 64 columns each is a lower bound for the k-th highest product, so few products are sorted."""
+    whole = len(others) // 64 * 64
+    for at in range(0, len(vectors), strip):
+        scores = vectors[at:at + strip] @ others.T
+        if whole >= 64 * k:
+            peaks = scores[:, :whole].reshape(len(scores), 64, -1).max(axis=1)
+            high = np.flatnonzero(scores >= np.partition(peaks, -k, axis=1)[:, -k, None])
+        else:
+            high = np.arange(scores.size)
+        rows, columns = np.divmod(high, len(others))
+        found = scores.ravel()[high]
+        order = np.lexsort((-found, rows))
+        rows = rows[order]
+        best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        yield at + rows[best], columns[order][best], found[order][best]
+
+
 def als_recommend(model: RatingModel, k: int = 10) -> DataFrame:
-    """Top k titles per user and top k users per title, ranked by predicted score."""
-    def ranked(found: DataFrame, side: str, other: str, ids: DataFrame | None, other_ids: DataFrame | None) -> DataFrame:
-        rows = found.select(F.col(side).alias("id"), F.posexplode("recommendations").alias("_pos", "_r")).select(
-            "id", (F.col("_pos") + 1).alias("rank"), F.col(f"_r.{other}").alias("other_id"), F.col("_r.rating").cast("double").alias("score"))
-        for name, numbers in (("id", ids), ("other_id", other_ids)):
-            if numbers is not None:
-                rows = rows.withColumnRenamed(name, "number").join(numbers.withColumnRenamed("id", name), "number").drop("number")
-        return rows.select(F.lit(side).alias("side"), F.col("id").cast("long").alias("id"), F.col("rank").cast("int").alias("rank"),
-                           F.col("other_id").cast("long").alias("other_id"), "score")
-
-    users = ranked(model.fitted.recommendForAllUsers(k), "user", "item", model.users, model.items)
-    return users.unionByName(ranked(model.fitted.recommendForAllItems(k), "item", "user", model.items, model.users))
+    """Top k titles per user and top k users per title, ranked by predicted score; of equal scores, the higher id comes first.
+
+    Every user meets every title: blocks of both are multiplied, and only the k best of each block go on."""
+    def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, vectors, other_ids, others in batch.itertuples(index=False, name=None):
+                ids, other_ids = np.frombuffer(ids, "int64"), np.frombuffer(other_ids, "int64")
+                both = [np.frombuffer(v, "float32").reshape(len(i), -1) for v, i in ((vectors, ids), (others, other_ids))]
+                for rows, columns, scores in best_matches(*both, k):
+                    yield pd.DataFrame({"id": ids[rows], "other_id": other_ids[columns], "score": scores.astype("float64")})
+
+    def ranked(side: str, one: tuple, other: tuple) -> DataFrame:
+        pairs = _blocks(*one, 4096).crossJoin(_blocks(*other, 65536).toDF("other_ids", "others"))
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), F.desc("other_id")))
+        rows = pairs.mapInPandas(matched, "id long, other_id long, score double").withColumn("rank", place).where(F.col("rank") <= k)
+        return rows.select(F.lit(side).alias("side"), "id", "rank", "other_id", "score")
+
+    ship_package(model.fitted.userFactors.sparkSession)
+    users, items = (model.fitted.userFactors, model.users), (model.fitted.itemFactors, model.items)
+    return ranked("user", users, items).unionByName(ranked("item", items, users))
 
 
 def als_publish(recs: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:

@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loomwork.operators import catalogue, graph, ratings
@@ -169,6 +171,28 @@ def test_als_recommend_shape(spark, sf001):
     assert per.filter(F.col("side") == "user").count() == users
 
 
+def test_recommendations_equal_those_of_the_fitted_model(spark, sf001):
+    model = ratings.als_model(spark.read.parquet(f"{sf001}/ratings.parquet"))
+    found = ratings.als_recommend(model).cache()
+    for side, own in (("user", model.fitted.recommendForAllUsers(10)), ("item", model.fitted.recommendForAllItems(10))):
+        expected = {r[0]: [x.rating for x in r.recommendations] for r in own.collect()}
+        got = {}
+        for r in found.where(F.col("side") == side).orderBy("id", "rank").collect():
+            got.setdefault(r.id, []).append(r.score)
+        assert got.keys() == expected.keys()
+        assert all(np.allclose(got[i], expected[i], rtol=1e-4, atol=1e-4) for i in got)
+
+
+@pytest.mark.parametrize("others", [3, 640, 1000])
+def test_best_matches_equal_a_full_sort(others):
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=(300, 10)).astype("float32"), rng.normal(size=(others, 10)).astype("float32")
+    found = [np.concatenate(part) for part in zip(*ratings.best_matches(a, b, 10))]
+    assert found[0].tolist() == np.repeat(np.arange(300), min(10, others)).tolist()
+    assert np.allclose(found[2].reshape(300, -1), -np.sort(-(a @ b.T), axis=1)[:, :10], atol=1e-5)
+    assert np.allclose((a[found[0]] * b[found[1]]).sum(axis=1), found[2], atol=1e-5)
+
+
 def _wide_ids(spark):
     """Ratings of users and titles whose ids need more than 32 bits."""
     rows = [(u + (1 << 33), i - (1 << 40), 1 + (u * i) % 5, 0) for u in range(30) for i in range(20) if (u + i) % 3]
