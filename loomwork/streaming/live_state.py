@@ -96,7 +96,8 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     state.update((*map(list, zip(*views)), start, whole, clock))
     if views[-1][0] + IDLE_MS >= clock:
         state.setTimeoutTimestamp(views[-1][0] + IDLE_MS - 1)
-    yield pd.DataFrame(rows, columns=["kind", "kafka_partition", "kafka_offset", "user_id", "at", "running"]).astype({"running": "Int64"})
+    # as objects, whole numbers stay whole beside a missing count, and no column is converted for each user
+    yield pd.DataFrame(rows, columns=["kind", "kafka_partition", "kafka_offset", "user_id", "at", "running"], dtype=object)
 
 
 def _with_clock(new: DataFrame, batch_id: int, out: str) -> DataFrame:
