@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomwork.operators import catalogue, graph, ratings
+from loomwork.session import output_dir
 from tests.oracle import assert_same, duck
 
 
@@ -220,3 +221,14 @@ def test_published_titles_carry_wide_ids(spark):
     names = spark.createDataFrame([(t, f"title {t}") for t in titles], "movie_id long, title string")
     published = ratings.als_publish(ratings.als_recommend(ratings.als_model(wide)), names).collect()
     assert len(published) == 150 and all(r.title == f"title {r.movie_id}" for r in published)
+
+
+def test_serving_table_is_replaced_by_titles_of_wide_ids(spark, tmp_path):
+    spark.range(3).write.mode("overwrite").parquet(output_dir(spark, "serving", "user_top_titles"))
+    wide = _wide_ids(spark)
+    wide.write.parquet(f"{tmp_path}/ratings.parquet")
+    titles = wide.select(F.col("item_id").alias("movie_id")).distinct()
+    titles.withColumn("title", F.concat(F.lit("title "), F.col("movie_id").cast("string"))).write.parquet(f"{tmp_path}/rating_items.parquet")
+    served = ratings.run_als_publish(spark, str(tmp_path)).collect()
+    assert sorted((r.user_id, r.rank) for r in served) == [(u + (1 << 33), k) for u in range(30) for k in range(1, 6)]
+    assert all(r.title == f"title {r.movie_id}" for r in served)
