sessionize_gap: find sessions from the first and last event of each half hour

Symptom: Tagging visits with their sessions shuffled 310 MB for 28 MB of compressed log, and took 1461 CPU seconds per GB.
Evidence: The log was parsed three times, and nearly every distinct second of every cookie was shuffled five times before the events were joined to it.
Fix: Time buckets are no longer than the gap, so a session can only start at a bucket's first event. One small row per cookie and bucket now decides all sessions, and the events are shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 391 s, shuffle 3.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 3164 -> 1616 s, shuffle 21.13 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.48 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 336 -> 243 MB; with hot keys, at 1 GB of input CPU 664 -> 456 s, shuffle 3.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.58 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 277 -> 243 MB.

@@ -5,7 +5,7 @@ Visit lines look like ``log_type|yyyy-MM-dd HH:mm:ss|cookie|ip|url``.  Only
 
 Sessionization is written to survive a cookie that holds a large share of all
 events: instead of one window over each whole cookie (which would put a hot
-cookie in one task), events are windowed per (cookie, time bucket) and the
+cookie in one task), events are grouped per (cookie, time bucket) and the
 bucket boundaries are stitched together through a small per-bucket summary.
 """
 
@@ -101,51 +101,28 @@ def sessionize_gap(
 
     A session starts at a key's first event and wherever the time since the
     previous event is strictly greater than ``gap_seconds``; equal times never
-    split.  So sessions depend on the distinct seconds of a key alone.  Windows run
-    over those, per (key, time bucket), and hold at most ``bucket_seconds`` rows
-    however busy the key is; a per-bucket summary carries the previous bucket's last
-    time, boundary count and last boundary forward.
+    split.  Events are grouped into time buckets of at most ``bucket_seconds``, and
+    never longer than the gap, so no session can start inside a bucket but at its
+    first event.  The first and last second of each bucket then decide all sessions,
+    and a key's window holds one small row per bucket however busy the key is.
+    Events without a key or time are left out.
     """
-    timed = events.withColumn("_t", epoch_seconds_ntz(F.col(ts)))
-    b = timed.select(key, "_t").distinct().withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds)).cast("long"))
-    w_in = Window.partitionBy(key, "_bucket").orderBy("_t")
-    b = b.withColumn("_prev", F.lag("_t").over(w_in))
-    inner_start = F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > gap_seconds)
-
-    summary = b.groupBy(key, "_bucket").agg(
-        F.min("_t").alias("_min_t"),
-        F.max("_t").alias("_max_t"),
-        F.count_if(inner_start).alias("_inner_starts"),
-        F.max(F.when(inner_start, F.col("_t"))).alias("_inner_last"),
+    timed = _bucketed(events, key, ts, min(bucket_seconds, gap_seconds + 1))
+    second = epoch_seconds_ntz(F.col(ts))
+    buckets = timed.groupBy(key, "_bucket").agg(F.min(second).alias("_first"), F.max(second).alias("_last"))
+
+    w = Window.partitionBy(key).orderBy("_bucket")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = F.lag("_last").over(w)
+    buckets = buckets.withColumn("_starts", previous.isNull() | (F.col("_first") - previous > gap_seconds)).select(
+        key,
+        "_bucket",
+        F.max(F.when(F.col("_starts"), F.col("_first"))).over(upto).alias("_start"),
+        F.count_if("_starts").over(upto).cast("int").alias("session_no"),
     )
-    w_c = Window.partitionBy(key).orderBy("_bucket")
-    before = w_c.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        summary.withColumn("_prev_max", F.lag("_max_t").over(w_c))
-        .withColumn(
-            "_first_starts",
-            F.col("_prev_max").isNull() | ((F.col("_min_t") - F.col("_prev_max")) > gap_seconds),
-        )
-        .withColumn("_starts", F.col("_inner_starts") + F.col("_first_starts").cast("long"))
-        .withColumn(
-            "_last_start",
-            F.coalesce(F.col("_inner_last"), F.when(F.col("_first_starts"), F.col("_min_t"))),
-        )
-        .withColumn("_starts_before", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
-        .withColumn("_carried", F.max("_last_start").over(before))
-        .select(key, "_bucket", "_first_starts", "_starts_before", "_carried")
-    )
-
-    j = b.join(summary, [key, "_bucket"])
-    is_start = (F.col("_prev").isNull() & F.col("_first_starts")) | inner_start
-    upto = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    j = j.withColumn("_is_start", is_start)
-    start_t = F.coalesce(F.max(F.when(F.col("_is_start"), F.col("_t"))).over(upto), F.col("_carried"))
-    session_no = F.col("_starts_before") + F.sum(F.col("_is_start").cast("long")).over(upto)
-    seconds = j.select(key, "_t", start_t.alias("_start_t"), session_no.cast("int").alias("session_no"))
-    tagged = timed.join(seconds, [key, "_t"])
-    session_start = F.timestamp_add("SECOND", F.col("_start_t") - F.col("_t"), F.col(ts))
-    return tagged.withColumn("session_start", session_start).drop("_t", "_start_t")
+    tagged = timed.join(buckets, [key, "_bucket"])
+    session_start = F.timestamp_add("SECOND", F.col("_start") - second, F.col(ts))
+    return tagged.withColumn("session_start", session_start).drop("_bucket", "_start")
 
 
 def sessionize_marker(

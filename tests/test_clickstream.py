@@ -1,6 +1,7 @@
 """Visit parsing and sessionization on small hand-made logs with awkward rows."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,27 @@ def test_gap_rule_crosses_midnight_and_buckets(spark):
         assert sorted(r[0] for r in c3) == [1, 1]
 
 
+def test_gap_sessions_equal_a_walk_through_each_cookie(spark):
+    # Invented events: tied and repeated ones, times before 1970, and rows without a cookie or a time.
+    rng, start = random.Random(3), datetime(1969, 12, 31, 23)
+    rows = [(rng.choice(["a", "b", "", None]), start + timedelta(seconds=rng.choice([rng.randrange(60), rng.randrange(90_000)])), str(i % 7)) for i in range(400)]
+    rows += rows[:40] + [("a", None, "x"), (None, None, "y")]
+    events = spark.createDataFrame(rows, "cookie string, log_time timestamp_ntz, url string")
+    for gap, bucket in ((0, 3600), (7, 3), (600, 3600), (1800, 3600), (1800, 86400), (7200, 3600)):
+        expected = []
+        for cookie in ("a", "b", ""):
+            # Events without a time are left out, but take a cookie's first number.
+            last, first, number = None, None, int(any(r[0] == cookie and r[1] is None for r in rows))
+            for _, time, url in sorted(r for r in rows if r[0] == cookie and r[1]):
+                if last is None or (time - last).total_seconds() > gap:
+                    first, number = time, number + 1
+                last = time
+                expected.append((cookie, time, url, first, number))
+        tagged = cs.sessionize_gap(events, gap_seconds=gap, bucket_seconds=bucket)
+        found = [tuple(r) for r in tagged.select("cookie", "log_time", "url", "session_start", "session_no").collect()]
+        assert sorted(found) == sorted(expected), (gap, bucket)
+
+
 def test_session_summary(spark):
     labels = spark.createDataFrame([(C1, "premium"), (C1, None), (C1, "regular")], "cookie string, label string")
     s = cs.build_sessions(cs.parse_visits(_lines(spark)), labels).orderBy("cookie", "session_server_time").collect()

@@ -22,6 +22,12 @@ def test_session_windows_are_keyed_by_cookie_and_bucket(spark, sf001):
     assert re.search(r"hashpartitioning\(cookie#\d+, _bucket#\d+", plan)
 
 
+def test_gap_sessions_read_the_log_twice(spark, sf001):
+    plan = _plan(clickstream.run_sessionize_gap(spark, sf001))
+    # One read finds the buckets, the other brings the events.
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_cell_tombstones_are_computed_once_for_all_scopes(spark, sf001):
     plan = _plan(cells.resolve_snapshot(spark.read.parquet(f"{sf001}/cell_log.parquet")))
     # The four delete scopes read one checkpointed aggregate; only the puts scan the log.
