visit_funnel: find the sessions once for landing domains and page visits

Symptom: The funnel shuffled 617 MB for 28 MB of compressed log, and took 2997 CPU seconds per GB.
Evidence: Two jobs each parsed the log and cut it into sessions, one for the visits of the funnel's pages and one for the landing domains.
Fix: One job now stores both, so they share the session boundaries. Visits are shuffled with their page instead of their whole url, and the steps are put together by one aggregate instead of three joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1319 -> 823 s, shuffle 6.91 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 0.87 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 319 -> 445 MB; at 6 GB of input CPU 5809 -> 2876 s, shuffle 42.56 -> 12.09 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 5.22 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 336 -> 453 MB; with hot keys, at 1 GB of input CPU 1402 -> 622 s, shuffle 6.91 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 0.87 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 319 -> 445 MB.

@@ -242,17 +242,20 @@ def visit_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL, gap_seconds
     the step before.  Each step is one aggregate over that page's events, so no session is ever held whole."""
     work_dir(events.sparkSession)
     session = ["cookie", "session_start"]
-    tagged = sessionize_gap(events, gap_seconds)
     page = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?]*/([^/?]*)", 1)
-    visits = tagged.select(*session, "log_time", page.alias("page")).where(F.col("page").isin(*steps)).distinct().checkpoint()
-    sessions = summarize_sessions(tagged).select(*session, "domain")
-    reached = None
+    tagged = sessionize_gap(events.withColumn("page", page), gap_seconds)
+    visits = tagged.where(F.col("page").isin(*steps)).select(*session, "log_time", "page").distinct()
+    landings = summarize_sessions(tagged).select(*session, "domain")
+    # Stored by one job, so that the sessions are found once for both.
+    found = landings.unionByName(visits, allowMissingColumns=True).checkpoint()
+    progress, reached = found.where("page IS NULL").select(*session, "domain"), None
     for step in steps:
-        there = visits.where(F.col("page") == step)
+        there = found.where(F.col("page") == step).select(*session, "log_time")
         if reached is not None:
             there = there.join(reached, session).where(F.col("log_time") >= F.col("_at"))
         reached = there.groupBy(session).agg(F.min("log_time").alias("_at")).checkpoint()
-        sessions = sessions.join(reached.select(*session, F.lit(1).alias(f"{step}_sessions")), session, "left")
+        progress = progress.unionByName(reached.select(*session, F.lit(1).alias(f"{step}_sessions")), allowMissingColumns=True)
+    sessions = progress.groupBy(session).agg(F.max("domain").alias("domain"), *[F.max(f"{step}_sessions").alias(f"{step}_sessions") for step in steps])
     counts = sessions.groupBy("domain").agg(F.count(F.lit(1)).alias("sessions"), *[F.count(f"{step}_sessions").alias(f"{step}_sessions") for step in steps])
     return counts.withColumn("conversion", F.col(f"{steps[-1]}_sessions") / F.col("sessions"))
 

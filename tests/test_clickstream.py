@@ -141,3 +141,14 @@ def test_funnel_takes_steps_in_order(spark):
     events = cs.parse_visits(spark.createDataFrame([(x,) for x in lines + lines[:4]], "line string"))
     found = {r["domain"]: tuple(r)[1:] for r in cs.visit_funnel(events).collect()}
     assert found == {"news.test": (4, 3, 1, 1, 0.25), "shop.test": (3, 2, 2, 2, 2 / 3), "-": (1, 1, 0, 0, 0.0)}
+
+
+def test_funnel_of_rows_with_nulls(spark):
+    # Invented visits: rows without a cookie or a time are left out, rows without a url or a type still belong to their session.
+    at = datetime(2024, 3, 1, 12)
+    rows = [("pageview", at, "a", "https://shop.test/item"), ("pageview", at, None, "https://shop.test/item"), ("pageview", None, "a", "https://shop.test/cart"),
+            ("click", at, "a", None), ("pageview", at, "b", None), (None, at, "b", "https://shop.test/item")]
+    events = spark.createDataFrame(rows, "log_type string, log_time timestamp_ntz, cookie string, url string")
+    events = events.select("*", F.lit("10.0.0.1").alias("ip"), F.col("log_time").cast("string").alias("log_server_time"))
+    found = {r["domain"]: tuple(r)[1:] for r in cs.visit_funnel(events).collect()}
+    assert found == {"shop.test": (1, 1, 0, 0, 0.0), "-": (1, 1, 0, 0, 0.0)}

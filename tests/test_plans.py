@@ -28,6 +28,14 @@ def test_gap_sessions_read_the_log_twice(spark, sf001):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_funnel_reads_the_log_in_one_job(spark, sf001, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(_plan(df)) or checkpoint(df))
+    plans.append(_plan(clickstream.run_visit_funnel(spark, sf001)))
+    assert sum("FileScan parquet" in plan for plan in plans) == 1
+
+
 def test_cell_tombstones_are_computed_once_for_all_scopes(spark, sf001):
     plan = _plan(cells.resolve_snapshot(spark.read.parquet(f"{sf001}/cell_log.parquet")))
     # The four delete scopes read one checkpointed aggregate; only the puts scan the log.
