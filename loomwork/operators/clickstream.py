sessionize_marker: count clicks by second and shuffle only pageviews with their urls

Symptom: Cutting visits into pageview sessions wrote 461 MB and read 473 MB of shuffle for 28 MB of compressed log, and took 1675 CPU seconds per GB.
Evidence: The log was parsed four times, and the landing urls went through four shuffles only to tell which pageview takes the clicks.
Fix: Clicks are given to the second of their pageview without any url, from one shared shuffle. They then meet the pageviews in a single shuffle, where the last url of the second takes them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 337 s, shuffle 5.00 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.58 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 377 -> 201 MB; at 6 GB of input CPU 3803 -> 1396 s, shuffle 30.50 -> 10.55 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 3.48 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 821 -> 409 s, shuffle 5.00 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.58 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 377 -> 201 MB.

@@ -138,26 +138,47 @@ def sessionize_marker(
 
     So the clicks of a second belong to the last pageview of the latest second that has one.
     Windows run over the distinct seconds of a key, per time bucket, and hold at most ``bucket_seconds``
-    rows however busy the key is; all else is counted by aggregates."""
+    rows however busy the key is; only the pageviews themselves are shuffled with their urls."""
     is_pv = F.col("log_type") == "pageview"
-    seconds = events.groupBy(key, ts).agg(F.max(F.when(is_pv, F.col("url"))).alias("_url"), F.count_if(is_pv).alias("_pvs"), F.count_if(~is_pv).alias("_clicks"))
-    seconds = _bucketed(seconds, key, ts, bucket_seconds).withColumn("_start", F.when(F.col("_pvs") > 0, F.col(ts)))
-    before = (Window.unboundedPreceding, -1)
-    carried = seconds.groupBy(key, "_bucket").agg(F.max("_start").alias("_start")).select(
-        key, "_bucket", F.max("_start").over(Window.partitionBy(key).orderBy("_bucket").rowsBetween(*before)).alias("_carried"))
-    upto = Window.partitionBy(key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = seconds.withColumn("_start", F.max("_start").over(upto)).join(carried, [key, "_bucket"])
-    sessions = owned.groupBy(key, F.coalesce("_start", "_carried").alias("_start")).agg(
-        F.min(ts).alias("session_start"), F.max(F.when(F.col(ts) == F.col("_start"), F.col("_url"))).alias("_url"), F.sum("_clicks").alias("_clicks"))
-
-    leading = sessions.where("_start IS NULL").select(
-        key, "session_start", F.lit(0).alias("pageview_count"), F.col("_clicks").cast("int").alias("click_count"), F.lit("-").alias("landing_url"))
-    # Of the pageviews of one second and url, one takes the clicks if the url is the last.
-    views = events.where(is_pv).groupBy(key, F.col(ts).alias("session_start"), "url").agg(F.count(F.lit(1)).alias("_n"))
-    last = sessions.where("_start IS NOT NULL").select(key, "session_start", F.col("_url").alias("url"), "_clicks")
-    views = views.join(last, [key, "session_start", "url"], "left").select("*", F.explode(F.sequence(F.lit(1), "_n")).alias("_i"))
-    clicks = F.when(F.col("_i") == 1, F.coalesce("_clicks", F.lit(0))).otherwise(0)
-    return views.select(key, "session_start", F.lit(1).alias("pageview_count"), clicks.cast("int").alias("click_count"), F.col("url").alias("landing_url")).unionByName(leading)
+    seconds = events.where(F.col(key).isNotNull()).groupBy(key, ts).agg(F.count_if(is_pv).alias("_pvs"), F.count_if(~is_pv).alias("_clicks"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = _bucketed(seconds, key, ts, bucket_seconds).withColumn("_start", F.max(F.when(F.col("_pvs") > 0, F.col(ts))).over(so_far))
+
+    # Clicks before a bucket's first pageview belong to the last pageview of the buckets before, if there is one.
+    # A bucket's last second knows them all, so it stands for the bucket.
+    early = F.col("_start").isNull()
+    carried = seconds.select(
+        key,
+        "_bucket",
+        F.col("_start").alias("_last"),
+        F.min(F.when(early, F.col(ts))).over(so_far).alias("_first"),
+        F.sum(F.when(early & F.col(ts).isNotNull(), F.col("_clicks"))).over(so_far).alias("_clicks"),
+        F.lead("_bucket").over(in_bucket).alias("_next"),
+    ).where("_next IS NULL")
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    carried = carried.withColumn("_start", F.max("_last").over(buckets.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # The leading session ends in the first bucket with a pageview, or in a key's last bucket.
+    to_here = buckets.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leading = carried.select(
+        key,
+        F.min("_first").over(to_here).alias("session_start"),
+        F.lit(0).alias("pageview_count"),
+        F.sum("_clicks").over(to_here).cast("int").alias("click_count"),
+        F.lit("-").alias("landing_url"),
+        (early & (F.col("_last").isNotNull() | F.lead("_bucket").over(buckets).isNull())).alias("_ends"),
+    ).where("_ends AND session_start IS NOT NULL").drop("_ends")
+
+    carried = carried.where("_first IS NOT NULL")
+    clicks = seconds.select(key, "_start", "_clicks").unionByName(carried.select(key, "_start", "_clicks")).where("_start IS NOT NULL AND _clicks > 0")
+    views = events.where(is_pv).select(key, F.col(ts).alias("_start"), "url").unionByName(clicks, allowMissingColumns=True)
+    second = Window.partitionBy(key, "_start")
+    last = F.row_number().over(second.orderBy(F.col("_clicks").asc_nulls_first(), F.col("url").desc_nulls_last())) == 1
+    taken = F.when(last & F.col("url").isNotNull(), F.sum("_clicks").over(second))
+    views = views.withColumn("_taken", F.coalesce(taken, F.lit(0)).cast("int")).where("_clicks IS NULL")
+    return views.select(
+        key, F.col("_start").alias("session_start"), F.lit(1).alias("pageview_count"), F.col("_taken").alias("click_count"), F.col("url").alias("landing_url")).unionByName(leading)
 
 
 def resolve_cookie_labels(labels: DataFrame) -> DataFrame:

@@ -109,6 +109,30 @@ def test_marker_rule(spark):
     assert [(r["pageview_count"], r["click_count"], r["landing_url"]) for r in c2] == [(0, 1, "-")]
 
 
+def test_marker_sessions_equal_a_walk_through_each_cookie(spark):
+    # Invented events: tied and repeated ones, and rows without a cookie, a time or a url.
+    rng, start = random.Random(5), datetime(2024, 3, 1, 22)
+    rows = [(rng.choice(["a", "b", "c", "", None]), start + timedelta(seconds=rng.choice([rng.randrange(40), rng.randrange(30_000)])),
+             "pageview" if rng.random() < 0.3 else "click", rng.choice(["/x", "/y", "/z", None])) for _ in range(500)]
+    rows += rows[:50] + [("a", None, "pageview", "/x"), ("a", None, "click", "/x"), ("only clicks", start, "click", "/x"), ("only clicks", start + timedelta(hours=9), "click", "/x")]
+    expected, latest = [], {}
+    for cookie, time, kind, url in sorted(rows, key=lambda r: (str(r[1]), r[2] == "click", r[3] or "")):
+        if kind == "pageview":
+            expected.append([cookie, time, 1, 0, url])
+            if time:
+                latest[cookie] = expected[-1]
+        elif cookie is not None and time:
+            if cookie not in latest:
+                latest[cookie] = [cookie, time, 0, 0, "-"]
+                expected.append(latest[cookie])
+            # A pageview without a url takes no clicks.
+            latest[cookie][3] += latest[cookie][4] is not None
+    events = spark.createDataFrame(rows, "cookie string, log_time timestamp_ntz, log_type string, url string")
+    for bucket in (20, 3600, 86400):
+        found = cs.sessionize_marker(events, bucket_seconds=bucket).select("cookie", "session_start", "pageview_count", "click_count", "landing_url").collect()
+        assert sorted(map(repr, map(list, found))) == sorted(map(repr, expected)), bucket
+
+
 def test_hot_key_layout_and_quarantine(spark):
     events = cs.parse_visits(_lines(spark))
     laid = cs.hot_key_layout(events, share=0.3)

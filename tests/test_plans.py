@@ -28,6 +28,16 @@ def test_gap_sessions_read_the_log_twice(spark, sf001):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_marker_sessions_read_the_log_twice(spark, sf001):
+    # Without adaptive execution the plan shows which shuffles are read again instead of made anew.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(clickstream.run_sessionize_marker(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_funnel_reads_the_log_in_one_job(spark, sf001, monkeypatch):
     plans, frame = [], type(spark.range(0))
     checkpoint = frame.checkpoint
