@@ -18,7 +18,7 @@ def test_bucket_lookup_reads_only_matching_buckets(spark, sf001):
 
 def test_session_windows_are_keyed_by_cookie_and_bucket(spark, sf001):
     plan = _plan(clickstream.run_sessionize_gap(spark, sf001))
-    # Event rows are windowed per (cookie, bucket); only the small per-bucket summary is windowed per cookie.
+    # Events are grouped per (cookie, bucket); only the small per-bucket summary is windowed per cookie.
     assert re.search(r"hashpartitioning\(cookie#\d+, _bucket#\d+", plan)
 
 
